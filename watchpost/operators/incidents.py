@@ -87,8 +87,9 @@ def score_candidates(cands: DataFrame, events: DataFrame | None = None) -> DataF
                + F.coalesce(F.size("linked_log_ids"), F.lit(0)))
     mean = F.when(F.coalesce(F.col("_conf_n"), F.lit(0)) > 0,
                   F.col("_conf_sum") / F.col("_conf_n"))
-    bonus = F.coalesce(F.least(F.lit(POINTS_PER_CONFIDENCE) * mean,
-                               F.lit(float(CONFIDENCE_POINTS_CAP))), F.lit(0.0))
+    # least() skips nulls, so the mean is defaulted first: no linked event, no points.
+    bonus = F.least(F.lit(POINTS_PER_CONFIDENCE) * F.coalesce(mean, F.lit(0.0)),
+                    F.lit(float(CONFIDENCE_POINTS_CAP)))
     raw = base + F.least(F.lit(POINTS_PER_LINK) * n_links, F.lit(LINK_POINTS_CAP)) + bonus
     score = F.least(raw.cast("int"), F.lit(SCORE_CAP))
     return (cands.withColumn("risk_score", score)

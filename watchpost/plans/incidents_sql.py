@@ -146,7 +146,7 @@ scored AS (
            CASE c.rule WHEN 'intrusion_restricted' THEN 70 WHEN 'repeated_denials' THEN 55
                 WHEN 'cross_anomaly' THEN 60 WHEN 'tailgate_door' THEN 65 ELSE 40 END
            + least(3 * (len(c.linked_event_ids) + len(c.linked_log_ids)), 15)
-           + coalesce(least(10 * cc.m, 10), 0)), 100)::INTEGER AS risk_score
+           + least(10 * coalesce(cc.m, 0), 10)), 100)::INTEGER AS risk_score
   FROM cand c LEFT JOIN cand_conf cc
     ON cc.rule = c.rule AND cc.linked_event_ids = c.linked_event_ids
    AND cc.linked_log_ids = c.linked_log_ids
