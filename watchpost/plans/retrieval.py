@@ -48,11 +48,13 @@ def run_rebuild_index(spark: SparkSession, data_dir: str, out_dir: str, encoder=
 
 
 def incident_retrieval(spark: SparkSession, data_dir: str, encoder=None, k: int = RT.MMR_K,
-                       pool: int = RT.POOL_SIZE) -> DataFrame:
+                       pool: int = RT.POOL_SIZE, incidents: DataFrame | None = None
+                       ) -> DataFrame:
     """Three ranked documents per incident: query text, cosine pool, category
     bonus and MMR re-rank, with title, category, body and scores."""
     index = document_index(spark, data_dir, encoder)
-    queries = incident_queries(incidents_from(spark, data_dir)).withColumnRenamed(
+    incidents = incidents if incidents is not None else incidents_from(spark, data_dir)
+    queries = incident_queries(incidents).withColumnRenamed(
         "incident_id", "query_id")
     if encoder is None:
         q = RT.hashed_embedding(queries, "query_text", dim=EMBED_DIM)
