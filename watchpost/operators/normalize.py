@@ -54,6 +54,13 @@ def canonical_events(raw: DataFrame) -> DataFrame:
     anomalies and for confident loitering, and a description added. No row is
     dropped apart from re-delivered copies of an event.
     """
+    return canonical_event_rows(raw).dropDuplicates(["event_id"])
+
+
+def canonical_event_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Row-wise part of :func:`canonical_events`: every input row, copies
+    included, so that it also applies to a stream. ``keep`` names extra input
+    columns carried through."""
     require_columns(raw, RAW_EVENT_COLUMNS, "camera feed")
     raw_type = F.col("event_type")
     recoded = lookup(EVENT_TYPE_RECODE, raw_type)
@@ -63,11 +70,10 @@ def canonical_events(raw: DataFrame) -> DataFrame:
                   & at_least("confidence_score", LOITERING_ANOMALY_CONFIDENCE)))
     events = raw.select(
         "event_id", "site_id", zone.alias("zone_id"), "device_id", "event_timestamp",
-        recoded.alias("event_type"), "confidence_score", anomaly.alias("anomaly"))
-    events = events.withColumn(
+        recoded.alias("event_type"), "confidence_score", anomaly.alias("anomaly"), *keep)
+    return events.withColumn(
         "description", event_description(F.col("device_id"), F.col("event_type"),
                                          F.col("zone_id")))
-    return events.dropDuplicates(["event_id"])
 
 
 def is_sentinel_log() -> F.Column:
@@ -82,14 +88,20 @@ def canonical_logs(raw: DataFrame) -> DataFrame:
     Sentinel rows are dropped, zones cleaned, outcomes recoded (unknown values,
     null and case variants become ``invalid``) and the reason derived.
     """
+    return canonical_log_rows(raw).dropDuplicates(["log_id"])
+
+
+def canonical_log_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Row-wise part of :func:`canonical_logs`: sentinels dropped, copies kept,
+    so that it also applies to a stream. ``keep`` names extra input columns
+    carried through."""
     require_columns(raw, RAW_LOG_COLUMNS, "badge feed")
     result = lookup(OUTCOME_RECODE, F.col("outcome"), default=F.lit("invalid"))
     logs = (raw.filter(~is_sentinel_log())
                .select("log_id", "site_id", clean_zone("zone_id").alias("zone_id"),
                        "device_id", "log_timestamp", "user_id",
-                       result.alias("access_result")))
-    logs = logs.withColumn("reason", lookup(REASON_OF_RESULT, F.col("access_result")))
-    return logs.dropDuplicates(["log_id"])
+                       result.alias("access_result"), *keep))
+    return logs.withColumn("reason", lookup(REASON_OF_RESULT, F.col("access_result")))
 
 
 def sentinel_drop_count(raw: DataFrame) -> DataFrame:
