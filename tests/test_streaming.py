@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from watchpost.operators.normalize import canonical_log_rows, canonical_logs
-from watchpost.schemas import BADGE_SWIPES
+from watchpost.schemas import BADGE_SWIPES, CAMERA_FEED
 from watchpost.streaming import ingest as S
 
 T0 = dt.datetime(2026, 7, 1, 8, 0, 0)
@@ -53,3 +53,75 @@ def test_replayed_batch_appends_nothing_twice(spark, tmp_path):
     S.append_new_logs(later, table)
     ids = [r["log_id"] for r in S.read_canonical_logs(spark, table).collect()]
     assert sorted(ids) == ["L1", "L2", "L5", "L6", "L7", "L8"]
+
+
+# Detection: a restricted zone Z1 and an open zone Z2 (made-up site data).
+ZONES = [("Z1", "S1", "Vault", True), ("Z2", "S1", "Lobby", False)]
+ZONE_DDL = "zone_id string, site_id string, zone_name string, restricted boolean"
+
+
+def _event(eid, minute, received_min, kind="intrusion", conf=0.9, zone="Z1"):
+    ts = T0 + dt.timedelta(minutes=minute)
+    return (eid, ts, "S1", zone, "CAM-1", kind, conf, T0 + dt.timedelta(minutes=received_min))
+
+
+def _log(lid, minute, received_min, outcome="denied", zone="Z1"):
+    ts = T0 + dt.timedelta(minutes=minute)
+    return (lid, ts, "S1", zone, "DEV-1", "USR-1", outcome, 1,
+            T0 + dt.timedelta(minutes=received_min))
+
+
+CAMERA_DELIVERIES = [
+    [_event("E1", 0, 1), _event("E2", 30, 31, conf=0.5)],
+    [_event("E3", 300, 301), _event("E1", 0, 302),
+     _event("E4", 60, 303)],
+    [_event("E5", 600, 601)],
+]
+BADGE_DELIVERIES = [
+    [_log("L1", 5, 6), _log("L2", 20, 21), _log("L3", 40, 41)],
+    [_log("L4", 25, 120), _log("L5", 400, 401), _log("L6", 410, 402, "tailgated")],
+    [_log("L7", 30, 700), _log("L8", 900, 901)],
+]
+
+
+def _oracle(spark, camera_rows, badge_rows):
+    from watchpost.operators import incidents as I
+    from watchpost.operators.normalize import canonical_events
+    late_events = {"E4"}
+    late_logs = {"L7"}
+    cam = [r for r in camera_rows if r[0] not in late_events]
+    badge = [r for r in badge_rows if r[0] not in late_logs]
+    cands = I.dedup_candidates(I.union_candidates(I.rule_candidates(
+        canonical_events(spark.createDataFrame(cam, CAMERA_FEED)),
+        canonical_logs(spark.createDataFrame(badge, BADGE_SWIPES)),
+        spark.createDataFrame(ZONES, ZONE_DDL))))
+    return I.score_candidates(cands)
+
+
+def _keys(df):
+    return sorted((r["rule"], tuple(r["linked_event_ids"]), tuple(r["linked_log_ids"]),
+                   r["incident_start"], r["risk_score"]) for r in df.collect())
+
+
+def test_stream_detection_with_late_rows_and_restart(spark, tmp_path):
+    from watchpost.streaming import detection as SD
+    camera, badge = str(tmp_path / "camera"), str(tmp_path / "badge")
+    job = SD.DetectionJob(str(tmp_path / "job"), spark.createDataFrame(ZONES, ZONE_DDL))
+    for k, (cam_rows, badge_rows) in enumerate(zip(CAMERA_DELIVERIES, BADGE_DELIVERIES)):
+        spark.createDataFrame(cam_rows, CAMERA_FEED).coalesce(1).write.mode(
+            "append").parquet(camera)
+        _land(spark, badge, badge_rows)
+        SD.start_detection(job, SD.feeds_stream(spark, camera, badge, 1)).awaitTermination()
+        if k == 1:
+            # Part way through, emitted incidents are never repeated.
+            partial = SD.read_incidents(spark, job)
+            assert partial.select("incident_id").distinct().count() == partial.count()
+    SD.flush(spark, job)
+    SD.flush(spark, job)
+    got = SD.read_incidents(spark, job)
+    cam_all = [r for d in CAMERA_DELIVERIES for r in d]
+    badge_all = [r for d in BADGE_DELIVERIES for r in d]
+    assert _keys(got) == _keys(_oracle(spark, cam_all, badge_all))
+    counts = {r["feed"]: r["n_late"] for r in SD.late_row_counts(spark, job).collect()}
+    # E4 and the re-delivered copy of E1 are late; so is L7.
+    assert counts == {"camera": 2, "badge": 1}
