@@ -90,3 +90,17 @@ def test_hashed_embeddings_are_unit_vectors(spark):
     df = spark.createDataFrame([("a", "Door forced open"), ("b", "")], "id string, t string")
     rows = RT.hashed_embedding(df, "t", dim=32).collect()
     assert abs(np.linalg.norm(rows[0]["embedding"]) - 1) < 1e-6 and len(rows[0]["embedding"]) == 32
+
+
+def test_top_n_skips_unusable_vectors_and_keeps_lengths_apart(spark):
+    from watchpost.operators.retrieval import approx_top_n, cosine_top_n
+    q = spark.createDataFrame(
+        [(1, [1.0, 0.0, 0.0]), (2, None), (3, [1.0, 0.0]), (4, [])],
+        "query_id bigint, embedding array<double>")
+    d = spark.createDataFrame(
+        [(10, [1.0, 0.0, 0.0]), (11, [0.0, 1.0, 0.0]), (12, None), (13, [0.0, 1.0]),
+         (14, [1.0, None, 0.0])],
+        "doc_id bigint, embedding array<double>")
+    for search in (cosine_top_n, approx_top_n):
+        got = sorted((r["query_id"], r["rank"], r["doc_id"]) for r in search(q, d, n=5).collect())
+        assert got == [(1, 1, 10), (1, 2, 11), (3, 1, 13)]

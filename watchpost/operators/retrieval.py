@@ -145,8 +145,10 @@ def _blocked_top_n(queries_by_block: DataFrame, docs_by_block: DataFrame, n: int
     """
     qtype = queries_by_block.schema["query_id"].dataType.simpleString()
     dtype = docs_by_block.schema["doc_id"].dataType.simpleString()
-    partial = (queries_by_block.select("_blk", "query_id", "qvec").groupBy("_blk")
-               .cogroup(docs_by_block.select("_blk", "doc_id", "dvec").groupBy("_blk"))
+    partial = (queries_by_block.select("_blk", "_dim", "query_id", "qvec")
+               .groupBy("_blk", "_dim")
+               .cogroup(docs_by_block.select("_blk", "_dim", "doc_id", "dvec")
+                        .groupBy("_blk", "_dim"))
                .applyInPandas(_top_n_kernel(n),
                               f"query_id {qtype}, doc_id {dtype}, score double"))
     w = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("doc_id"))
@@ -166,23 +168,34 @@ def _sized_blocks(count: int, per_block: int) -> int:
     return max(1, math.ceil(count / per_block))
 
 
+def usable_vectors(df: DataFrame, vec_col: str = "embedding") -> DataFrame:
+    """Rows whose vector can be scored (not null, not empty, no null element),
+    with its length in ``_dim``: only vectors of equal length are compared."""
+    v = F.col(vec_col)
+    ok = v.isNotNull() & (F.size(v) > 0) & F.forall(v, lambda x: x.isNotNull())
+    return df.filter(ok).withColumn("_dim", F.size(v))
+
+
 def cosine_top_n(queries: DataFrame, docs: DataFrame, n: int = POOL_SIZE,
                  docs_per_block: int = 20_000, queries_per_block: int = 4_096) -> DataFrame:
     """Exact ``n`` most similar documents per query (cosine, ties by lower doc id).
 
     ``queries`` has (query_id, embedding), ``docs`` (doc_id, embedding). Blocks
     are sized from bounded counts so each cogroup holds at most about
-    ``queries_per_block`` queries and ``docs_per_block`` documents.
+    ``queries_per_block`` queries and ``docs_per_block`` documents. Vectors
+    that cannot be scored are skipped, and a query only meets documents of
+    its own vector length.
     """
+    queries, docs = usable_vectors(queries), usable_vectors(docs)
     n_docs = docs.count()
     if n_docs == 0:
         return _empty_result(queries, docs)
     n_queries = queries.count()
     d_blocks = _sized_blocks(n_docs, docs_per_block)
     q_blocks = _sized_blocks(n_queries, queries_per_block)
-    d = docs.select("doc_id", F.col("embedding").alias("dvec"),
+    d = docs.select("doc_id", "_dim", F.col("embedding").alias("dvec"),
                     F.pmod(F.xxhash64("doc_id"), F.lit(d_blocks)).alias("_db"))
-    q = queries.select("query_id", F.col("embedding").alias("qvec"),
+    q = queries.select("query_id", "_dim", F.col("embedding").alias("qvec"),
                        F.pmod(F.xxhash64("query_id"), F.lit(q_blocks)).alias("_qb"))
     d = d.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
     q = q.withColumn("_db", F.explode(F.sequence(F.lit(0), F.lit(d_blocks - 1))))
@@ -224,24 +237,28 @@ def approx_top_n(queries: DataFrame, docs: DataFrame, n: int = POOL_SIZE,
     keeping ``n * oversample`` candidates per query and block by approximate
     score; only those candidates are then joined to their float vectors and
     ranked by exact cosine. Every query gets ``n`` rows when the index has
-    that many documents; scores are exact.
+    that many documents; scores are exact. Unusable vectors are skipped and
+    lengths are kept apart, as in :func:`cosine_top_n`.
     """
+    queries, docs = usable_vectors(queries), usable_vectors(docs)
     n_docs = docs.count()
     if n_docs == 0:
         return _empty_result(queries, docs)
     d_blocks = _sized_blocks(n_docs, docs_per_block)
     q_blocks = _sized_blocks(queries.count(), queries_per_block)
-    d = (quantize(docs).select("doc_id", F.col("codes").alias("dvec"),
+    d = (quantize(docs).select("doc_id", "_dim", F.col("codes").alias("dvec"),
                                F.pmod(F.xxhash64("doc_id"), F.lit(d_blocks)).alias("_db"))
                        .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))))
-    q = (queries.select("query_id", F.col("embedding").alias("qvec"),
+    q = (queries.select("query_id", "_dim", F.col("embedding").alias("qvec"),
                         F.pmod(F.xxhash64("query_id"), F.lit(q_blocks)).alias("_qb"))
                 .withColumn("_db", F.explode(F.sequence(F.lit(0), F.lit(d_blocks - 1)))))
     blk = F.col("_qb") * F.lit(d_blocks) + F.col("_db")
     qtype = queries.schema["query_id"].dataType.simpleString()
     dtype = docs.schema["doc_id"].dataType.simpleString()
-    cands = (q.withColumn("_blk", blk).select("_blk", "query_id", "qvec").groupBy("_blk")
-              .cogroup(d.withColumn("_blk", blk).select("_blk", "doc_id", "dvec").groupBy("_blk"))
+    cands = (q.withColumn("_blk", blk).select("_blk", "_dim", "query_id", "qvec")
+              .groupBy("_blk", "_dim")
+              .cogroup(d.withColumn("_blk", blk).select("_blk", "_dim", "doc_id", "dvec")
+                       .groupBy("_blk", "_dim"))
               .applyInPandas(_candidate_kernel(n * oversample), f"query_id {qtype}, doc_id {dtype}"))
     scored = (cands.join(queries.select("query_id", F.col("embedding").cast("array<double>")
                                         .alias("_q")), "query_id")

@@ -280,35 +280,50 @@ def emit(spark: SparkSession, job: DetectionJob, low_us: int | None,
     logs = _slice(spark, job, BADGE, low_us)
     cands = I.union_candidates(I.rule_candidates(events, logs, job.zones, job.cfg))
     final = I.dedup_candidates(
-        cands.filter(_final(badge_bound_us, low_us, end_of_input, job.cfg)))
+        cands.filter(_final(badge_bound_us, low_us, end_of_input, job.cfg))).persist()
+    try:
+        _emit_new(spark, job, final, low_us)
+    finally:
+        final.unpersist()
+
+
+def _emit_new(spark: SparkSession, job: DetectionJob, final: DataFrame,
+              low_us: int | None) -> None:
+    fresh = final
     emitted = read_if_present(spark, job.path("incidents"))
     if emitted is not None:
-        same_evidence = emitted.filter(F.col("rule") != "repeated_denials")
         if low_us is not None:
             # Evidence fixes the start, which is at most one cross window
             # before the slice, so older partitions cannot hold a match.
             oldest = F.timestamp_micros(F.lit(
                 low_us - job.cfg.cross_window_minutes * MINUTE_US))
-            same_evidence = same_evidence.filter(F.col(DATE_COLUMN) >= F.to_date(oldest))
-        final = final.join(same_evidence.select("incident_id"),
+            emitted = emitted.filter(F.col(DATE_COLUMN) >= F.to_date(oldest))
+        fresh = fresh.join(emitted.select("incident_id"),
                            incident_key_id() == F.col("incident_id"), "left_anti")
-        zones_done = emitted.filter(F.col("rule") == "repeated_denials").select(
-            "zone_id", F.lit(True).alias("_done"))
-        final = (final.join(zones_done, "zone_id", "left")
+    zones_done = read_if_present(spark, job.path("denial_zones"))
+    if zones_done is not None:
+        zones_done = zones_done.select("zone_id", F.lit(True).alias("_done")).distinct()
+        fresh = (fresh.join(zones_done, "zone_id", "left")
                       .filter(~((F.col("rule") == "repeated_denials")
                                 & F.coalesce(F.col("_done"), F.lit(False))))
                       .drop("_done"))
     first_site = _zone_first_site(spark, job)
     if first_site is not None:
-        final = (final.join(first_site, "zone_id", "left")
+        fresh = (fresh.join(first_site, "zone_id", "left")
                       .withColumn("site_id", F.when(F.col("rule") == "repeated_denials",
                                                     F.col("_first_site"))
                                   .otherwise(F.col("site_id")))
                       .drop("_first_site"))
-    scored = I.score_candidates(final)
+    scored = I.score_candidates(fresh)
     out = scored.select(incident_key_id().alias("incident_id"), *OUTPUT_COLUMNS[1:])
     (out.withColumn(DATE_COLUMN, F.to_date("incident_start"))
         .write.mode("append").partitionBy(DATE_COLUMN).parquet(job.path("incidents")))
+    # Zones whose first burst is out, written after the incidents: a replay
+    # of a batch that stopped in between finds the burst emitted and records
+    # its zone. At most one row per zone and batch, so later batches need not
+    # scan the incidents for it.
+    (final.filter(F.col("rule") == "repeated_denials").select("zone_id")
+          .write.mode("append").parquet(job.path("denial_zones")))
 
 
 # ---------------------------------------------------------------- batches
