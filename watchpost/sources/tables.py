@@ -83,3 +83,52 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
         df = df.select([F.when(F.col(c).isin(list(null_tokens)), F.lit(None))
                         .otherwise(F.col(c)).alias(c) for c in df.columns])
     return df
+
+
+# Separator of list cells (such as a holder's authorized zones) in dimension CSVs.
+DIMENSION_LIST_SEP = ";"
+
+
+def read_dimension_csv(spark: SparkSession, path: str, name: str,
+                       list_sep: str = DIMENSION_LIST_SEP) -> DataFrame:
+    """Read a site dimension (zones, devices, badge holders) exported as CSV.
+
+    Every cell is read as text and cast to the table's declared type: flags
+    such as ``restricted`` become booleans, list columns are split on
+    ``list_sep`` (an empty cell is an empty list) and times are parsed.
+    """
+    schema = RAW_TABLES[name]
+    df = read_csv_table(spark, path)
+    require_columns(df, schema.fieldNames(), what=f"dimension {name}")
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.ArrayType):
+            items = F.split(c, list_sep, -1)
+            value = F.when(c.isNull(), F.lit(None)).when(c == "", F.array()) \
+                     .otherwise(F.transform(items, lambda x: F.trim(x)))
+            cols.append(value.cast(f.dataType).alias(f.name))
+        elif isinstance(f.dataType, T.BooleanType):
+            cols.append(F.lower(F.trim(c)).cast("boolean").alias(f.name))
+        else:
+            cols.append(c.cast(f.dataType).alias(f.name))
+    return df.select(cols)
+
+
+def append_json_lines(lines: DataFrame, path: str,
+                      columns: tuple[str, ...] = ("chain_id", "line")) -> str:
+    """Append rows to a JSON-lines folder, one object per row.
+
+    For the audit log each object holds the chain id beside the raw record
+    text, so a record that was cut short still belongs to its chain.
+    """
+    lines.select(*columns).write.mode("append").json(path)
+    return path
+
+
+def read_json_lines(spark: SparkSession, path: str,
+                    schema: str = "chain_id string, line string") -> DataFrame:
+    """Read a JSON-lines folder with a fixed schema; blank lines are skipped
+    and record text is returned exactly as written."""
+    df = spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    return df.filter(F.coalesce(*[F.col(c).isNotNull() for c in df.columns]))
