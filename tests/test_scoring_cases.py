@@ -125,3 +125,20 @@ def test_score_with_event_join_matches_carried_confidence(spark):
     carried = I.score_candidates(cands).select("risk_score").collect()
     joined = I.score_candidates(D.public(cands), evs).select("risk_score").collect()
     assert sorted(carried) == sorted(joined)
+
+
+def test_fitted_bucket_width_gives_same_incidents(spark, sf001):
+    from watchpost.operators import detect as D
+    from watchpost.operators import incidents as I
+    from watchpost.plans.incidents import events_of, logs_of, zones_of
+    events, logs, zones = events_of(spark, sf001), logs_of(spark, sf001), zones_of(spark, sf001)
+    base = D.DetectionConfig()
+    fitted = base.fitted(logs, rows_per_bucket=50)
+    assert fitted.bucket_us < base.bucket_us
+    assert fitted.bucket_us >= base.denial_window_minutes * 60 * 1_000_000
+
+    def key(cfg):
+        cands = I.dedup_candidates(I.union_candidates(I.rule_candidates(events, logs, zones, cfg)))
+        return sorted((r["rule"], tuple(r["linked_event_ids"]), tuple(r["linked_log_ids"]),
+                       r["incident_start"], r["site_id"]) for r in cands.collect())
+    assert key(fitted) == key(base)

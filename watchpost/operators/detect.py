@@ -9,7 +9,7 @@ scoring needs no second join to the events.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from watchpost.functions.columns import MINUTE_US, at_least, not_nan
 from watchpost.operators.temporal import (DEFAULT_BUCKET_US, broadcast_if_small, bucket_of,
-                                          first_match_forward, forward_lead)
+                                          first_match_forward, fit_bucket_us,
+                                          forward_lead)
 from watchpost.schemas import CANDIDATE_COLUMNS
 
 
@@ -57,6 +58,15 @@ class DetectionConfig:
     tailgate_window_minutes: int = 10
     bucket_us: int = DEFAULT_BUCKET_US
 
+    def fitted(self, logs: DataFrame, rows_per_bucket: int = 5_000_000) -> "DetectionConfig":
+        """This configuration with a time-bucket width fitted to the densest
+        zone-hour of ``logs``: on inputs where one zone holds a large share of
+        all rows, narrower buckets split its windows into task-sized pieces."""
+        reach = max(self.denial_window_minutes, self.tailgate_window_minutes,
+                    2 * self.cross_window_minutes) * MINUTE_US
+        width = fit_bucket_us(logs, "zone_id", "log_timestamp", reach, rows_per_bucket)
+        return replace(self, bucket_us=width)
+
 
 
 

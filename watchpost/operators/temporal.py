@@ -23,6 +23,25 @@ def bucket_of(us_col: F.Column, bucket_us: int) -> F.Column:
     return ((us_col - F.pmod(us_col, width)) / width).cast("long")
 
 
+def fit_bucket_us(df: DataFrame, key: str, ts_col: str, reach_us: int,
+                  rows_per_bucket: int = 5_000_000, max_bucket_us: int = DEFAULT_BUCKET_US,
+                  probe_us: int = HOUR_US) -> int:
+    """A bucket width that keeps the densest (key, bucket) near ``rows_per_bucket``.
+
+    One aggregate counts rows per key and ``probe_us`` slice (partial counts
+    are combined map-side, so a hot key costs nothing extra); the width is
+    the largest whole number of slices whose densest bucket stays under the
+    target, never below ``reach_us`` (the window must fit in one bucket plus
+    its overlap) nor above ``max_bucket_us``.
+    """
+    [row] = (df.groupBy(key, bucket_of(micros(ts_col), probe_us).alias("_p")).count()
+               .agg(F.max("count").alias("densest")).collect())
+    densest = row["densest"] or 0
+    slices = max(1, rows_per_bucket // densest) if densest else max_bucket_us // probe_us
+    width = min(max(slices * probe_us, reach_us), max_bucket_us)
+    return max(width, reach_us)
+
+
 def with_overlap_buckets(df: DataFrame, t_us: str, reach_us: int, bucket_us: int,
                          home_flag: str = "_home") -> DataFrame:
     """Key rows by time bucket ``_b``; rows within ``reach_us`` of their bucket's
