@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from watchpost.functions import jsonvals as J
 from watchpost.functions.columns import is_blank
+from watchpost.session import materialize
 
 REQUIRED_DOC_FIELDS = ("doc_id", "title", "category", "body")
 NORM_EPS = 1e-12
@@ -119,22 +120,18 @@ def _top_n_kernel(n: int):
     def kernel(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
         if q.empty or d.empty:
             return pd.DataFrame({"query_id": [], "doc_id": [], "score": []})
+        # Documents in id order, so a stable sort on score leaves ties by lower id.
+        d = d.iloc[np.argsort(d["doc_id"].to_numpy(), kind="stable")]
         qm = np.vstack(q["qvec"].to_numpy()).astype(np.float64)
         dm = np.vstack(d["dvec"].to_numpy()).astype(np.float64)
         qn = np.linalg.norm(qm, axis=1) + NORM_EPS
         dn = np.linalg.norm(dm, axis=1) + NORM_EPS
         scores = (qm @ dm.T) / np.outer(qn, dn)
-        doc_ids = d["doc_id"].to_numpy()
-        keep = min(n, len(doc_ids))
-        rows_q, rows_d, rows_s = [], [], []
-        for i, qid in enumerate(q["query_id"].to_numpy()):
-            order = np.lexsort((doc_ids, -scores[i]))[:keep]
-            rows_q.append(np.full(keep, qid))
-            rows_d.append(doc_ids[order])
-            rows_s.append(scores[i, order])
-        return pd.DataFrame({"query_id": np.concatenate(rows_q),
-                             "doc_id": np.concatenate(rows_d),
-                             "score": np.concatenate(rows_s)})
+        keep = min(n, dm.shape[0])
+        top = np.argsort(-scores, axis=1, kind="stable")[:, :keep]
+        return pd.DataFrame({"query_id": np.repeat(q["query_id"].to_numpy(), keep),
+                             "doc_id": d["doc_id"].to_numpy()[top].ravel(),
+                             "score": np.take_along_axis(scores, top, axis=1).ravel()})
     return kernel
 
 
@@ -200,7 +197,9 @@ def cosine_top_n(queries: DataFrame, docs: DataFrame, n: int = POOL_SIZE,
     d = d.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
     q = q.withColumn("_db", F.explode(F.sequence(F.lit(0), F.lit(d_blocks - 1))))
     blk = F.col("_qb") * F.lit(d_blocks) + F.col("_db")
-    return _blocked_top_n(q.withColumn("_blk", blk), d.withColumn("_blk", blk), n)
+    # The pool (n rows per query) feeds boosting, sizing and re-ranking; it is
+    # checkpointed once so the kernels never run twice.
+    return materialize(_blocked_top_n(q.withColumn("_blk", blk), d.withColumn("_blk", blk), n))
 
 
 def quantize(df: DataFrame, vec_col: str = "embedding", out_col: str = "codes") -> DataFrame:

@@ -128,7 +128,11 @@ def _checked(extracted: DataFrame, prompts: DataFrame) -> DataFrame:
 
 def citation_guard(prompts: DataFrame, responder: Responder) -> DataFrame:
     """Keep only retrieved ids as citations; retry once those with none; mark
-    ``needs_review`` (no citations, flagged summary) when the retry fails too."""
+    ``needs_review`` (no citations, flagged summary) when the retry fails too.
+
+    The prompts feed both attempts and both checks, so they are checkpointed
+    once rather than rebuilt (with their retrieval) for each use."""
+    prompts = materialize(prompts)
     first = _checked(extract_citations(parse_responses(generate_responses(prompts, responder))),
                      prompts)
     passed = first.filter(F.size("valid_ids") > 0)
