@@ -45,14 +45,20 @@ def fit_bucket_us(df: DataFrame, key: str, ts_col: str, reach_us: int,
 def with_overlap_buckets(df: DataFrame, t_us: str, reach_us: int, bucket_us: int,
                          home_flag: str = "_home") -> DataFrame:
     """Key rows by time bucket ``_b``; rows within ``reach_us`` of their bucket's
-    start are also copied, with ``home_flag`` false, into the previous bucket."""
+    start are also copied, with ``home_flag`` false, into the previous bucket.
+
+    One ``explode`` emits the row and its copy, so the input is read once.
+    """
     if bucket_us < reach_us:
         raise ValueError("bucket width must be at least the window reach")
-    keyed = df.withColumn("_b", bucket_of(F.col(t_us), bucket_us))
-    home = keyed.withColumn(home_flag, F.lit(True))
-    copies = (keyed.filter(F.col(t_us) - F.col("_b") * F.lit(bucket_us) <= F.lit(reach_us))
-                   .withColumn("_b", F.col("_b") - 1).withColumn(home_flag, F.lit(False)))
-    return home.unionByName(copies)
+    b = bucket_of(F.col(t_us), bucket_us)
+    near_start = F.col(t_us) - b * F.lit(bucket_us) <= F.lit(reach_us)
+    home = F.struct(b.alias("_b"), F.lit(True).alias(home_flag))
+    copy = F.struct((b - 1).alias("_b"), F.lit(False).alias(home_flag))
+    placed = F.explode(F.when(near_start, F.array(home, copy)).otherwise(F.array(home)))
+    rest = [c for c in df.columns if c not in ("_b", home_flag)]
+    return (df.select(*rest, placed.alias("_placed"))
+              .select(*rest, "_placed._b", f"_placed.{home_flag}"))
 
 
 def forward_lead(df: DataFrame, group_cols: list[str], ts_col: str, order_cols: list[str],
