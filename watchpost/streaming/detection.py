@@ -159,22 +159,35 @@ def advance_clock(marked: DataFrame, clock: Clock) -> Clock:
 
 
 def read_clock(spark: SparkSession, job: DetectionJob, feed: Feed, batch_id: int) -> Clock:
-    """The feed's clock as left by the latest batch before ``batch_id``."""
-    table = read_if_present(spark, job.path("clock"))
-    if table is None:
+    """The feed's clock as left by the latest batch before ``batch_id``.
+
+    The clock table is partitioned by batch id, so the usual case (the
+    previous batch) reads one small folder however long the stream has run.
+    """
+    latest = None
+    if batch_id > 0:
+        latest = read_if_present(spark, os.path.join(job.path("clock"), f"batch_id={batch_id - 1}"))
+        if latest is not None:
+            latest = latest.withColumn("batch_id", F.lit(batch_id - 1))
+    if latest is None:
+        latest = read_if_present(spark, job.path("clock"))
+    if latest is None:
         return Clock()
-    rows = (table.filter((F.col("feed") == feed.name) & (F.col("batch_id") < batch_id))
-                 .orderBy(F.desc("batch_id")).limit(1).collect())
+    rows = (latest.filter((F.col("feed") == feed.name) & (F.col("batch_id") < batch_id))
+                  .orderBy(F.desc("batch_id")).limit(1).collect())
     if not rows:
         return Clock()
     return Clock(rows[0]["received"], rows[0]["before"], rows[0]["at"])
 
 
-def _write_clock(spark: SparkSession, job: DetectionJob, feed: Feed, batch_id: int,
-                 clock: Clock) -> None:
-    spark.createDataFrame([(feed.name, batch_id, clock.received, clock.before, clock.at)],
-                          "feed string, batch_id long, received long, before long, at long") \
-         .write.mode("append").parquet(job.path("clock"))
+def _write_clocks(spark: SparkSession, job: DetectionJob, batch_id: int,
+                  clocks: dict[str, Clock]) -> None:
+    """Append the batch's clocks; a replayed batch appends the same values."""
+    rows = [(name, batch_id, c.received, c.before, c.at) for name, c in clocks.items()]
+    (spark.createDataFrame(rows, "feed string, batch_id long, received long, before long, "
+                                 "at long")
+          .write.mode("append").parquet(
+              os.path.join(job.path("clock"), f"batch_id={batch_id}")))
 
 
 def _accept(job: DetectionJob, feed: Feed, rows: DataFrame) -> None:
@@ -198,11 +211,19 @@ def _accept(job: DetectionJob, feed: Feed, rows: DataFrame) -> None:
 
 
 def _record_first_denials(job: DetectionJob, logs: DataFrame, batch_id: int) -> None:
-    """Per zone, the batch's first denial (time, id, site); the zone's first
-    denial overall is the least of these over all batches."""
+    """Per zone, the batch's first denial (time, id, site), written only where
+    it comes before the zone's stored first denial: the table stays near one
+    row per zone, and the first denial overall is the least row per zone."""
+    spark = logs.sparkSession
     denials = logs.filter((F.col("access_result") == "denied") & F.col("zone_id").isNotNull())
     first = denials.groupBy("zone_id").agg(
         F.min(F.struct("log_timestamp", "log_id", "site_id")).alias("_f"))
+    stored = read_if_present(spark, job.path("first_denials"))
+    if stored is not None:
+        known = stored.groupBy("zone_id").agg(
+            F.min(F.struct("log_timestamp", "log_id", "site_id")).alias("_k"))
+        first = (first.join(known, "zone_id", "left")
+                      .filter(F.col("_k").isNull() | (F.col("_f") < F.col("_k"))))
     (first.select(F.lit(batch_id).alias("batch_id"), "zone_id", "_f.*")
           .write.mode("append").parquet(job.path("first_denials")))
 
@@ -365,8 +386,7 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
         emit(spark, job, low, after[BADGE.name].bound(job.lateness_us))
         spark.createDataFrame(late, "feed string, batch_id long, n_late long") \
              .write.mode("append").parquet(job.path("late_rows"))
-        for feed in (CAMERA, BADGE):
-            _write_clock(spark, job, feed, batch_id, after[feed.name])
+        _write_clocks(spark, job, batch_id, after)
     finally:
         batch.unpersist()
 
