@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from watchpost.functions.columns import at_least, not_nan, zone_letter_restricted
 from watchpost.functions.stats import chi2_upper_tail, student_t_two_sided
 from watchpost.operators.detect import UNUSUAL_RESULTS
+from watchpost.operators.temporal import broadcast_if_small
 
 ACCESS_RESULTS = ("granted", "denied", "invalid", "tailgate")
 
@@ -162,7 +163,7 @@ def confidence_threshold_sweep(events: DataFrame, zones: DataFrame,
     restricted = zones.filter(F.col("restricted")).select(
         F.col("zone_id"), F.lit(True).alias("_restricted")).distinct()
     a = (events.filter(F.col("anomaly"))
-               .join(F.broadcast(restricted), "zone_id", "left")
+               .join(broadcast_if_small(restricted), "zone_id", "left")
                .withColumn("_restricted", F.coalesce("_restricted", F.lit(False))))
     aggs = [F.count(F.lit(1)).alias("n_anomalies")]
     for i, t in enumerate(thresholds):
