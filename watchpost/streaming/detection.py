@@ -158,6 +158,17 @@ def advance_clock(marked: DataFrame, clock: Clock) -> Clock:
 # ---------------------------------------------------------------- state tables
 
 
+def _append_if_any(df: DataFrame, path: str) -> None:
+    """Append ``df`` (a small result) unless it is empty, so bookkeeping tables
+    grow only when something changed, not with every micro-batch."""
+    df = df.persist()
+    try:
+        if not df.isEmpty():
+            df.write.mode("append").parquet(path)
+    finally:
+        df.unpersist()
+
+
 def read_clock(spark: SparkSession, job: DetectionJob, feed: Feed, batch_id: int) -> Clock:
     """The feed's clock as left by the latest batch before ``batch_id``.
 
@@ -224,8 +235,8 @@ def _record_first_denials(job: DetectionJob, logs: DataFrame, batch_id: int) ->
             F.min(F.struct("log_timestamp", "log_id", "site_id")).alias("_k"))
         first = (first.join(known, "zone_id", "left")
                       .filter(F.col("_k").isNull() | (F.col("_f") < F.col("_k"))))
-    (first.select(F.lit(batch_id).alias("batch_id"), "zone_id", "_f.*")
-          .write.mode("append").parquet(job.path("first_denials")))
+    _append_if_any(first.select(F.lit(batch_id).alias("batch_id"), "zone_id", "_f.*"),
+                   job.path("first_denials"))
 
 
 def _zone_first_site(spark: SparkSession, job: DetectionJob) -> DataFrame | None:
@@ -343,8 +354,8 @@ def _emit_new(spark: SparkSession, job: DetectionJob, final: DataFrame,
     # of a batch that stopped in between finds the burst emitted and records
     # its zone. At most one row per zone and batch, so later batches need not
     # scan the incidents for it.
-    (final.filter(F.col("rule") == "repeated_denials").select("zone_id")
-          .write.mode("append").parquet(job.path("denial_zones")))
+    _append_if_any(final.filter(F.col("rule") == "repeated_denials").select("zone_id"),
+                   job.path("denial_zones"))
 
 
 # ---------------------------------------------------------------- batches
@@ -384,8 +395,10 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
                          marked.filter(F.col("_late")).count()))
             marked.unpersist()
         emit(spark, job, low, after[BADGE.name].bound(job.lateness_us))
-        spark.createDataFrame(late, "feed string, batch_id long, n_late long") \
-             .write.mode("append").parquet(job.path("late_rows"))
+        late = [row for row in late if row[2] > 0]
+        if late:
+            spark.createDataFrame(late, "feed string, batch_id long, n_late long") \
+                 .write.mode("append").parquet(job.path("late_rows"))
         _write_clocks(spark, job, batch_id, after)
     finally:
         batch.unpersist()
@@ -430,9 +443,12 @@ def read_incidents(spark: SparkSession, job: DetectionJob) -> DataFrame:
 
 
 def late_row_counts(spark: SparkSession, job: DetectionJob) -> DataFrame:
-    """Rows ignored as late, per feed (a replayed batch counts once)."""
+    """Rows ignored as late, one row per feed (a replayed batch counts once)."""
+    feeds = spark.createDataFrame([(CAMERA.name,), (BADGE.name,)], "feed string")
     table = read_if_present(spark, job.path("late_rows"))
     if table is None:
-        return spark.createDataFrame([], "feed string, n_late long")
-    return (table.dropDuplicates(["feed", "batch_id"])
-                 .groupBy("feed").agg(F.sum("n_late").alias("n_late")))
+        return feeds.withColumn("n_late", F.lit(0).cast("long"))
+    counts = (table.dropDuplicates(["feed", "batch_id"])
+                   .groupBy("feed").agg(F.sum("n_late").alias("n_late")))
+    return (feeds.join(counts, "feed", "left")
+                 .select("feed", F.coalesce("n_late", F.lit(0)).cast("long").alias("n_late")))
