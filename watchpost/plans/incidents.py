@@ -12,7 +12,7 @@ from watchpost.operators import detect as D
 from watchpost.operators import incidents as I
 from watchpost.operators.normalize import canonical_events, canonical_logs
 from watchpost.schemas import CANDIDATE_COLUMNS
-from watchpost.sources.tables import read_table, write_csv_mirror, write_table
+from watchpost.sources.tables import read_table, table_path, write_csv_mirror, write_table
 
 # Run time stamped on incidents built by the registered queries, so that
 # repeated runs over the same tables give identical rows.
@@ -102,6 +102,39 @@ def run_feeds_to_incidents(spark: SparkSession, data_dir: str, out_dir: str,
     return paths
 
 
+# Incidents already built in this application, by input folder and version.
+_BUILT: dict[tuple, DataFrame] = {}
+INCIDENT_INPUTS = ("camera_feed", "badge_swipes", "zones")
+
+
+def _input_version(data_dir: str) -> tuple | None:
+    """Size and modification time of every input file; None when the inputs
+    are not on a local file system (then nothing is reused)."""
+    version = []
+    for name in INCIDENT_INPUTS:
+        path = table_path(data_dir, name)
+        if "://" in path or not os.path.exists(path):
+            return None
+        files = [path] if os.path.isfile(path) else sorted(
+            os.path.join(root, f) for root, _, names in os.walk(path) for f in names)
+        for f in files:
+            st = os.stat(f)
+            version.append((f, st.st_size, st.st_mtime_ns))
+    return tuple(version)
+
+
 def incidents_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incidents for downstream jobs (lookups, triage plans, summaries)."""
-    return incidents_table(spark, data_dir)
+    """Incidents for downstream jobs (lookups, queues, triage plans, summaries).
+
+    Building them ends in a reliable checkpoint (the numbering), so the built
+    DataFrame is cheap to read again; it is reused within one application
+    while the input files are unchanged, as a written incidents table would
+    be, instead of re-running detection for every downstream job.
+    """
+    version = _input_version(data_dir)
+    if version is None:
+        return incidents_table(spark, data_dir)
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), version)
+    if key not in _BUILT:
+        _BUILT[key] = incidents_table(spark, data_dir)
+    return _BUILT[key]
