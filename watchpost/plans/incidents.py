@@ -107,11 +107,11 @@ _BUILT: dict[tuple, DataFrame] = {}
 INCIDENT_INPUTS = ("camera_feed", "badge_swipes", "zones")
 
 
-def _input_version(data_dir: str) -> tuple | None:
-    """Size and modification time of every input file; None when the inputs
-    are not on a local file system (then nothing is reused)."""
+def input_version(data_dir: str, names=INCIDENT_INPUTS) -> tuple | None:
+    """Size and modification time of every file of the named input tables;
+    None when they are not on a local file system (then nothing is reused)."""
     version = []
-    for name in INCIDENT_INPUTS:
+    for name in names:
         path = table_path(data_dir, name)
         if "://" in path or not os.path.exists(path):
             return None
@@ -131,7 +131,7 @@ def incidents_from(spark: SparkSession, data_dir: str) -> DataFrame:
     while the input files are unchanged, as a written incidents table would
     be, instead of re-running detection for every downstream job.
     """
-    version = _input_version(data_dir)
+    version = input_version(data_dir)
     if version is None:
         return incidents_table(spark, data_dir)
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), version)

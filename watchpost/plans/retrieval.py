@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from watchpost.operators import retrieval as RT
 from watchpost.operators.views import incident_queries
-from watchpost.plans.incidents import incidents_from
+from watchpost.plans.incidents import INCIDENT_INPUTS, incidents_from, input_version
+from watchpost.session import materialize
 from watchpost.sources.tables import read_table, write_table
 
 EMBED_DIM = 384
@@ -69,3 +70,21 @@ def incident_retrieval(spark: SparkSession, data_dir: str, encoder=None, k: int
                   .select(F.col("query_id").alias("incident_id"), "rank", "doc_id", "title",
                           "category", "body", "score",
                           F.bround("score", 3).alias("score_rounded")))
+
+
+# Retrievals already computed in this application, by input folder and version.
+_RETRIEVED: dict[tuple, DataFrame] = {}
+
+
+def retrieval_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-incident retrieval for downstream jobs (prompts, summaries), with the
+    default encoder. It is checkpointed once and reused within one application
+    while the input files are unchanged, as a written retrieval table would be."""
+    version = input_version(data_dir, (*INCIDENT_INPUTS, "kb_lines"))
+    if version is None:
+        return incident_retrieval(spark, data_dir)
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), version)
+    if key not in _RETRIEVED:
+        _RETRIEVED[key] = materialize(
+            incident_retrieval(spark, data_dir, incidents=incidents_from(spark, data_dir)))
+    return _RETRIEVED[key]

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchpost.operators import summaries as SU
 from watchpost.plans.incidents import incidents_from
-from watchpost.plans.retrieval import incident_retrieval
+from watchpost.plans.retrieval import retrieval_from
 from watchpost.sources.tables import write_table
 
 
 def _inputs(spark, data_dir):
-    incidents = incidents_from(spark, data_dir)
-    return incidents, incident_retrieval(spark, data_dir, incidents=incidents)
+    return incidents_from(spark, data_dir), retrieval_from(spark, data_dir)
 
 
 def incident_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
