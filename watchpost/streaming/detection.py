@@ -140,11 +140,12 @@ def mark_late(raw: DataFrame, feed: Feed, clock: Clock, lateness_us: int) -> Dat
     return marked.drop("_pb")
 
 
-def advance_clock(marked: DataFrame, clock: Clock) -> Clock:
-    """The feed's clock after a batch (all rows count, late ones included)."""
-    [stats] = marked.agg(F.max("_r").alias("r")).collect()
+def advance_clock(marked: DataFrame, clock: Clock) -> tuple[Clock, int]:
+    """The feed's clock after a batch (all rows count, late ones included) and
+    the batch's number of late rows."""
+    [stats] = marked.agg(F.max("_r").alias("r"), F.count_if("_late").alias("late")).collect()
     if stats["r"] is None:
-        return clock
+        return clock, 0
     received = _max_or_none(clock.received, stats["r"])
     [split] = marked.agg(
         F.max(F.when(F.col("_r") < received, F.col("_t"))).alias("lt"),
@@ -152,7 +153,7 @@ def advance_clock(marked: DataFrame, clock: Clock) -> Clock:
     moved = clock.received is None or received > clock.received
     before = _max_or_none(clock.before, clock.at if moved else None, split["lt"])
     at = _max_or_none(None if moved else clock.at, split["eq"])
-    return Clock(received, before, at)
+    return Clock(received, before, at), stats["late"]
 
 
 # ---------------------------------------------------------------- state tables
@@ -390,9 +391,8 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
             _accept(job, feed, canonical)
             if feed is BADGE:
                 _record_first_denials(job, canonical.dropDuplicates(["log_id"]), batch_id)
-            after[feed.name] = advance_clock(marked, before[feed.name])
-            late.append((feed.name, batch_id,
-                         marked.filter(F.col("_late")).count()))
+            after[feed.name], n_late = advance_clock(marked, before[feed.name])
+            late.append((feed.name, batch_id, n_late))
             marked.unpersist()
         emit(spark, job, low, after[BADGE.name].bound(job.lateness_us))
         late = [row for row in late if row[2] > 0]
