@@ -125,3 +125,14 @@ def test_stream_detection_with_late_rows_and_restart(spark, tmp_path):
     counts = {r["feed"]: r["n_late"] for r in SD.late_row_counts(spark, job).collect()}
     # E4 and the re-delivered copy of E1 are late; so is L7.
     assert counts == {"camera": 2, "badge": 1}
+
+
+def test_replay_keeps_a_row_without_timestamp_once(spark, tmp_path):
+    table = str(tmp_path / "table")
+    # A made-up swipe with no log time, beside an ordinary one.
+    rows = [("L1", None, "S1", "z1", "DEV-1", "USR-1", "granted", 7, T0), _swipe("L2", 1)]
+    batch = canonical_log_rows(spark.createDataFrame(rows, BADGE_SWIPES))
+    S.append_new_logs(batch, table)
+    S.append_new_logs(batch, table)
+    ids = sorted(r["log_id"] for r in S.read_canonical_logs(spark, table).collect())
+    assert ids == ["L1", "L2"]

@@ -47,7 +47,7 @@ from watchpost.operators import detect as D
 from watchpost.operators import incidents as I
 from watchpost.operators.normalize import canonical_event_rows, canonical_log_rows
 from watchpost.schemas import BADGE_SWIPES, CAMERA_FEED, CANONICAL_EVENTS, CANONICAL_LOGS
-from watchpost.streaming.ingest import read_feed_stream, read_if_present
+from watchpost.streaming.ingest import in_dates, read_feed_stream, read_if_present
 
 DEFAULT_LATENESS_US = 2 * HOUR_US
 FEED_COLUMN = "_feed"
@@ -213,9 +213,10 @@ def _accept(job: DetectionJob, feed: Feed, rows: DataFrame) -> None:
         if table is not None:
             # The dates one batch touches: a short list that prunes the read.
             dates = [r[0] for r in new.select(DATE_COLUMN).distinct().collect()]
-            stored = table.filter(F.col(DATE_COLUMN).isin(dates)).select(
-                DATE_COLUMN, feed.id_col)
-            new = new.join(stored, [DATE_COLUMN, feed.id_col], "left_anti")
+            stored = table.filter(in_dates(dates, DATE_COLUMN)).select(
+                F.col(DATE_COLUMN).alias("_sd"), F.col(feed.id_col).alias("_sid"))
+            new = new.join(stored, F.col(DATE_COLUMN).eqNullSafe(F.col("_sd"))
+                           & (F.col(feed.id_col) == F.col("_sid")), "left_anti")
         (new.select(*feed.canonical_columns, DATE_COLUMN)
             .write.mode("append").partitionBy(DATE_COLUMN).parquet(path))
     finally:

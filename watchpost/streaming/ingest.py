@@ -46,6 +46,14 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def in_dates(dates: list, column: str = DATE_COLUMN) -> F.Column:
+    """Partition filter for the given dates; a null date (a row without a
+    timestamp) selects the null partition."""
+    present = [d for d in dates if d is not None]
+    cond = F.col(column).isin(present) if present else F.lit(False)
+    return (cond | F.col(column).isNull()) if len(present) < len(dates) else cond
+
+
 def append_new_logs(batch: DataFrame, table_path: str) -> None:
     """Append the canonical rows of ``batch`` whose ``log_id`` the table lacks."""
     spark = batch.sparkSession
@@ -58,9 +66,10 @@ def append_new_logs(batch: DataFrame, table_path: str) -> None:
             # The dates one batch touches: a short list that prunes the read
             # to those partitions.
             dates = [r[0] for r in rows.select(DATE_COLUMN).distinct().collect()]
-            stored = (table.filter(F.col(DATE_COLUMN).isin(dates))
-                           .select(DATE_COLUMN, "log_id"))
-            rows = rows.join(stored, [DATE_COLUMN, "log_id"], "left_anti")
+            stored = (table.filter(in_dates(dates))
+                           .select(F.col(DATE_COLUMN).alias("_sd"), F.col("log_id").alias("_sid")))
+            rows = rows.join(stored, F.col(DATE_COLUMN).eqNullSafe(F.col("_sd"))
+                             & (F.col("log_id") == F.col("_sid")), "left_anti")
         (rows.select(*CANONICAL_LOGS.fieldNames(), DATE_COLUMN)
              .write.mode("append").partitionBy(DATE_COLUMN).parquet(table_path))
     finally:
