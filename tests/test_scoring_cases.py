@@ -142,3 +142,18 @@ def test_fitted_bucket_width_gives_same_incidents(spark, sf001):
         return sorted((r["rule"], tuple(r["linked_event_ids"]), tuple(r["linked_log_ids"]),
                        r["incident_start"], r["site_id"]) for r in cands.collect())
     assert key(fitted) == key(base)
+
+
+def test_fit_bucket_width_bounds(spark):
+    from watchpost.operators.temporal import DEFAULT_BUCKET_US, fit_bucket_us
+    empty = spark.createDataFrame([], "zone_id string, log_timestamp timestamp")
+    assert fit_bucket_us(empty, "zone_id", "log_timestamp", 3_600_000_000) == DEFAULT_BUCKET_US
+    import datetime as dt
+    t0 = dt.datetime(2026, 7, 1, 8, 0)
+    # Made-up hot zone: 50 swipes within one hour.
+    hot = spark.createDataFrame([("Z", t0 + dt.timedelta(seconds=i)) for i in range(50)],
+                                "zone_id string, log_timestamp timestamp")
+    reach = 3_600_000_000
+    assert fit_bucket_us(hot, "zone_id", "log_timestamp", reach, rows_per_bucket=10) == reach
+    assert fit_bucket_us(hot, "zone_id", "log_timestamp", reach,
+                         rows_per_bucket=1_000_000) == DEFAULT_BUCKET_US
