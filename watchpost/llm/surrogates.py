@@ -22,15 +22,18 @@ MALE_NAMES_CYRILLIC = ["Антон", "Борис", "Виктор", "Денис",
 SYLLABLES = ["ba", "do", "fe", "gi", "ka", "lo", "me", "ni", "po", "ra", "se", "ti", "vo", "wa", "zu", "ru"]
 SYLLABLES_CYRILLIC = ["ба", "до", "фе", "ги", "ка", "ло", "ме", "ни", "по", "ра", "се", "ти", "во", "ву", "зу", "ру"]
 
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Each pattern starts with a test that fails at once in most places, as it is tried at every character.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)"
-ID_NUMBER = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
-CARD = r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w])"
-ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
-SECRET = r"""(?<=(?:password|passwd|secret|token|api_key)["']?\s{0,2}[=:]\s{0,2}["']?)[A-Za-z0-9_/+-]{8,}"""
-PERSON = rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
-ENTITY = "|".join([EMAIL, IP, PHONE, ID_NUMBER, CARD, ACCESS_KEY, SECRET, PERSON])
+PHONE = r"(?=[+(\d])(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)"
+ID_NUMBER = r"(?=\d)(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
+CARD = r"(?=\d)(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w])"
+ACCESS_KEY = r"AKIA(?<!\wAKIA)[0-9A-Z]{16}(?!\w)"
+SECRET = r"""(?<=[=:"']|[=:] )(?<=(?:password|passwd|secret|token|api_key)["']? {0,2}[=:] {0,2}["']?)[A-Za-z0-9_/+-]{8,}"""
+PERSON = rf"(?=[FHMSг])(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+ENTITY = "|".join([EMAIL, IP, PHONE, ID_NUMBER, CARD, ACCESS_KEY, SECRET, rf"(?<!\p{{L}}){PERSON}"])
+# No entity spans two lines, and every line with one matches this.
+HINT = rf"[0-9@]|(?:password|passwd|secret|token|api_key)[\"' =:]|(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
 
 
 def kind_of(entity: Column) -> Column:
@@ -100,8 +103,12 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
             .otherwise(chars(entity)))
 
 
+def _in_line(line: Column) -> Column:
+    return F.regexp_extract_all(line, F.lit(f"({ENTITY})"), 1)
+
+
 def _entities(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"({ENTITY})"), 1)
+    return F.flatten(F.transform(F.filter(F.split(text, "\n"), lambda line: line.rlike(HINT)), _in_line))
 
 
 def clashing_entities(entities: DataFrame, key: str) -> DataFrame | None:
@@ -157,9 +164,12 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
                 .agg(F.map_from_entries(F.collect_list(F.struct("canon", "attempt"))).alias("attempts")))
         rows = rows.join(maps, "row_key", "left")
         attempt = lambda e: F.coalesce(F.element_at("attempts", canon(e)), F.lit(0))
-    new = F.transform("found", lambda e: surrogate(e, key, attempt(e)))
-    between = F.split("text", ENTITY, -1)
-    replaced = F.when(F.size("found") == 0, F.col("text")).otherwise(F.array_join(
-        F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), ""))
+    def rewritten(line: Column) -> Column:
+        new = F.transform(_in_line(line), lambda e: surrogate(e, key, attempt(e)))
+        parts = F.zip_with(F.split(line, ENTITY, -1), new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))
+        return F.array_join(F.flatten(parts), "")
+
+    lines = F.transform(F.split("text", "\n"), lambda line: F.when(line.rlike(HINT), rewritten(line)).otherwise(line))
+    replaced = F.when(F.size("found") > 0, F.array_join(lines, "\n")).otherwise(F.col("text"))
     out = [replaced.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns if c != count_col]
     return rows.select(*out, F.greatest(F.size("found"), F.lit(0)).alias(count_col))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -13,10 +14,10 @@ from tokenizers import Tokenizer
 
 # White space as Unicode defines it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# Places where no token can span: before the last space in front of a word.
+# No token spans the end of a chunk: chunks end before the last space in front of a word.
 _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _MARK = "\x01"
-# Characters of the chunks that a task remembers.
+# Characters of the chunks that a worker process remembers.
 CACHE_CHARS = 8_000_000
 
 
@@ -37,7 +38,7 @@ class ChunkEncoder:
         self.chars = 0
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode new chunks in one call, with marks between them."""
@@ -69,6 +70,12 @@ class ChunkEncoder:
         return b"".join(found)
 
 
+@lru_cache(maxsize=2)
+def chunk_encoder(path: str) -> ChunkEncoder:
+    """The encoder of this process, so that a worker's later tasks find its chunks."""
+    return ChunkEncoder(path)
+
+
 def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
     """Ids of a text followed by ``end_id``, as binary of unsigned 32-bit integers.
 
@@ -78,7 +85,7 @@ def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
 
     @F.pandas_udf("binary")
     def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = ChunkEncoder(tokenizer_path)
+        encoder = chunk_encoder(tokenizer_path)
         for texts in parts:
             yield pd.Series([encoder.encode(t) + end for t in texts], dtype=object)
 
