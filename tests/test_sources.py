@@ -1,5 +1,10 @@
 """Dimension CSVs and the JSON-lines audit log."""
 
+import json
+
+from pyspark.sql import functions as F
+
+from watchpost.functions.canonical_json import record_template
 from watchpost.operators import audit as AU
 from watchpost.sources.tables import (append_json_lines, read_dimension_csv, read_json_lines,
                                       read_table)
@@ -19,7 +24,7 @@ def test_dimension_csv_types(spark, tmp_path):
     assert z["S1::ZONE-B"]["restricted"] is None and z["S1::ZONE-A"]["zone_name"] == "Lobby, east"
     h = {r["user_id"]: r for r in read_dimension_csv(spark, str(holders), "badge_holders").collect()}
     assert h["USR-1"]["authorized_zones"] == ["S1::ZONE-A", "S1::ZONE-D"]
-    assert h["USR-2"]["authorized_zones"] is None and h["USR-1"]["badge_id"] == 11
+    assert h["USR-2"]["authorized_zones"] == [] and h["USR-1"]["badge_id"] == 11
 
 
 def test_audit_log_round_trip_through_json_lines(spark, sf001, tmp_path):
@@ -36,3 +41,23 @@ def test_audit_log_round_trip_through_json_lines(spark, sf001, tmp_path):
     got = {r["chain_id"]: tuple(r) for r in AU.verify_chains(back).collect()}
     got.pop("TURN-X", None)
     assert got == want
+
+
+def test_damaged_audit_lines_are_kept(spark, tmp_path):
+    # Made-up log lines: whole, cut short in the file, without a chain, and blank.
+    (tmp_path / "log.json").write_text('{"chain_id":"T1","line":"{}"}\n{"chain_id":"T1","li\n{"line":"{}"}\n\n')
+    got = {tuple(r) for r in read_json_lines(spark, str(tmp_path)).collect()}
+    assert got == {("T1", "{}"), (None, '{"chain_id":"T1","li'), (None, "{}")}
+
+
+def test_sealed_arguments_stay_as_proposed(spark):
+    # Arguments that look like parts of the record itself.
+    args = '{"note":"@@SEQ@@","prev_hash":"x","seq":7}'
+    base = spark.createDataFrame([('{"turn_id":"T","kind":"call"}', args)], "base string, args string")
+    records = base.select(F.lit("T").alias("chain_id"), F.lit(0).alias("_order"), F.lit("call").alias("kind"),
+                          record_template("base", "args").alias("_template"))
+    sealed = AU.seal_records(records, None)
+    [row] = sealed.collect()
+    assert json.loads(row["line"])["args"] == json.loads(args) and json.loads(row["line"])["seq"] == 0
+    [check] = AU.verify_chains(sealed.select("chain_id", "line")).collect()
+    assert check["valid"]

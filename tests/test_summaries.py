@@ -59,7 +59,7 @@ def test_guard_paths(spark, frames):
     assert got["INC-000002"]["citation_doc_ids"] == ["KB-00003"]
     r3 = got["INC-000003"]
     assert r3["status"] == "needs_review" and r3["citation_doc_ids"] == []
-    assert r3["summary_text"] == SU.NEEDS_REVIEW_PREFIX + ("no json here " + "x" * 300)[:200]
+    assert r3["summary_text"] == SU.NEEDS_REVIEW_PREFIX + "no json here " + "x" * 300
 
 
 def test_parse_variants(spark):

@@ -14,11 +14,6 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Placeholders written into a new record's canonical text; the hash fold
-# substitutes the record's seq number and its predecessor's hash.
-PREV_HASH_SLOT = "@@PREV_HASH@@"
-SEQ_SLOT = '"@@SEQ@@"'
-
 
 def _canonical(obj) -> str:
     return json.dumps(obj, sort_keys=True, separators=(",", ":"), ensure_ascii=True)
@@ -53,14 +48,19 @@ def _template(base, args):
         except ValueError:
             parsed = {}
         rec["args"] = parsed if isinstance(parsed, dict) else {}
-    rec["prev_hash"] = PREV_HASH_SLOT
-    rec["seq"] = SEQ_SLOT.strip('"')
-    return _canonical(rec)
+    before = {k: v for k, v in rec.items() if k < "prev_hash"}
+    between = {k: v for k, v in rec.items() if "prev_hash" < k < "seq"}
+    after = {k: v for k, v in rec.items() if k > "seq"}
+    fields = [_canonical(part)[1:-1] for part in (before, between, after)]
+    return ["{" + fields[0] + "," * bool(fields[0]) + '"prev_hash":"',
+            '"' + "," * bool(fields[1]) + fields[1] + ',"seq":',
+            "," * bool(fields[2]) + fields[2] + "}"]
 
 
-@F.pandas_udf(T.StringType())
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def record_template(base: pd.Series, args: pd.Series) -> pd.Series:
-    """Canonical text of a new record with slots for its ``seq`` and ``prev_hash``.
+    """Canonical text of a new record in three pieces: up to the value of ``prev_hash``,
+    from there to the value of ``seq``, and the rest.
 
     ``base`` is the record's JSON without args (null fields are left out);
     ``args`` is the action's argument text, parsed into the record.

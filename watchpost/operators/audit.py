@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchpost.functions import jsonvals as J
-from watchpost.functions.canonical_json import (PREV_HASH_SLOT, SEQ_SLOT, canonical_body,
-                                                record_template)
+from watchpost.functions.canonical_json import canonical_body, record_template
 
 # Seed text whose SHA-256 is the prev_hash of every chain's first record.
 GENESIS_SEED = "genesis-p6-audit"
@@ -164,8 +163,8 @@ def seal_records(records: DataFrame, stored_lines: DataFrame | None) -> DataFram
     def step(acc, r):
         seq = start + F.size(acc)
         prev = F.coalesce(F.try_element_at(acc, F.lit(-1))["this_hash"], tail)
-        body = F.replace(F.replace(r["_template"], F.lit(SEQ_SLOT), seq.cast("string")),
-                         F.lit(PREV_HASH_SLOT), prev)
+        text = r["_template"]
+        body = F.concat(text[0], prev, text[1], seq.cast("string"), text[2])
         return F.array_append(acc, F.struct(
             seq.cast("long").alias("seq"), r["kind"].alias("kind"), prev.alias("prev_hash"),
             body.alias("_body"), F.sha2(F.concat(prev, body), 256).alias("this_hash")))

@@ -25,8 +25,6 @@ from watchpost.functions import jsonvals as J
 
 # Action given to the one step of a plan whose text holds no usable JSON.
 UNKNOWN_ACTION = "unknown"
-# Characters of the raw text kept as the reason of that fallback step.
-FALLBACK_REASON_CHARS = 200
 
 # White space stripped from the ends of model text: Unicode white space plus
 # the four ASCII separator controls that Python's str.strip also removes.
@@ -102,8 +100,7 @@ def with_plan_steps(answers: DataFrame, text_col: str = "raw") -> DataFrame:
 
     A JSON list gives its objects that have an ``action`` key, in order (an
     empty list gives no steps); one object with an ``action`` gives one step;
-    anything else gives one ``unknown`` step whose reason is the first 200
-    characters of the raw text. A missing reason is the empty string and a
+    anything else gives one ``unknown`` step whose reason is the raw text. A missing reason is the empty string and a
     missing side-effect flag is false; a key present with JSON null stays null,
     and other flag values count by Python truth.
     """
@@ -113,7 +110,7 @@ def with_plan_steps(answers: DataFrame, text_col: str = "raw") -> DataFrame:
     item_fields = F.filter(F.transform("_items", _as_fields), _has_action)
     fallback = F.array(F.struct(
         F.lit(UNKNOWN_ACTION).alias("action"),
-        F.substr(F.col(text_col), F.lit(1), F.lit(FALLBACK_REASON_CHARS)).alias("reason"),
+        F.col(text_col).alias("reason"),
         F.lit(False).alias("expected_side_effect")))
     steps = (F.when(F.col("_items").isNotNull(), F.transform(item_fields, _step))
               .when(_has_action(F.col("_fields")), F.array(_step(F.col("_fields"))))

@@ -354,5 +354,5 @@ def routing_accuracy(top: DataFrame, expected: DataFrame, doc_category: DataFram
                     .withColumn("hit", F.coalesce(F.col("_got") == F.col("category"), F.lit(False))))
     return hits.agg(F.count(F.lit(1)).alias("n_queries"),
                     F.count_if("hit").alias("n_hits"),
-                    (F.count_if("hit") / F.count(F.lit(1))).alias("accuracy"),
+                    F.try_divide(F.count_if("hit"), F.count(F.lit(1))).alias("accuracy"),
                     F.coalesce(F.bool_and("hit"), F.lit(False)).alias("all_hit"))

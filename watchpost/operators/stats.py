@@ -32,7 +32,7 @@ def feed_profile(events: DataFrame, logs: DataFrame, sentinel_drops: DataFrame)
     row = ev.crossJoin(lg).crossJoin(sentinel_drops).crossJoin(sites)
     return row.select(
         "n_events", "n_anomalies",
-        (F.col("n_anomalies") / F.col("n_events")).alias("anomaly_rate"),
+        F.try_divide("n_anomalies", "n_events").alias("anomaly_rate"),
         "n_high_conf_anomalies", "n_logs", "n_granted", "n_denied", "n_invalid", "n_tailgate",
         "n_sentinel_dropped", "n_sites")
 

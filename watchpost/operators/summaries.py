@@ -22,7 +22,6 @@ Responder = Callable[[list[str], list[str]], list[str]]
 
 CITATION_PATTERN = r"KB-\d{5}"
 NEEDS_REVIEW_PREFIX = "[needs_review: no valid citation] "
-NEEDS_REVIEW_KEEP_CHARS = 200
 
 SYSTEM_TEXT = (
     "You are a physical-security analyst assistant. Summarise the incident in two or "
@@ -49,7 +48,8 @@ def render_prompts(incidents: DataFrame, retrieved: DataFrame) -> DataFrame:
         "allowed_ids", F.coalesce("allowed_ids", F.array().cast("array<string>")))
     allowed = F.array_join("allowed_ids", ", ")
     doc_lines = F.array_join(F.transform(F.coalesce("docs", F.array()), lambda d: F.format_string(
-        "[%s] %s (%s)\n%s", d["doc_id"], d["title"], d["category"], d["body"])), "\n\n")
+        "Document %s, category %s: %s\n%s\nEnd of %s", d["doc_id"], d["category"], d["title"], d["body"],
+        d["doc_id"])), "\n")
     user = F.format_string(
         "Incident %s: %s in zone %s, site %s, from %s to %s. Risk %s (%s). Linked events: %s. "
         "Linked badge logs: %s.\n\nPolicy documents:\n%s",
@@ -142,8 +142,7 @@ def citation_guard(prompts: DataFrame, responder: Responder) -> DataFrame:
         retry_prompts, responder, "retry_text", attempt=2))), prompts)
     final = passed.unionByName(second)
     ok = F.size("valid_ids") > 0
-    flagged = F.concat(F.lit(NEEDS_REVIEW_PREFIX),
-                       F.substring("summary", 1, NEEDS_REVIEW_KEEP_CHARS))
+    flagged = F.concat(F.lit(NEEDS_REVIEW_PREFIX), F.col("summary"))
     return final.select(
         "incident_id", "attempt",
         F.when(ok, F.col("summary")).otherwise(flagged).alias("summary_text"),

@@ -167,8 +167,10 @@ def reject_report(validated: DataFrame, group_col: str = "upload_id",
     samples = (bad.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n_samples)
                   .groupBy("_grp").agg(F.sort_array(F.collect_list("_raw_value")).alias("_s"),
                                        F.lit(value_reason).alias("reason")))
-    return (counts.join(samples, ["_grp", "reason"], "left")
-                  .select(F.col("_grp").alias(group_col), "reason", "n",
+    c, s = counts.alias("c"), samples.alias("s")
+    same = F.col("c._grp").eqNullSafe(F.col("s._grp")) & (F.col("c.reason") == F.col("s.reason"))
+    return (c.join(s, same, "left")
+                  .select(F.col("c._grp").alias(group_col), "c.reason", "n",
                           F.coalesce("_s", F.array().cast("array<string>")).alias("samples")))
 
 

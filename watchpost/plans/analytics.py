@@ -87,7 +87,7 @@ def incident_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_evidence(spark: SparkSession, data_dir: str,
                       ids: list[str] | None = None) -> DataFrame:
-    return V.incident_lookup(incidents_from(spark, data_dir), ids or DEFAULT_LOOKUP_IDS)
+    return V.incident_lookup(incidents_from(spark, data_dir), DEFAULT_LOOKUP_IDS if ids is None else ids)
 
 
 def analyst_worklist(spark: SparkSession, data_dir: str, ids: list[str] | None = None,

@@ -14,6 +14,7 @@ from watchpost.operators import history as H
 from watchpost.operators import policy as PO
 from watchpost.operators import triage as TR
 from watchpost.sources.tables import read_table, write_table
+from watchpost.streaming.ingest import read_if_present
 
 # Retention periods in days per table, and the default evaluation time.
 RETENTION_DAYS = {"badge_swipes": 90, "camera_feed": 180, "audit_lines": 365,
@@ -108,9 +109,8 @@ def run_retention(spark: SparkSession, data_dir: str, out_dir: str,
 def append_history(spark: SparkSession, store_path: str, entries: DataFrame) -> DataFrame:
     """Append entries to the history table at ``store_path`` without rewriting
     stored rows; returns the rows appended."""
-    try:
-        store = spark.read.parquet(store_path)
-    except Exception:
+    store = read_if_present(spark, store_path)
+    if store is None:
         store = spark.createDataFrame([], "user_id string, turn_id string, seq int, "
                                           "ts timestamp, kind string, content string")
     new = H.number_new_entries(store, entries)

@@ -34,7 +34,8 @@ def vendor_kind_values(spark: SparkSession, data_dir: str, column: str = "kind")
                           column)
 
 
-def adapt_upload(df: DataFrame, validate, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+def adapt_upload(df: DataFrame, validate, out_dir: str | None = None,
+                 value_reason: str = "bad_value_event_type") -> tuple[DataFrame, DataFrame]:
     """Validate one upload: kept rows and counts by reason. An upload with no
     columns or no rows gives no rows and an ``empty`` reason; rejected rows are
     written with their reason when ``out_dir`` is given."""
@@ -45,7 +46,7 @@ def adapt_upload(df: DataFrame, validate, out_dir: str | None = None) -> tuple[D
     if out_dir:
         write_table(V.rejected_rows(validated).drop("_raw_value"),
                     os.path.join(out_dir, "rejected"))
-        write_table(V.reject_report(validated), os.path.join(out_dir, "reject_report"))
+        write_table(V.reject_report(validated, value_reason=value_reason), os.path.join(out_dir, "reject_report"))
     return V.kept_rows(validated), V.reason_counts(validated)
 
 
@@ -79,7 +80,7 @@ def run_upload_to_incidents(camera_upload: DataFrame, badge_upload: DataFrame,
     events, ev_counts = adapt_upload(camera_upload, V.validate_vendor_events,
                                      os.path.join(out_dir, "camera"))
     logs, lg_counts = adapt_upload(badge_upload, V.validate_vendor_access,
-                                   os.path.join(out_dir, "badge"))
+                                   os.path.join(out_dir, "badge"), "bad_value_access_result")
     ev = events.select(*V.EVENT_OUTPUT) if events is not None else None
     lg = logs.select(*V.ACCESS_OUTPUT) if logs is not None else None
     write_table(incidents_from_uploads(ev, lg, zones, created_at),

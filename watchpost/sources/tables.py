@@ -35,8 +35,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     """
     schema = schema if schema is not None else RAW_TABLES.get(name)
     path = table_path(data_dir, name)
-    if not os.path.exists(path) and "://" not in path:
-        raise FileNotFoundError(f"table {name} not found at {path}")
     df = spark.read.parquet(path)
     if schema is None:
         return df
@@ -73,7 +71,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
 
     ``null_tokens`` lists extra cell values read as missing (such as ``NA``).
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -105,8 +103,7 @@ def read_dimension_csv(spark: SparkSession, path: str, name: str,
         c = F.col(f.name)
         if isinstance(f.dataType, T.ArrayType):
             items = F.split(c, list_sep, -1)
-            value = F.when(c.isNull(), F.lit(None)).when(c == "", F.array()) \
-                     .otherwise(F.transform(items, lambda x: F.trim(x)))
+            value = F.when(F.coalesce(c, F.lit("")) == "", F.array()).otherwise(F.transform(items, lambda x: F.trim(x)))
             cols.append(value.cast(f.dataType).alias(f.name))
         elif isinstance(f.dataType, T.BooleanType):
             cols.append(F.lower(F.trim(c)).cast("boolean").alias(f.name))
@@ -128,7 +125,14 @@ def append_json_lines(lines: DataFrame, path: str,
 
 def read_json_lines(spark: SparkSession, path: str,
                     schema: str = "chain_id string, line string") -> DataFrame:
-    """Read a JSON-lines folder with a fixed schema; blank lines are skipped
-    and record text is returned exactly as written."""
-    df = spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
-    return df.filter(F.coalesce(*[F.col(c).isNotNull() for c in df.columns]))
+    """Read a JSON-lines folder with a fixed schema; only blank lines are skipped.
+
+    Record text is returned exactly as written. A line that is no JSON object,
+    such as one cut short in the file, keeps its raw text in the last column.
+    """
+    raw = spark.read.text(path).where(F.trim("value") != "")
+    read = raw.select("value", F.from_json("value", schema).alias("r"))
+    columns = read.select("r.*").columns
+    broken = F.coalesce(*[F.col(f"r.{c}") for c in columns]).isNull()
+    last = F.when(broken, F.col("value")).otherwise(F.col(f"r.{columns[-1]}"))
+    return read.select(*[f"r.{c}" for c in columns[:-1]], last.alias(columns[-1]))

@@ -297,7 +297,7 @@ def incident_key_id(rule: str = "rule") -> F.Column:
     """Stable id from rule and sorted evidence."""
     text = F.concat_ws("|", F.col(rule), F.array_join(F.array_sort("linked_event_ids"), ","),
                        F.array_join(F.array_sort("linked_log_ids"), ","))
-    return F.concat(F.lit("INC-"), F.upper(F.substring(F.sha2(text, 256), 1, 16)))
+    return F.concat(F.lit("INC-"), F.upper(F.sha2(text, 256)))
 
 
 def emit(spark: SparkSession, job: DetectionJob, low_us: int | None,
