@@ -18,7 +18,7 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _MARK = "\x01"
 # Characters of the chunks that a worker process remembers.
-CACHE_CHARS = 8_000_000
+CACHE_CHARS = 3_000_000
 
 
 class ChunkEncoder:
