@@ -108,9 +108,9 @@ def test_sealed_records_extend_valid_chains(spark, sf001):
 
 
 def test_sealing_new_chains_from_genesis(spark):
-    recs = spark.createDataFrame([("C", 0, "decision", '{"kind":"decision","prev_hash":"@@PREV_HASH@@","seq":"@@SEQ@@"}'),
-                                  ("C", 1, "call", '{"kind":"call","prev_hash":"@@PREV_HASH@@","seq":"@@SEQ@@"}')],
-                                 "chain_id string, _order long, kind string, _template string")
+    pieces = lambda kind: ['{"kind":"%s","prev_hash":"' % kind, '","seq":', "}"]
+    recs = spark.createDataFrame([("C", 0, "decision", pieces("decision")), ("C", 1, "call", pieces("call"))],
+                                 "chain_id string, _order long, kind string, _template array<string>")
     sealed = AU.seal_records(recs, None).orderBy("seq").collect()
     assert [r["seq"] for r in sealed] == [0, 1] and sealed[0]["prev_hash"] == GENESIS
     v = AU.verify_chains(spark.createDataFrame([("C", r["line"]) for r in sealed],
