@@ -24,6 +24,9 @@ CASES = [
     (A.risk_queue, Q.RISK_QUEUE_SQL),
     (A.planner_briefs, Q.PLANNER_BRIEFS_SQL),
     (A.retrieval_queries, Q.RETRIEVAL_QUERIES_SQL),
+    (A.cases_per_zone, Q.ZONE_CASES_SQL),
+    (A.site_hour_rollup, Q.SITE_HOUR_ROLLUP_SQL),
+    (A.zone_access_faults, Q.ZONE_ACCESS_FAULTS_SQL),
     (A.scripted_triage_plan, Q.SCRIPTED_TRIAGE_PLAN_SQL),
 ]
 

@@ -47,6 +47,9 @@ RULES = (
 RULE_BY_NAME = {r.rule: r for r in RULES}
 UNKNOWN_RULE_BASE_RISK = 40
 UNUSUAL_RESULTS = ("denied", "invalid", "tailgate")
+# Columns that the rules read.
+EVENT_COLUMNS = ["event_id", "site_id", "zone_id", "event_timestamp", "confidence_score", "anomaly"]
+LOG_COLUMNS = ["log_id", "site_id", "zone_id", "log_timestamp", "access_result", "reason"]
 
 
 @dataclass(frozen=True)
@@ -68,11 +71,15 @@ class DetectionConfig:
         return replace(self, bucket_us=width)
 
 
+def is_unusual() -> F.Column:
+    """Whether any rule looks at an access log."""
+    return F.col("access_result").isin(*UNUSUAL_RESULTS) | (F.col("reason") == "forced_door")
 
 
 def empty_ids() -> F.Column:
     return F.array().cast(T.ArrayType(T.StringType()))
 
+
 PRIVATE_COLUMNS = ["_rule_rank", "_ord_ts", "_ord_id", "_conf_sum", "_conf_n"]
 
 

@@ -12,6 +12,7 @@ from watchpost.functions.columns import not_nan, risk_band
 from watchpost.operators import detect as D
 from watchpost.operators.temporal import number_rows
 from watchpost.schemas import CANDIDATE_COLUMNS, INCIDENT_COLUMNS
+from watchpost.session import materialize
 
 # Size bonus: points per linked id and its cap; confidence bonus: points per
 # unit of mean confidence and its cap; overall score cap.
@@ -20,6 +21,17 @@ POINTS_PER_CONFIDENCE, CONFIDENCE_POINTS_CAP = 10, 10
 SCORE_CAP = 100
 
 
+def detection_inputs(events: DataFrame, logs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The anomalies and unusual logs, written once for all rules.
+
+    Canonical rows may still hold re-delivered copies, which agree in all columns
+    kept here; they are removed after the filter, so only few rows are shuffled.
+    """
+    anomalies = events.filter("anomaly").select(*D.EVENT_COLUMNS).dropDuplicates(["event_id"])
+    unusual = logs.filter(D.is_unusual()).select(*D.LOG_COLUMNS).dropDuplicates(["log_id"])
+    return materialize(anomalies), materialize(unusual)
+
+
 def rule_candidates(events: DataFrame, logs: DataFrame, zones: DataFrame,
                     cfg: D.DetectionConfig = D.DetectionConfig()) -> list[DataFrame]:
     """The four rules' candidates, in rule order."""
@@ -59,6 +71,17 @@ def dedup_candidates(cands: DataFrame) -> DataFrame:
     return kept.select("_c.*")
 
 
+def find_candidates(events: DataFrame, logs: DataFrame, zones: DataFrame,
+                    cfg: D.DetectionConfig | None = None) -> DataFrame:
+    """Distinct candidates of all rules; each feed is read once.
+
+    Without ``cfg``, time buckets are fitted to the densest zone.
+    """
+    events, logs = detection_inputs(events, logs)
+    cfg = cfg or D.DetectionConfig().fitted(logs)
+    return dedup_candidates(union_candidates(rule_candidates(events, logs, zones, cfg)))
+
+
 def score_candidates(cands: DataFrame, events: DataFrame | None = None) -> DataFrame:
     """Adds ``risk_score``, ``risk_band`` and ``human_review_required``.
 
@@ -112,9 +135,9 @@ def assemble_incidents(scored: DataFrame, created_at: dt.datetime) -> DataFrame:
 
 def build_incidents(events: DataFrame, logs: DataFrame, zones: DataFrame,
                     created_at: dt.datetime,
-                    cfg: D.DetectionConfig = D.DetectionConfig()) -> DataFrame:
+                    cfg: D.DetectionConfig | None = None) -> DataFrame:
     """Canonical events and logs to numbered, scored incidents."""
-    cands = dedup_candidates(union_candidates(rule_candidates(events, logs, zones, cfg)))
+    cands = find_candidates(events, logs, zones, cfg)
     return assemble_incidents(score_candidates(cands), created_at).select(*INCIDENT_COLUMNS)
 
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchpost.operators import access as AC
+from watchpost.operators import cases as C
 from watchpost.operators import stats as S
 from watchpost.operators import views as V
-from watchpost.operators.normalize import sentinel_drop_count
+from watchpost.operators.normalize import canonical_logs, sentinel_drop_count
 from watchpost.plans.incidents import events_of, incidents_from, logs_of, zones_of
-from watchpost.sources.tables import read_table
+from watchpost.sources.tables import read_table, write_table
 
 DEFAULT_LOOKUP_IDS = [f"INC-{i:06d}" for i in range(1, 11)]
 
@@ -59,6 +61,33 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.confidence_threshold_sweep(events_of(spark, data_dir), zones_of(spark, data_dir))
 
 
+def cases_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents that follow each other closely in a zone, as cases."""
+    return C.incident_cases(incidents_from(spark, data_dir))
+
+
+def site_hour_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per site, rule and hour, by risk band."""
+    return C.incidents_per_site_hour(incidents_from(spark, data_dir))
+
+
+def _checked_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.check_grants(canonical_logs(read_table(spark, data_dir, "holder_swipes")),
+                           read_table(spark, data_dir, "badge_holders"))
+
+
+def zone_access_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and day, badge grants that the holder's authorization does not cover."""
+    return AC.grant_faults_per_day(_checked_grants(spark, data_dir))
+
+
+def run_zone_access_check(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write every violating log with its holder and faults to ``out_dir``; return the daily counts."""
+    checked = _checked_grants(spark, data_dir)
+    write_table(checked.filter("wrong_zone OR before_valid").drop("known_holder"), out_dir)
+    return AC.grant_faults_per_day(checked)
+
+
 def critical_incident_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents_from(spark, data_dir).agg(
         F.count_if(F.col("risk_band") == "critical").alias("n"))

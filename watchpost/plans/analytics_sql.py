@@ -139,3 +139,47 @@ SELECT incident_id, i AS step_index, a AS action, NULL::INTEGER AS risk_band_sco
 FROM incidents, steps
 UNION ALL
 SELECT incident_id, 4, 'incident.escalate', risk_score FROM incidents WHERE risk_band = 'critical'"""
+
+ZONE_CASES_SQL = "WITH " + CANDIDATE_CTES + """,
+o AS (
+  SELECT *, max(incident_end) OVER (PARTITION BY zone_id ORDER BY incident_start, incident_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM incidents
+),
+c AS (
+  SELECT *, count(*) FILTER (WHERE before IS NULL OR incident_start > before + INTERVAL 10 MINUTE)
+            OVER (PARTITION BY zone_id ORDER BY incident_start, incident_id
+                  ROWS UNBOUNDED PRECEDING) AS n
+  FROM o
+)
+SELECT zone_id, min(incident_start) AS case_start, max(incident_end) AS case_end,
+       count(*) AS n_incidents, list_sort(list(DISTINCT rule)) AS rules,
+       list(incident_id ORDER BY incident_id) AS incident_ids, max(risk_score) AS top_risk_score,
+       arg_max(risk_band, risk_score) AS top_risk_band
+FROM c GROUP BY zone_id, n"""
+
+SITE_HOUR_ROLLUP_SQL = "WITH " + CANDIDATE_CTES + """
+SELECT site_id, rule, date_trunc('hour', incident_start) AS hour, count(*) AS n_incidents,
+       count(*) FILTER (WHERE risk_band = 'critical') AS n_critical,
+       count(*) FILTER (WHERE risk_band = 'high') AS n_high,
+       count(*) FILTER (WHERE risk_band = 'medium') AS n_medium,
+       count(*) FILTER (WHERE risk_band = 'low') AS n_low
+FROM incidents GROUP BY ALL"""
+
+ZONE_ACCESS_FAULTS_SQL = r"""
+WITH g AS (
+  SELECT DISTINCT ON (log_id) site_id, user_id, log_timestamp,
+         upper(regexp_replace(zone_id, '^\s+|\s+$', '', 'g')) AS zone_id
+  FROM holder_swipes WHERE outcome = 'granted' AND user_id IS DISTINCT FROM 'USR-0000'
+),
+f AS (
+  SELECT g.site_id, (g.log_timestamp AT TIME ZONE 'UTC')::DATE AS day, h.user_id IS NULL AS unknown,
+         h.user_id IS NOT NULL AND NOT coalesce(list_contains(list_transform(h.authorized_zones,
+           lambda z: upper(regexp_replace(z, '^\s+|\s+$', '', 'g'))), g.zone_id), false) AS wrong,
+         coalesce(g.log_timestamp < h.valid_from, false) AS early
+  FROM g LEFT JOIN badge_holders h ON h.user_id = g.user_id
+)
+SELECT site_id, day, count(*) AS n_granted, count(*) FILTER (WHERE unknown) AS n_unknown_holder,
+       count(*) FILTER (WHERE wrong) AS n_wrong_zone, count(*) FILTER (WHERE early) AS n_before_valid,
+       count(*) FILTER (WHERE wrong OR early) AS n_violations
+FROM f GROUP BY ALL"""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from watchpost.operators import detect as D
 from watchpost.operators import incidents as I
-from watchpost.operators.normalize import canonical_events, canonical_logs
+from watchpost.operators.normalize import (canonical_event_rows, canonical_events, canonical_log_rows,
+                                           canonical_logs)
 from watchpost.schemas import CANDIDATE_COLUMNS
 from watchpost.sources.tables import read_table, table_path, write_csv_mirror, write_table
 
@@ -31,6 +32,12 @@ def zones_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "zones")
 
 
+def feed_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Canonical rows of both feeds, re-delivered copies included."""
+    return (canonical_event_rows(read_table(spark, data_dir, "camera_feed")),
+            canonical_log_rows(read_table(spark, data_dir, "badge_swipes")))
+
+
 def canonical_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Camera feed as canonical surveillance events."""
     return events_of(spark, data_dir)
@@ -62,9 +69,7 @@ def tailgate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deduped(spark: SparkSession, data_dir: str) -> DataFrame:
-    events, logs = events_of(spark, data_dir), logs_of(spark, data_dir)
-    parts = I.rule_candidates(events, logs, zones_of(spark, data_dir))
-    return I.dedup_candidates(I.union_candidates(parts))
+    return I.find_candidates(*feed_rows(spark, data_dir), zones_of(spark, data_dir))
 
 
 def deduplicated_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +85,7 @@ def scored_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def incidents_table(spark: SparkSession, data_dir: str,
                     created_at: dt.datetime = PINNED_RUN_TIME) -> DataFrame:
     """The flagship plan: raw feeds to numbered, risk-scored incidents."""
-    return I.build_incidents(events_of(spark, data_dir), logs_of(spark, data_dir),
-                             zones_of(spark, data_dir), created_at)
+    return I.build_incidents(*feed_rows(spark, data_dir), zones_of(spark, data_dir), created_at)
 
 
 def run_feeds_to_incidents(spark: SparkSession, data_dir: str, out_dir: str,

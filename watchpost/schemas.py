@@ -51,6 +51,7 @@ INCIDENT_COLUMNS = ["incident_id", "site_id", "zone_id", "incident_start", "inci
 
 RAW_TABLES = {
     "camera_feed": CAMERA_FEED, "badge_swipes": BADGE_SWIPES, "zones": ZONES,
+    "holder_swipes": BADGE_SWIPES,
     "devices": DEVICES, "badge_holders": BADGE_HOLDERS, "vendor_camera": VENDOR_CAMERA,
     "action_rules": ACTION_RULES, "proposed_actions": PROPOSED_ACTIONS,
     "approvals": APPROVALS, "audit_lines": AUDIT_LINES, "kb_lines": KB_LINES,
