@@ -11,7 +11,7 @@ from watchpost.llm import huffman, packing
 from watchpost.llm.tokens import ChunkEncoder, token_ids
 
 TEXTS = ["a<|endoftext|>b  c", "x ., y.z !? 'tis don't", "é. x\ty\n\n z \t\t q\r\n", "日本。語 テスト", "\x01 a\x01b", "  lead",
-         "trail  \n", "ΑΣ. Σ", "", None, "word " * 5000]
+         "trail  \n", "ΑΣ. Σ", "", None, " x²5", "cafe\u0301 café Été", "a'sx 'S b's", " Йод ёж Ð µ ÿŸ", "don\u2019t ab\xa0c", "word " * 5000]
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 

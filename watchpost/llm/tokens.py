@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -14,58 +15,75 @@ from tokenizers import Tokenizer
 
 # White space as Unicode defines it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# No token spans the end of a chunk: chunks end before the last space in front of a word.
-_CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_MARK = "\x01"
+# Letters with one form in every normalisation that composes, and one lower-case letter each.
+_LETTER = "A-Za-zÀ-ÖØ-öø-ÿЀ-џ"
+# No token spans the end of a chunk. A run of such letters at the start of a word ends where another ASCII
+# character follows; other chunks end before the last space in front of a word.
+_CHUNK = re.compile(f" ?[{_LETTER}]++(?![^\\x00-\\x7f])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_LETTERS = re.compile(f" ?[{_LETTER}]+")
 # Characters of the chunks that a worker process remembers.
 CACHE_CHARS = 3_000_000
 
 
+class _Signs(dict):
+    """The form in which a letter, or the space before a word, reaches the tokenizer's model."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self[ord(" ")] = self._piece(" a")[:-1]
+
+    def _piece(self, text: str) -> str:
+        normal = self.normalizer.normalize_str(text) if self.normalizer else text
+        [(piece, _)] = self.splitter.pre_tokenize_str(normal)
+        return piece
+
+    def __missing__(self, code: int) -> str:
+        return self.setdefault(code, self._piece(chr(code)))
+
+
 class ChunkEncoder:
     """Encodes texts chunk by chunk and remembers the ids of frequent chunks.
 
-    For tokenizers that split texts at white space first; the ids equal those of
-    the whole text. Ids are returned as little-endian unsigned 32-bit integers.
+    For tokenizers that split texts into words before they merge letters; the
+    ids equal those of the whole text. Ids are returned as little-endian
+    unsigned 32-bit integers.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.special = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)")
-        self.between = self._ids(f"\n{_MARK}\n")
-        self.mark = self._ids(_MARK)[0]
+        self.signs = _Signs(self.tokenizer)
         self.known: dict[str, bytes] = {}
         self.chars = 0
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks in one call, with marks between them."""
-        together = [c for c in chunks if _MARK not in c and not c.isspace()]
-        ids = self._ids(f"\n{_MARK}\n".join([*together, ""]))
-        side = len(self.between) // 2
-        ends = np.flatnonzero(ids == self.mark)
-        data, start = ids.tobytes(), 0
-        for chunk, end in zip(together, ends.tolist(), strict=True):
-            self.known[chunk] = data[4 * start:4 * (end - side)]
-            start = end + side + 1
-        for chunk in set(chunks).difference(together):
-            self.known[chunk] = self._ids(chunk).tobytes()
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in encoded]
+
+    def _word(self, word: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(word.translate(self.signs))]).tobytes()
+
+    def _learn(self, chunks: set[str]) -> None:
+        words = {c for c in chunks if _LETTERS.fullmatch(c)}
+        self.known.update((w, self._word(w)) for w in words)
+        others = list(chunks - words)
+        self.known.update(zip(others, self._ids(others), strict=True))
         self.chars += sum(map(len, chunks))
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         if self.special.search(text):
-            return self._ids(text).tobytes()
+            return self._ids([text])[0]
         chunks = _CHUNK.findall(text)
         found = list(map(self.known.get, chunks))
         if None in found:
             if self.chars > CACHE_CHARS:
                 self.known.clear()
                 self.chars, found = 0, [None] * len(chunks)
-            self._learn(list({c for c, ids in zip(chunks, found) if ids is None}))
+            self._learn({c for c, ids in zip(chunks, found) if ids is None})
             found = map(self.known.__getitem__, chunks)
         return b"".join(found)
 
