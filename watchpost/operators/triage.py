@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from watchpost.functions import jsonvals as J
 from watchpost.functions.columns import risk_band
+from watchpost.functions.redact import redact
 
 ESCALATE_ACTION = "incident.escalate"
 ESCALATION_RECORD_ACTION = "page_duty_manager"
@@ -44,6 +45,35 @@ def apply_approvals(verdicts: DataFrame, approvals: DataFrame) -> DataFrame:
                          "approver", "decided_at")
 
 
+def settled_decisions(outcomes: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Human decisions that a run acted on: those of steps that it reached."""
+    reached = outcomes.filter(F.col("outcome").isin("run", "denied")).select("turn_id", "step_index")
+    return (decisions.filter(F.col("decision") != "pending")
+                     .join(reached, ["turn_id", "step_index"], "left_semi"))
+
+
+def keep_settled(decisions: DataFrame, settled: DataFrame) -> DataFrame:
+    """``decisions``, except that steps settled by an earlier run keep that run's decision."""
+    fields = F.struct("decision", "approver", "decided_at")
+    before = settled.select("turn_id", "step_index", fields.alias("_before"))
+    return (decisions.join(before, ["turn_id", "step_index"], "left")
+                     .select("turn_id", "step_index", "action", F.coalesce("_before", fields).alias("_d"))
+                     .select("turn_id", "step_index", "action", "_d.*"))
+
+
+def turn_recaps(outcomes: DataFrame, analysts: DataFrame) -> DataFrame:
+    """History entries (without time and number) of finished turns: status and outcome of each step, redacted.
+
+    ``analysts`` holds the ``user_id`` of each turn.
+    """
+    step = F.struct("step_index", F.concat_ws(": ", "action", "outcome").alias("text"))
+    recaps = (outcomes.filter(F.col("turn_status") != "pending").groupBy("turn_id", "turn_status")
+                      .agg(F.sort_array(F.collect_list(step)).alias("_steps")))
+    text = F.concat(F.lit("Triage "), "turn_status", F.lit(". "), F.array_join("_steps.text", "; "))
+    return recaps.join(analysts, "turn_id").select(
+        "user_id", "turn_id", F.lit("recap").alias("kind"), redact(text).alias("content"))
+
+
 def triage_outcomes(verdicts: DataFrame, decisions: DataFrame) -> DataFrame:
     """Outcome of every step (run, blocked, denied, pending, not_reached) and
     each turn's status (blocked, pending or done)."""

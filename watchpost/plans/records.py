@@ -13,6 +13,7 @@ from watchpost.operators import audit as AU
 from watchpost.operators import history as H
 from watchpost.operators import policy as PO
 from watchpost.operators import triage as TR
+from watchpost.session import materialize
 from watchpost.sources.tables import read_table, write_table
 from watchpost.streaming.ingest import read_if_present
 
@@ -44,7 +45,7 @@ def sealed_triage_records(spark: SparkSession, data_dir: str,
     actions = read_table(spark, data_dir, "proposed_actions")
     rules = read_table(spark, data_dir, "action_rules")
     approvals = read_table(spark, data_dir, "approvals")
-    verdicts = PO.evaluate_policy(actions, rules)
+    verdicts = materialize(PO.evaluate_policy(actions, rules))
     decisions = TR.apply_approvals(verdicts, approvals)
     events = TR.audit_events(TR.triage_outcomes(verdicts, decisions), decisions)
     records = AU.new_records(events, verdicts, decisions, sealed_at)
