@@ -22,7 +22,9 @@ _LETTER = "A-Za-zÀ-ÖØ-öø-ÿЀ-џ"
 _CHUNK = re.compile(f" ?[{_LETTER}]++(?![^\\x00-\\x7f])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _LETTERS = re.compile(f" ?[{_LETTER}]+")
 # Characters of the chunks that a worker process remembers.
-CACHE_CHARS = 3_000_000
+CACHE_CHARS = 5_000_000
+# Texts whose ids leave a worker together.
+RESULT_TEXTS = 500
 
 
 class _Signs(dict):
@@ -41,8 +43,8 @@ class _Signs(dict):
         return self.setdefault(code, self._piece(chr(code)))
 
 
-class ChunkEncoder:
-    """Encodes texts chunk by chunk and remembers the ids of frequent chunks.
+class ChunkEncoder(dict):
+    """Encodes texts chunk by chunk and remembers the ids of chunks until they take too much room.
 
     For tokenizers that split texts into words before they merge letters; the
     ids equal those of the whole text. Ids are returned as little-endian
@@ -50,42 +52,35 @@ class ChunkEncoder:
     """
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.special = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)")
         self.signs = _Signs(self.tokenizer)
-        self.known: dict[str, bytes] = {}
         self.chars = 0
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in encoded]
-
-    def _word(self, word: str) -> bytes:
-        return array("I", [t.id for t in self.model.tokenize(word.translate(self.signs))]).tobytes()
-
-    def _learn(self, chunks: set[str]) -> None:
-        words = {c for c in chunks if _LETTERS.fullmatch(c)}
-        self.known.update((w, self._word(w)) for w in words)
-        others = list(chunks - words)
-        self.known.update(zip(others, self._ids(others), strict=True))
-        self.chars += sum(map(len, chunks))
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, chunk: str) -> bytes:
+        if self.chars > CACHE_CHARS:
+            self.clear()
+            self.chars = 0
+        self.chars += len(chunk)
+        if _LETTERS.fullmatch(chunk):
+            ids = array("I", [t.id for t in self.model.tokenize(chunk.translate(self.signs))]).tobytes()
+        else:
+            ids = self._ids(chunk)
+        self[chunk] = ids
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         if self.special.search(text):
-            return self._ids([text])[0]
-        chunks = _CHUNK.findall(text)
-        found = list(map(self.known.get, chunks))
-        if None in found:
-            if self.chars > CACHE_CHARS:
-                self.known.clear()
-                self.chars, found = 0, [None] * len(chunks)
-            self._learn({c for c, ids in zip(chunks, found) if ids is None})
-            found = map(self.known.__getitem__, chunks)
-        return b"".join(found)
+            return self._ids(text)
+        return b"".join(map(self.__getitem__, _CHUNK.findall(text)))
 
 
 @lru_cache(maxsize=2)
@@ -105,6 +100,7 @@ def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
     def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = chunk_encoder(tokenizer_path)
         for texts in parts:
-            yield pd.Series([encoder.encode(t) + end for t in texts], dtype=object)
+            for at in range(0, len(texts), RESULT_TEXTS):
+                yield pd.Series([encoder.encode(t) + end for t in texts[at:at + RESULT_TEXTS]], dtype=object)
 
     return encode(text)
