@@ -109,8 +109,8 @@ def decode_blocks(payloads: list[bytes], bit_offsets: list[np.ndarray], n_ids: l
 def _count_ids(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total = np.zeros(1, np.int64)
     for rows in parts:
-        for ids in rows["ids"]:
-            counts = np.bincount(np.frombuffer(ids, "<u4"))
+        for at in range(0, len(rows), 500):
+            counts = np.bincount(np.frombuffer(b"".join(rows["ids"].iloc[at:at + 500]), "<u4"))
             if len(counts) > len(total):
                 total, counts = counts, total
             total[:len(counts)] += counts
