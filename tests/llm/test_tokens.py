@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from watchpost.llm import huffman, packing
+from watchpost.llm import huffman, packing, tokens
 from watchpost.llm.tokens import ChunkEncoder, token_ids
 
 TEXTS = ["a<|endoftext|>b  c", "x ., y.z !? 'tis don't", "é. x\ty\n\n z \t\t q\r\n", "日本。語 テスト", "\x01 a\x01b", "  lead",
@@ -24,6 +24,16 @@ def test_chunks_give_the_ids_of_the_whole_text(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
 
 
+def test_forgotten_chunks_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_CHARS", 20)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], FILES[0])
+    whole, encoder = Tokenizer.from_file(path), ChunkEncoder(path)
+    for text in TEXTS + TEXTS:
+        ids = whole.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
+    assert sum(map(len, encoder)) < 100
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], FILES[0])
     docs = spark.createDataFrame([(i % 9, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
@@ -42,14 +52,16 @@ def test_code_lengths_are_optimal_within_their_limit():
     assert limited.max() == 3 and (0.5 ** limited).sum() == 1
 
 
-def test_token_file_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("id_type", ["<u4", "<u2"])
+def test_token_file_round_trip(spark, tmp_path, id_type):
     path = os.path.join(os.environ["TOKENIZER_DIR"], FILES[1])
     docs = spark.createDataFrame([(50 - i, t) for i, t in enumerate(TEXTS)] + [(None, "no id")], "id long, text string")
-    tokens = docs.select("id", token_ids(docs.text, path, 2).alias("ids"))
-    huffman.write_token_file(tokens, str(tmp_path / "file"))
-    want = sorted(((r.id or 0, bytes(r.ids)) for r in tokens.collect()), key=lambda r: r[0])
+    encoded = docs.select("id", token_ids(docs.text, path, 2).alias("ids"))
+    narrow = docs.select("id", token_ids(docs.text, path, 2, id_type).alias("ids"))
+    huffman.write_token_file(narrow, str(tmp_path / "file"), id_type=id_type)
+    want = sorted(((r.id or 0, bytes(r.ids)) for r in encoded.collect()), key=lambda r: r[0])
     got = sorted(huffman.read_token_file(spark, str(tmp_path / "file")).collect(), key=lambda r: r.start)
     assert [(r.id or 0, zlib.crc32(r.ids)) for r in got] == [(i, zlib.crc32(b)) for i, b in want]
     assert [r.start for r in got] == np.cumsum([0, *(len(b) // 4 for _, b in want)])[:-1].tolist()
-    huffman.write_token_file(tokens.limit(0), str(tmp_path / "empty"))
+    huffman.write_token_file(encoded.limit(0), str(tmp_path / "empty"))
     assert huffman.read_token_file(spark, str(tmp_path / "empty")).count() == 0

@@ -67,11 +67,12 @@ class Code:
         words[self.symbols], lengths[self.symbols] = self.words, self.lengths
         return words, lengths
 
-    def decoding_tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """Symbol and length by the next ``bits`` bits."""
-        free = (1 << self.bits) - int(self.spans.sum())
-        return (np.append(np.repeat(self.symbols, self.spans), np.zeros(free, np.int64)).astype("<u4"),
-                np.append(np.repeat(self.lengths, self.spans), np.ones(free, np.int64)))
+    def decoding_table(self) -> np.ndarray:
+        """32 * symbol + length by the next ``bits`` bits."""
+        table = np.ones(1 << self.bits, np.uint64)
+        used = np.repeat(self.symbols << 5 | self.lengths, self.spans)
+        table[:len(used)] = used
+        return table if table.max() >> np.uint64(32) else table.astype(np.uint32)
 
 
 def encode_ids(ids: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> tuple[bytes, np.ndarray]:
@@ -90,44 +91,49 @@ def encode_ids(ids: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> tuple
 
 
 def decode_blocks(payloads: list[bytes], bit_offsets: list[np.ndarray], n_ids: list[int],
-                  symbols: np.ndarray, lengths: np.ndarray, bits: int) -> list[np.ndarray]:
+                  table: np.ndarray, bits: int) -> list[np.ndarray]:
     """Ids of several blocks; all stretches between noted bit offsets advance together."""
     base = np.cumsum([0, *map(len, payloads)])[:-1] * 8
     raw = np.frombuffer(b"".join([*payloads, b"\0" * 4]), np.uint8).astype(np.uint32)
     ahead = (raw[:-3] << 24) | (raw[1:-2] << 16) | (raw[2:-1] << 8) | raw[3:]
     at = np.concatenate([np.asarray(o, np.int64) + b for o, b in zip(bit_offsets, base)])
-    out = np.empty((len(at), CHECKPOINT_IDS), "<u4")
+    out = np.empty((CHECKPOINT_IDS, len(at)), "<u4")
     last, mask = 8 * len(ahead) - 1, (1 << bits) - 1
     for step in range(CHECKPOINT_IDS):
         look = (ahead[at >> 3] >> (32 - bits - (at & 7)).astype(np.uint32)) & np.uint32(mask)
-        out[:, step] = symbols[look]
-        at = np.minimum(at + lengths[look], last)
+        entry = table[look]
+        out[step] = entry >> 5
+        at = np.minimum(at + (entry & 31).astype(np.int64), last)
     cuts = np.cumsum([len(o) for o in bit_offsets])[:-1]
-    return [rows.ravel()[:n] for rows, n in zip(np.split(out, cuts), n_ids)]
+    return [rows.ravel()[:n] for rows, n in zip(np.split(out.T, cuts), n_ids)]
 
 
-def _count_ids(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(1, np.int64)
-    for rows in parts:
-        for at in range(0, len(rows), 500):
-            counts = np.bincount(np.frombuffer(b"".join(rows["ids"].iloc[at:at + 500]), "<u4"))
-            if len(counts) > len(total):
-                total, counts = counts, total
-            total[:len(counts)] += counts
-    used = np.flatnonzero(total)
-    yield pd.DataFrame({"symbol": used, "n": total[used]})
+def _counter(id_type: str):
+    def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1, np.int64)
+        for rows in parts:
+            for at in range(0, len(rows), 500):
+                counts = np.bincount(np.frombuffer(b"".join(rows["ids"].iloc[at:at + 500]), id_type))
+                if len(counts) > len(total):
+                    total, counts = counts, total
+                total[:len(counts)] += counts
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"symbol": used, "n": total[used]})
+
+    return count
 
 
-def _encoder(code: Code):
+def _encoder(code: Code, id_type: str):
     """Blocks of a partition's documents, in the order they come."""
     def encode(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, lengths = code.encoding_tables()
         doc_ids, texts, held, start, number, task = [], [], 0, 0, 0, 0
+        width = np.dtype(id_type).itemsize
 
         def block() -> pd.DataFrame:
-            ids = np.frombuffer(b"".join(texts), "<u4")
+            ids = np.frombuffer(b"".join(texts), id_type)
             payload, offsets = encode_ids(ids, words, lengths)
-            return pd.DataFrame([(task, number, doc_ids, [len(t) // 4 for t in texts], start, len(ids),
+            return pd.DataFrame([(task, number, doc_ids, [len(t) // width for t in texts], start, len(ids),
                                   offsets[::CHECKPOINT_IDS].tolist(), payload)],
                                 columns=["part", "block", "doc_ids", "sizes", "start", "n_ids",
                                          "bit_offsets", "payload"])
@@ -137,7 +143,7 @@ def _encoder(code: Code):
             for task, doc_id, some, ids in zip(rows["part"], rows["id"], known, rows["ids"]):
                 doc_ids.append(int(doc_id) if some else None)
                 texts.append(ids)
-                held += len(ids) // 4
+                held += len(ids) // width
                 if held >= BLOCK_IDS:
                     yield block()
                     doc_ids, texts, held, start, number = [], [], 0, start + held, number + 1
@@ -147,15 +153,15 @@ def _encoder(code: Code):
     return encode
 
 
-def write_token_file(tokens: DataFrame, path: str, max_bits: int = MAX_BITS) -> None:
-    """Write documents (``id`` long, ``ids`` binary of unsigned 32-bit ids) in ascending id order.
+def write_token_file(tokens: DataFrame, path: str, max_bits: int = MAX_BITS, id_type: str = "<u4") -> None:
+    """Write documents (``id`` long, ``ids`` binary of ``id_type``) in ascending id order.
 
     The folder gets three Parquet tables: ``code`` with a codeword length for
     each id in use, ``blocks``, and ``parts`` with the ids before each part.
     Documents without an id come first.
     """
     spark = tokens.sparkSession
-    counts = tokens.select("ids").mapInPandas(_count_ids, "symbol long, n long") \
+    counts = tokens.select("ids").mapInPandas(_counter(id_type), "symbol long, n long") \
         .groupBy("symbol").agg(F.sum("n").alias("n")).toPandas()  # a row for each id of the vocabulary
     symbols = counts["symbol"].to_numpy(np.int64)
     lengths = code_lengths(counts["n"].to_numpy(np.int64), max_bits)
@@ -163,7 +169,7 @@ def write_token_file(tokens: DataFrame, path: str, max_bits: int = MAX_BITS) ->
     spark.createDataFrame(table, "symbol long, length long").coalesce(1).write.parquet(f"{path}/code")
     ordered = (tokens.select("id", "ids").repartitionByRange("id").sortWithinPartitions("id")
                .withColumn("part", F.spark_partition_id()))
-    ordered.mapInPandas(_encoder(Code(symbols, lengths)), BLOCKS).write.parquet(f"{path}/blocks")
+    ordered.mapInPandas(_encoder(Code(symbols, lengths), id_type), BLOCKS).write.parquet(f"{path}/blocks")
     sizes = spark.read.schema(BLOCKS).parquet(f"{path}/blocks").groupBy("part") \
         .agg(F.sum("n_ids")).orderBy("part").collect()  # a row for each task that wrote
     before = accumulate((n for _, n in sizes), initial=0)
@@ -173,12 +179,12 @@ def write_token_file(tokens: DataFrame, path: str, max_bits: int = MAX_BITS) ->
 
 def _decoder(code: Code):
     def decode(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        symbols, lengths = code.decoding_tables()
+        table = code.decoding_table()
         for rows in parts:
             for at in range(0, len(rows), 16):
                 some = rows.iloc[at:at + 16]
                 blocks = decode_blocks(list(some["payload"]), list(some["bit_offsets"]), list(some["n_ids"]),
-                                       symbols, lengths, code.bits)
+                                       table, code.bits)
                 for ids, doc_ids, sizes, start in zip(blocks, some["doc_ids"], some["sizes"], some["start"]):
                     ends = np.cumsum(sizes)
                     yield pd.DataFrame({

@@ -67,9 +67,10 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all token ids to a compressed token file and read every document back."""
     docs = read_corpus(spark, data_dir, "documents")
-    ids = token_ids(F.col("text"), tokenizer_file("word_bpe_49k.json"), end_id=2)
+    ids = token_ids(F.col("text"), tokenizer_file("word_bpe_49k.json"), end_id=2, id_type="<u2")
     path = scratch_path(spark)
-    huffman.write_token_file(stored(docs.select(F.col("doc_id").alias("id"), ids.alias("ids"))), path)
+    huffman.write_token_file(stored(docs.select(F.col("doc_id").alias("id"), ids.alias("ids"))), path,
+                             id_type="<u2")
     return huffman.read_token_file(spark, path).select(
         F.col("id").alias("doc_id"), "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

@@ -47,12 +47,12 @@ class ChunkEncoder(dict):
     """Encodes texts chunk by chunk and remembers the ids of chunks until they take too much room.
 
     For tokenizers that split texts into words before they merge letters; the
-    ids equal those of the whole text. Ids are returned as little-endian
-    unsigned 32-bit integers.
+    ids equal those of the whole text. Ids are returned as integers of ``id_type``.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, id_type: str = "<u4"):
         super().__init__()
+        self.code = np.dtype(id_type).char
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         added = self.tokenizer.get_added_tokens_decoder().values()
@@ -61,7 +61,7 @@ class ChunkEncoder(dict):
         self.chars = 0
 
     def _ids(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
         if self.chars > CACHE_CHARS:
@@ -69,7 +69,7 @@ class ChunkEncoder(dict):
             self.chars = 0
         self.chars += len(chunk)
         if _LETTERS.fullmatch(chunk):
-            ids = array("I", [t.id for t in self.model.tokenize(chunk.translate(self.signs))]).tobytes()
+            ids = array(self.code, [t.id for t in self.model.tokenize(chunk.translate(self.signs))]).tobytes()
         else:
             ids = self._ids(chunk)
         self[chunk] = ids
@@ -84,21 +84,22 @@ class ChunkEncoder(dict):
 
 
 @lru_cache(maxsize=2)
-def chunk_encoder(path: str) -> ChunkEncoder:
+def chunk_encoder(path: str, id_type: str) -> ChunkEncoder:
     """The encoder of this process, so that a worker's later tasks find its chunks."""
-    return ChunkEncoder(path)
+    return ChunkEncoder(path, id_type)
 
 
-def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
-    """Ids of a text followed by ``end_id``, as binary of unsigned 32-bit integers.
+def token_ids(text: Column, tokenizer_path: str, end_id: int, id_type: str = "<u4") -> Column:
+    """Ids of a text followed by ``end_id``, as binary of little-endian unsigned integers.
 
-    Null counts as an empty text, which has only the end id.
+    Null counts as an empty text, which has only the end id. ``<u2`` halves the
+    room of vocabularies below 65,536 ids; an id that doesn't fit is an error.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], id_type).tobytes()
 
     @F.pandas_udf("binary")
     def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = chunk_encoder(tokenizer_path)
+        encoder = chunk_encoder(tokenizer_path, id_type)
         for texts in parts:
             for at in range(0, len(texts), RESULT_TEXTS):
                 yield pd.Series([encoder.encode(t) + end for t in texts[at:at + RESULT_TEXTS]], dtype=object)
