@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from watchpost.llm import huffman, packing, tokens
+from watchpost.llm import huffman, packing
 from watchpost.llm.tokens import ChunkEncoder, token_ids
 
 TEXTS = ["a<|endoftext|>b  c", "x ., y.z !? 'tis don't", "é. x\ty\n\n z \t\t q\r\n", "日本。語 テスト", "\x01 a\x01b", "  lead",
@@ -24,10 +24,9 @@ def test_chunks_give_the_ids_of_the_whole_text(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
 
 
-def test_forgotten_chunks_are_encoded_again(monkeypatch):
-    monkeypatch.setattr(tokens, "CACHE_CHARS", 20)
+def test_forgotten_chunks_are_encoded_again():
     path = os.path.join(os.environ["TOKENIZER_DIR"], FILES[0])
-    whole, encoder = Tokenizer.from_file(path), ChunkEncoder(path)
+    whole, encoder = Tokenizer.from_file(path), ChunkEncoder(path, cache_chars=20)
     for text in TEXTS + TEXTS:
         ids = whole.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids

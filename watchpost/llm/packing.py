@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchpost.llm.storage import stored
-from watchpost.llm.tokens import token_ids
+from watchpost.llm.tokens import CACHE_CHARS, token_ids
 
 CAPACITY = 2048
 # Documents placed together in one task, by their lengths alone.
@@ -69,7 +69,8 @@ def _placer(capacity: int):
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0,
                    id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY,
-                   payload: Column | None = None, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
+                   payload: Column | None = None, group_documents: int = GROUP_DOCUMENTS,
+                   cache_chars: int = CACHE_CHARS) -> DataFrame:
     """Pieces of all documents with their places in sequences of ``capacity`` tokens.
 
     Returns ``doc_id, piece, start, length, payload, sequence_id, offset``. The
@@ -80,7 +81,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0,
     unfilled sequences in each.
     """
     tokens = stored(docs.select(F.col(id_col).alias("id"),
-                                token_ids(F.col(text_col), tokenizer_path, end_id).alias("ids"))
+                                token_ids(F.col(text_col), tokenizer_path, end_id, cache_chars=cache_chars).alias("ids"))
                     .withColumn("n", (F.length("ids") / 4).cast("long"))
                     .withColumn("row_key", F.monotonically_increasing_id()))
     groups = max(1, -(-tokens.count() // group_documents))

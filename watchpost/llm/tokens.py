@@ -21,7 +21,7 @@ _LETTER = "A-Za-zÀ-ÖØ-öø-ÿЀ-џ"
 # character follows; other chunks end before the last space in front of a word.
 _CHUNK = re.compile(f" ?[{_LETTER}]++(?![^\\x00-\\x7f])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _LETTERS = re.compile(f" ?[{_LETTER}]+")
-# Characters of the chunks that a worker process remembers.
+# Characters of the chunks that a worker process remembers; a million take about 25 MB.
 CACHE_CHARS = 5_000_000
 # Texts whose ids leave a worker together.
 RESULT_TEXTS = 500
@@ -50,8 +50,9 @@ class ChunkEncoder(dict):
     ids equal those of the whole text. Ids are returned as integers of ``id_type``.
     """
 
-    def __init__(self, path: str, id_type: str = "<u4"):
+    def __init__(self, path: str, id_type: str = "<u4", cache_chars: int = CACHE_CHARS):
         super().__init__()
+        self.cache_chars = cache_chars
         self.code = np.dtype(id_type).char
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
@@ -64,7 +65,7 @@ class ChunkEncoder(dict):
         return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
-        if self.chars > CACHE_CHARS:
+        if self.chars > self.cache_chars:
             self.clear()
             self.chars = 0
         self.chars += len(chunk)
@@ -84,22 +85,24 @@ class ChunkEncoder(dict):
 
 
 @lru_cache(maxsize=2)
-def chunk_encoder(path: str, id_type: str) -> ChunkEncoder:
+def chunk_encoder(path: str, id_type: str, cache_chars: int) -> ChunkEncoder:
     """The encoder of this process, so that a worker's later tasks find its chunks."""
-    return ChunkEncoder(path, id_type)
+    return ChunkEncoder(path, id_type, cache_chars)
 
 
-def token_ids(text: Column, tokenizer_path: str, end_id: int, id_type: str = "<u4") -> Column:
+def token_ids(text: Column, tokenizer_path: str, end_id: int, id_type: str = "<u4",
+              cache_chars: int = CACHE_CHARS) -> Column:
     """Ids of a text followed by ``end_id``, as binary of little-endian unsigned integers.
 
     Null counts as an empty text, which has only the end id. ``<u2`` halves the
     room of vocabularies below 65,536 ids; an id that doesn't fit is an error.
+    Workers keep up to ``cache_chars`` characters of words for later tasks.
     """
     end = np.array([end_id], id_type).tobytes()
 
     @F.pandas_udf("binary")
     def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = chunk_encoder(tokenizer_path, id_type)
+        encoder = chunk_encoder(tokenizer_path, id_type, cache_chars)
         for texts in parts:
             for at in range(0, len(texts), RESULT_TEXTS):
                 yield pd.Series([encoder.encode(t) + end for t in texts[at:at + RESULT_TEXTS]], dtype=object)
