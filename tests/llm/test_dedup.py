@@ -65,6 +65,15 @@ def test_later_copies_of_long_runs_are_deleted(spark):
     assert got == {1: (rows[0][1], 0), 2: ("other", 3), 3: (rows[2][1], 0), 4: (None, 0), 5: ("", 3), 6: ("head", 0)}
 
 
+def test_later_copies_are_deleted_to_their_last_line(spark):
+    run = [" ".join(f"w{i}-{j}" for j in range(n)) for i, n in enumerate((60, 10, 10))]
+    for lines in (run, run[::-1], [run[1], run[0], "", run[2], ""]):
+        docs = spark.createDataFrame([(1, "\n".join(["head", *lines, "tail"])), (2, "\n".join(["own", *lines, "other"]))],
+                                     "doc_id long, text string")
+        got = {r.doc_id: (r.text, r.n_deleted) for r in line_dedup.drop_repeated_lines(docs).collect()}
+        assert got == {1: (docs.first().text, 0), 2: ("own\nother", len(lines))}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     for operator in (exact_dedup.exact_groups, exact_dedup.drop_exact_copies, simhash.near_duplicates,

@@ -41,33 +41,49 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   min_words: int = MIN_WORDS) -> DataFrame:
     """Later copies of repeated runs: ``key, first, last`` (line places, from 0).
 
-    From every line that occurs more than once, the shortest run of such lines
-    with ``min_words`` words is compared with all others. Copies that overlap or
-    touch are one longer run. The first copy is the one in the smallest id.
+    For every line that occurs more than once, the shortest runs of such lines
+    with ``min_words`` words that start and that end there are compared with all
+    others; together they cover a longer run to its last line. Copies that overlap
+    or touch are one longer run. The first copy is the one in the smallest id.
     """
     run = Window.partitionBy("key", "run").orderBy("pos")
     lines = _repeated(_lines(docs, id_col, text_col)).withColumn("before", F.sum("words").over(run) - F.col("words"))
-    reach = Window.partitionBy("key", "run").orderBy("before").rangeBetween(0, min_words - 1)
-    lines = (lines.withColumn("last", F.max("pos").over(reach))
-             .withColumn("total", F.max(F.col("before") + F.col("words")).over(reach) - F.col("before")))
+    after = F.col("before") + F.col("words")
+    ahead = Window.partitionBy("key", "run").orderBy("before").rangeBetween(0, min_words - 1)
+    behind = Window.partitionBy("key", "run").orderBy("after").rangeBetween(1 - min_words, 0)
+    lines = (lines.withColumn("after", after).withColumn("last", F.max("pos").over(ahead))
+             .withColumn("starts", F.max("after").over(ahead) - F.col("before") >= min_words)
+             .withColumn("first", F.min("pos").over(behind))
+             .withColumn("total", F.col("after") - F.min("before").over(behind))
+             # Without its last line such a run is too short if it is also the shortest from its start.
+             .withColumn("ends", (F.col("total") >= min_words) & (F.col("total") - F.col("words") >= min_words))
+             .drop("before", "after", "total", "words"))
     # A run has at least one word in all but its blank lines; names cover the longest run there is.
     lines = stored(lines)
-    longest = lines.where(F.col("total") >= min_words).agg(F.max(F.col("last") - F.col("pos") + 1)).first()[0] or 1
+    ahead_size, behind_size = F.col("last") - F.col("pos") + 1, F.col("pos") - F.col("first") + 1
+    longest = lines.agg(F.greatest(F.max(F.when(F.col("starts"), ahead_size)), F.max(F.when(F.col("ends"), behind_size)))).first()[0] or 1
     levels = longest.bit_length()
+    column = lambda k: f"name_{k}" if k else "name"
     for k in range(1, levels):
-        ahead = F.lead(f"name_{k - 1}" if k > 1 else "name", 1 << (k - 1)).over(run)
-        name = F.col(f"name_{k - 1}" if k > 1 else "name")
-        lines = lines.withColumn(f"name_{k}", F.unhex(F.md5(F.concat(name, ahead))))
-    names = F.array("name", *[f"name_{k}" for k in range(1, levels)])
-    size = F.col("last") - F.col("pos") + 1
-    level = F.floor(F.log2(size.cast("double"))).cast("int")
-    named = lines.select("id", "key", "pos", "last", "total", names.alias("names"), size.alias("size"), level.alias("level"))
-    starts = named.where(F.col("total") >= min_words).select(
-        "id", "key", "pos", "last", "size", "level", F.col("names")[F.col("level")].alias("head"),
-        (F.col("last") - F.shiftleft(F.lit(1), 0) * F.pow(F.lit(2), F.col("level")).cast("int") + 1).alias("tail_pos"))
-    tails = named.select("key", F.col("pos").alias("tail_pos"), F.col("names").alias("tail_names"))
-    runs = starts.join(tails, ["key", "tail_pos"]).select(
-        "id", "key", "pos", "last", F.md5(F.concat("head", F.col("tail_names")[F.col("level")], F.col("size").cast("string").cast("binary"))).alias("content"))
+        following = F.lead(column(k - 1), 1 << (k - 1)).over(run)
+        lines = lines.withColumn(column(k), F.unhex(F.md5(F.concat(column(k - 1), following))))
+    level = lambda size: F.floor(F.log2(size.cast("double"))).cast("int")
+    width = lambda size: F.pow(F.lit(2), level(size)).cast("int")
+    names = F.array(*[column(k) for k in range(levels)])
+    # The name of the stretch that ends at a line stands at the stretch's first line.
+    ended = F.coalesce(*[F.when(level(behind_size) == k, F.lag(column(k), (1 << k) - 1).over(run)) for k in range(levels)])
+    named = lines.select("id", "key", "pos", "first", "last", "starts", "ends", names.alias("names"), ended.alias("ended"))
+    # Two stretches name a run: one is known at the line itself, the other is looked up at its place.
+    ways = F.array(
+        F.when(F.col("starts"), F.struct("pos", "last", ahead_size.alias("size"), F.col("names")[level(ahead_size)].alias("head"),
+                                         F.lit(None).cast("binary").alias("tail"), (F.col("last") - width(ahead_size) + 1).alias("place"))),
+        F.when(F.col("ends"), F.struct(F.col("first").alias("pos"), F.col("pos").alias("last"), behind_size.alias("size"),
+                                       F.lit(None).cast("binary").alias("head"), F.col("ended").alias("tail"), F.col("first").alias("place"))))
+    ways = named.where(F.col("starts") | F.col("ends")).select("id", "key", F.explode(F.filter(ways, lambda w: w.isNotNull())).alias("way"))
+    places = named.select("key", F.col("pos").alias("place"), "names")
+    other = F.col("names")[level(F.col("size"))]
+    runs = ways.select("id", "key", "way.*").join(places, ["key", "place"]).select("id", "key", "pos", "last", F.md5(F.concat(
+        F.coalesce("head", other), F.coalesce("tail", other), F.col("size").cast("string").cast("binary"))).alias("content"))
     first = runs.groupBy("content").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key", "pos")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = runs.join(first, "content").where((F.col("key") != F.col("first.key")) | (F.col("pos") != F.col("first.pos")))
     in_doc = Window.partitionBy("key").orderBy("pos", "last")
