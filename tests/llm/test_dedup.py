@@ -74,6 +74,16 @@ def test_later_copies_are_deleted_to_their_last_line(spark):
         assert got == {1: (docs.first().text, 0), 2: ("own\nother", len(lines))}
 
 
+def test_words_are_counted_between_any_white_space(spark):
+    table = ["\t".join(f"cell{i}-{j}" for j in range(15)) for i in range(10)]
+    spaced = [" " * 60 + "few words", "more" + " " * 60 + "words"]
+    rows = [(1, "\n".join([*table, "one"])), (2, "\n".join([*table, "two"])), (3, "\n".join([*spaced, "three"])),
+            (4, "\n".join([*spaced, "four"])), (5, "\u3000".join(map(str, range(50)))), (6, "\u3000".join(map(str, range(50))))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.n_deleted for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: 0, 2: 10, 3: 0, 4: 0, 5: 0, 6: 1}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     for operator in (exact_dedup.exact_groups, exact_dedup.drop_exact_copies, simhash.near_duplicates,

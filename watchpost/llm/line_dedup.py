@@ -24,8 +24,7 @@ def row_key(id_col: str, text_col: str) -> Column:
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"),
                        F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
-    words = F.when(F.trim("line") == "", 0).otherwise(
-        F.length("line") - F.length(F.translate("line", " ", "")) + 1)
+    words = F.regexp_count("line", F.lit(r"[^\s\p{Z}]+"))
     return rows.select("id", "key", "pos", F.unhex(F.md5("line")).alias("name"), words.alias("words"))
 
 
