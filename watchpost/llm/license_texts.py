@@ -65,6 +65,12 @@ LICENSES: dict[str, list[str]] = {
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
                 "Licensed under the GNU General Public License, version 2.",
                 "SPDX-License-Identifier: GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0-or-later"],
+    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3.",
+                 "SPDX-License-Identifier: LGPL-3.0-only", "SPDX-License-Identifier: LGPL-3.0-or-later"],
+    "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1.",
+                 "SPDX-License-Identifier: LGPL-2.1-only", "SPDX-License-Identifier: LGPL-2.1-or-later"],
+    "MPL-2.0": ["Licensed under the Mozilla Public License, version 2.0.", "SPDX-License-Identifier: MPL-2.0"],
+    "CC0-1.0": ["Licensed under CC0 1.0.", "SPDX-License-Identifier: CC0-1.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0.",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under CC BY-SA 4.0.",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchpost.llm.license_digests import WHOLE_TEXTS
 from watchpost.llm.license_texts import LICENSES
 
 # Spellings that mean the same in a licence, with the one that stands for both.
@@ -32,11 +33,14 @@ def canonical(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession, texts: dict[str, list[str]] | None = None) -> DataFrame:
-    """Digests of known texts and notices: ``digest, license_id, words``."""
+    """Digests of known texts and notices, or of ``texts`` only: ``digest, license_id``."""
     rows = [(name, t) for name, some in (texts or LICENSES).items() for t in some]
     form = canonical(F.col("text"))
-    return spark.createDataFrame(rows, "license_id string, text string").select(
-        F.sha2(form, 256).alias("digest"), "license_id").distinct()
+    known = spark.createDataFrame(rows, "license_id string, text string").select(F.sha2(form, 256).alias("digest"), "license_id")
+    if texts is None:
+        whole = [(digest, name) for name, some in WHOLE_TEXTS.items() for digest in some]
+        known = known.union(spark.createDataFrame(whole, "digest string, license_id string"))
+    return known.distinct()
 
 
 def find_licenses(docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id",
