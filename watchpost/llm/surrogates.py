@@ -29,11 +29,11 @@ PHONE = r"(?=[+(\d])(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3
 ID_NUMBER = r"(?=\d)(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?=\d)(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w])"
 ACCESS_KEY = r"AKIA(?<!\wAKIA)[0-9A-Z]{16}(?!\w)"
-SECRET = r"""(?<=[=:"']|[=:] )(?<=(?:password|passwd|secret|token|api_key)["']? {0,2}[=:] {0,2}["']?)[A-Za-z0-9_/+-]{8,}"""
+SECRET = r"""(?<=[=:"']|[=:] )(?<=(?i:password|passwd|secret|token|api_key)["']? {0,2}[=:] {0,2}["']?)[A-Za-z0-9_/+-]{8,}"""
 PERSON = rf"(?=[FHMSг])(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
 ENTITY = "|".join([EMAIL, IP, PHONE, ID_NUMBER, CARD, ACCESS_KEY, SECRET, rf"(?<!\p{{L}}){PERSON}"])
 # No entity spans two lines, and every line with one matches this.
-HINT = rf"[0-9@]|(?:password|passwd|secret|token|api_key)[\"' =:]|(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
+HINT = rf"[0-9@]|AKIA|(?=[APSTapst])(?i:password|passwd|secret|token|api_key)[\"' =:]|(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
 
 
 def kind_of(entity: Column) -> Column:
