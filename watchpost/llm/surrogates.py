@@ -25,13 +25,17 @@ SYLLABLES_CYRILLIC = ["ба", "до", "фе", "ги", "ка", "ло", "ме", "
 # Each pattern starts with a test that fails at once in most places, as it is tried at every character.
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-PHONE = r"(?=[+(\d])(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)"
+# Three groups with or without a country code, a country code and any groups, or ten digits in pairs at the end.
+PHONE = (r"(?=[+(\d])(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3,4}[ .-]?\d{3,4}"
+         r"|\+[1-9](?:[ .()/-]{0,2}\d){7,14}|(?:\(\d{3}\)|\d{3})[ .-]\d{3}(?:[ .-]\d\d){2}|0\d(?:[ .-]\d\d){4})(?!\d)")
+PLAIN_PHONE = r"(?=\d)(?<![\w+]|\d\.)\d{10}(?!\w|\.\d)"
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 ID_NUMBER = r"(?=\d)(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?=\d)(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w])"
 ACCESS_KEY = r"AKIA(?<!\wAKIA)[0-9A-Z]{16}(?!\w)"
 SECRET = r"""(?<=[=:"']|[=:] )(?<=(?i:password|passwd|secret|token|api_key)["']? {0,2}[=:] {0,2}["']?)[A-Za-z0-9_/+-]{8,}"""
 PERSON = rf"(?=[FHMSг])(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
-ENTITY = "|".join([EMAIL, IP, PHONE, ID_NUMBER, CARD, ACCESS_KEY, SECRET, rf"(?<!\p{{L}}){PERSON}"])
+ENTITY = "|".join([EMAIL, IP, PHONE, ID_NUMBER, CARD, PLAIN_PHONE, ACCESS_KEY, SECRET, rf"(?<!\p{{L}}){PERSON}"])
 # No entity spans two lines, and every line with one matches this.
 HINT = rf"[0-9@]|AKIA|(?=[APSTapst])(?i:password|passwd|secret|token|api_key)[\"' =:]|(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
 
@@ -39,15 +43,20 @@ HINT = rf"[0-9@]|AKIA|(?=[APSTapst])(?i:password|passwd|secret|token|api_key)[\"
 def kind_of(entity: Column) -> Column:
     """Type of a string that `ENTITY` matched."""
     return (F.when(entity.contains("@"), "email").when(entity.rlike(rf"^{PERSON}$"), "person")
-            .when(entity.rlike(rf"^{IP}$"), "ip").when(entity.rlike(r"^[\d+() .-]+$"), "number")
+            .when(entity.rlike(rf"^{IP}$"), "ip").when(entity.rlike(r"^[\d+()/ .-]+$"), "number")
             .otherwise("secret"))
 
 
 def canonical_entity(entity: Column, kind: Column) -> Column:
-    """One form for the ways to write an entity; numbers are compared by their last ten digits or all of a card's."""
+    """One form for the ways to write an entity; numbers are compared by all digits of a card or the last ten of others.
+
+    Country codes don't count, nor does the zero that stands for one within a country.
+    """
     digits = F.regexp_replace(entity, r"\D", "")
+    national = F.regexp_replace(F.regexp_replace(entity, COUNTRY_CODE, ""), r"\D", "")
+    national = F.regexp_replace(national, r"^0(?=[1-9]\d{8,9}$)", "")
     return (F.when(kind == "email", F.lower(entity))
-            .when(kind == "number", F.when(F.length(digits) > 13, digits).otherwise(F.right(digits, F.lit(10))))
+            .when(kind == "number", F.when(F.length(digits) > 13, digits).otherwise(F.right(national, F.lit(10))))
             .when(kind == "person", F.regexp_replace(entity, r"^(\S+?)\.? ", "$1 ")).otherwise(entity))
 
 
