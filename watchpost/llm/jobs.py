@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchpost.llm import (decontaminate, exact_dedup, huffman, licenses, line_dedup, main_text, packing, quality,
-                           simhash, surrogates)
+from watchpost.llm import (collocations, decontaminate, exact_dedup, huffman, lexical_search, licenses, line_dedup,
+                           main_text, packing, quality, set_similarity, simhash, surrogates)
 from watchpost.llm.storage import read_corpus, scratch_path, stored
 from watchpost.llm.tokens import token_ids
 
@@ -95,3 +95,19 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without runs of lines that an earlier document has."""
     return line_dedup.drop_repeated_lines(read_corpus(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document by shared runs of four words, of which 85 percent must agree."""
+    return set_similarity.similar_groups(read_corpus(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of each language whose words occur together far more often than apart."""
+    return collocations.mine_collocations(read_corpus(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents closest to each benchmark item by shared words."""
+    return lexical_search.search_documents(read_corpus(spark, data_dir, "documents"),
+                                           read_corpus(spark, data_dir, "benchmark"))

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchpost.session import checkpoint_dir
 
+# Stands for a missing id where ids must be numbers; it comes after all others.
+NO_ID = 2**63 - 1
+
 
 def scratch_path(spark: SparkSession) -> str:
     """A new path in the shared checkpoint folder, removed when the application ends."""
