@@ -1,8 +1,9 @@
 """Phrase mining: frequent word sequences that occur together more than their parts suggest.
 
-Word sequences are counted by 64-bit fingerprints, each with a pointer to an
-occurrence. Only fingerprints that reach the minimum count are turned back into
-text, and the text decides: sequences that share a fingerprint are told apart.
+Word sequences are counted by 64-bit rolling fingerprints. Each carries a check
+made in another way, which tells colliding sequences apart, and a pointer to a
+document that holds it. Only sequences that reach the minimum count are looked
+up there and turned back into text.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -28,8 +29,8 @@ COVERED = 50
 SCALE = 1_000_000
 
 # Words counted together in a task, about 300 MB.
-BLOCK_WORDS = 2_000_000
-# Bits of the table that tells which shorter sequences are frequent.
+BLOCK_WORDS = 3_000_000
+# Bits of the tables that tell which shorter sequences are frequent, and which documents are looked at again.
 TABLE_BITS = 26
 
 _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
@@ -37,9 +38,10 @@ _ENDS = b".,;:!?\n\x0b\x0c\r"
 _FOLD = bytes.maketrans(_UPPER + _ENDS + b"\t", _LOWER + b"\n" * len(_ENDS) + b" ")
 # Stands between pieces; no UTF-8 text holds this byte.
 _BREAK = b"\xff"
-_ODD = np.uint64(0xD6E8FEB86659FD93)
+_ODD, _HALF = np.uint64(0xD6E8FEB86659FD93), np.uint64(32)
 
-POINTERS = "fp long, doc long, at int, size int, n long"
+# ``place`` holds the check in its upper and the pointer, half of the document's key, in its lower half.
+COUNTED = "fp long, place long, n long, size int"
 
 
 def words_and_breaks(text: str | None) -> list[bytes]:
@@ -48,51 +50,62 @@ def words_and_breaks(text: str | None) -> list[bytes]:
 
 
 class _Block:
-    """Words of several documents in a row, each document followed by a break."""
+    """Words of several documents, each given by word numbers, language and key, in a row with breaks between."""
 
     def __init__(self, vocabulary: WordNumbers, docs: list[tuple[np.ndarray, int, int]]):
-        sizes = np.array([len(numbers) + 1 for numbers, _, _ in docs])
-        self.numbers = np.concatenate([np.append(numbers, 0) for numbers, _, _ in docs])
+        docs = sorted(docs, key=lambda doc: doc[2])  # so that the first place of a sequence has the lowest key
+        self.numbers = np.concatenate([np.append(numbers, np.int32(0)) for numbers, _, _ in docs])
         self.values = vocabulary.hashes(self.numbers)
-        self.lang = np.repeat(np.array([lang for _, lang, _ in docs], np.uint64), sizes)
-        self.doc = np.repeat(np.array([doc for _, _, doc in docs], np.int64), sizes)
-        self.at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        self.breaks = np.concatenate(([0], np.cumsum(self.numbers == 0)))
+        self.doc = np.repeat(np.arange(len(docs), dtype=np.int32), [len(numbers) + 1 for numbers, _, _ in docs])
+        self.langs, self.keys = (np.array([doc[i] for doc in docs], np.uint64) for i in (1, 2))
+        self.breaks = np.concatenate(([0], np.cumsum(self.numbers == 0, dtype=np.int32)))
 
     def fingerprints(self, size: int) -> np.ndarray:
         hashes = window_hashes(self.values, size)
-        return (hashes + self.lang[:len(hashes)]) * _ODD
+        return (hashes + self.langs[self.doc[:len(hashes)]]) * _ODD
+
+    def checks(self, places: np.ndarray, size: int) -> np.ndarray:
+        """32 bits of the words from each place on, in the upper half of a number."""
+        total = self.langs[self.doc[places]]
+        for k in range(size):
+            total = (total ^ self.values[places + k] >> _HALF ^ self.values[places + k]) * _ODD
+        return total >> _HALF << _HALF
+
+    def places(self, size: int) -> np.ndarray:
+        """Where ``size`` words follow each other without a break; no words do so once per language."""
+        if not size:
+            return np.unique(self.langs[self.doc], return_index=True)[1]
+        return np.flatnonzero(self.breaks[size:] == self.breaks[:max(0, len(self.breaks) - size)])
 
     def counts(self, size: int, shorter: np.ndarray | None) -> pd.DataFrame:
-        """Sequences of ``size`` words that no break divides, each with its count and one place.
+        """Sequences of ``size`` words, each with its count and a document.
 
         Where ``shorter`` is given, both sequences of one word less must be marked in it.
         """
-        size_left = max(0, len(self.breaks) - size)
-        whole = self.breaks[size:] == self.breaks[:size_left]
+        places = self.places(size)
         if shorter is not None:
             marked = is_marked(shorter, self.fingerprints(size - 1))
-            whole &= marked[:-1] & marked[1:]
-        places = np.flatnonzero(whole)
+            places = places[marked[places] & marked[places + 1]]
         prints = self.fingerprints(size)[places]
         _, first, group, count = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
-        same = self.lang[places] == self.lang[places[first]][group]
+        same = self.langs[self.doc[places]] == self.langs[self.doc[places[first]]][group]
         for k in range(size):
             same &= self.numbers[places + k] == self.numbers[places[first] + k][group]
         if not same.all():  # other sequences with the same fingerprint are passed on one by one
             count = np.bincount(group[same], minlength=len(first))
             first, count = np.append(first, np.flatnonzero(~same)), np.append(count, np.ones((~same).sum(), np.int64))
-        return self._pointers(places[first], prints[first], size, count)
+        return self._rows(places[first], prints[first], size, count)
 
     def totals(self) -> pd.DataFrame:
         """The empty sequence, which occurs once per word, in every language."""
-        _, first, group = np.unique(self.lang, return_index=True, return_inverse=True)
-        count = np.bincount(group, self.numbers != 0).astype(np.int64)
-        return self._pointers(first, self.lang[first] * _ODD, 0, count)
+        places = self.places(0)
+        langs = self.langs[self.doc]
+        count = [((langs == lang) & (self.numbers != 0)).sum() for lang in langs[places]]
+        return self._rows(places, langs[places] * _ODD, 0, np.array(count))
 
-    def _pointers(self, places: np.ndarray, prints: np.ndarray, size: int, count: np.ndarray) -> pd.DataFrame:
-        return pd.DataFrame({"fp": prints.view(np.int64), "doc": self.doc[places], "at": self.at[places],
-                             "size": size, "n": count})
+    def _rows(self, places: np.ndarray, prints: np.ndarray, size: int, count: np.ndarray) -> pd.DataFrame:
+        place = self.checks(places, size) | self.keys[self.doc[places]] >> _HALF
+        return pd.DataFrame({"fp": prints.view(np.int64), "place": place.view(np.int64), "n": count, "size": size})
 
 
 def is_marked(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
@@ -101,13 +114,27 @@ def is_marked(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
     return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def _mark_table(prints: DataFrame) -> np.ndarray:
+    """Bit table of the fingerprints in the only column; its length doesn't depend on their number."""
+    slot = F.shiftrightunsigned(F.col(prints.columns[0]), 64 - TABLE_BITS)
+    words = (prints.select(F.shiftright(slot, 6).alias("word"), slot.bitwiseAND(63).cast("int").alias("bit"))
+             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas())
+    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return table.view(np.uint64)
+
+
+def _lang_hash(lang: str) -> int:
+    return xxhash.xxh64_intdigest(lang)
+
+
 def _counter(sizes: list[int], shorter: np.ndarray | None, block_words: int):
     def blocks(parts: Iterator[pd.DataFrame]) -> Iterator[_Block]:
         vocabulary, docs, held = WordNumbers((_BREAK,)), [], 0
         for rows in parts:
-            for text, lang, doc in zip(rows["text"], rows["lang"], rows["doc"]):
+            for text, lang, key in zip(rows["text"], rows["lang"], rows["doc"].to_numpy(np.int64).view(np.uint64)):
                 numbers = vocabulary.numbers(words_and_breaks(text))
-                docs.append((numbers, xxhash.xxh64_intdigest(lang), doc))
+                docs.append((numbers, _lang_hash(lang), key))
                 held += len(numbers) + 1
                 if held >= block_words:
                     yield _Block(vocabulary, docs)
@@ -125,31 +152,26 @@ def _counter(sizes: list[int], shorter: np.ndarray | None, block_words: int):
     return count
 
 
-def _frequent(pointers: DataFrame, min_count: int) -> DataFrame:
-    """Pointers whose fingerprint reaches the minimum count over all tasks."""
-    total = F.sum("n").over(Window.partitionBy("fp"))
-    return pointers.withColumn("total", total).where((F.col("total") >= min_count) | (F.col("size") == 0)).drop("total")
-
-
-def _mark_table(pointers: DataFrame, size: int) -> np.ndarray:
-    """Bit table of the fingerprints of ``size`` words; its length doesn't depend on their number."""
-    slot = F.shiftrightunsigned("fp", 64 - TABLE_BITS)
-    words = (pointers.where(F.col("size") == size)
-             .groupBy(F.shiftright(slot, 6).alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(fp, {64 - TABLE_BITS}) & 63 as int))")).alias("bits"))
-             .toPandas())
-    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return table.view(np.uint64)
-
-
 @F.pandas_udf(ArrayType(StringType()))
-def _phrases_at(text: pd.Series, at: pd.Series, size: pd.Series) -> pd.Series:
-    def phrases(text: str, starts: np.ndarray, sizes: np.ndarray) -> list[str]:
-        words = words_and_breaks(text)
-        return [b" ".join(words[a:a + n]).decode() for a, n in zip(starts.tolist(), sizes.tolist())]
-
-    return pd.Series([phrases(*row) for row in zip(text, at, size)], dtype=object)
+def _phrases(lang: pd.Series, text: pd.Series, prints: pd.Series, places: pd.Series, sizes: pd.Series) -> pd.Series:
+    """The sequences of a document that have the given fingerprints and checks; null where it has none."""
+    def phrases(lang: str, text: str, prints: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> list[str | None]:
+        vocabulary, words = WordNumbers((_BREAK,)), words_and_breaks(text)
+        block = _Block(vocabulary, [(vocabulary.numbers(words), _lang_hash(lang), 0)])
+        wanted = prints.view(np.uint64) ^ places.view(np.uint64) >> _HALF
+        found = np.full(len(prints), None, object)
+        for size in np.unique(sizes):
+            at = block.places(size)
+            own = (block.fingerprints(size)[at] if size else block.langs * _ODD) ^ block.checks(at, size) >> _HALF
+            order = np.argsort(own)
+            asked = np.flatnonzero(sizes == size)
+            nearest = order[np.minimum(np.searchsorted(own, wanted[asked], sorter=order), len(own) - 1)] if len(own) else []
+            for i, j in zip(asked, nearest):
+                if own[j] == wanted[i]:
+                    found[i] = b" ".join(words[at[j]:at[j] + size]).decode()
+        return found.tolist()
+
+    return pd.Series([phrases(*row) for row in zip(lang, text, prints, places, sizes)], dtype=object)
 
 
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = MAX_WORDS,
@@ -160,23 +182,35 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     punctuation or line ends. A longer sequence is only counted where both
     sequences of one word less are frequent, as it can't be frequent otherwise.
     """
-    content = [F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
-               F.coalesce(F.col(text_col), F.lit("")).alias("text")]
-    rows = docs.select(*content).withColumn("doc", F.xxhash64("lang", "text"))
-    sizes, table, live = [1, 2][:max_words], None, None
+    rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
+                       F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("doc", F.xxhash64("lang", "text"))
+    sizes, table, frequent = [1, 2][:max_words], None, None
     while sizes:
-        found = stored(_frequent(rows.mapInPandas(_counter(sizes, table, block_words), POINTERS), min_count))
-        live = found if live is None else live.union(found)
-        sizes = [sizes[-1] + 1] if sizes[-1] < max_words else []
-        table = _mark_table(found, sizes[0] - 1) if sizes else None
-    pointers = (live.groupBy("doc", "at", "size").agg(F.sum("n").alias("n"))
-                .groupBy("doc").agg(F.collect_list(F.struct("at", "size", "n")).alias("found")))
-    texts = rows.groupBy("doc").agg(F.first("lang").alias("lang"), F.first("text").alias("text"))
-    phrase = F.explode(F.arrays_zip(_phrases_at("text", "found.at", "found.size").alias("phrase"),
-                                    F.col("found.size").alias("size"), F.col("found.n").alias("n")))
-    return (texts.join(pointers, "doc").select("lang", phrase.alias("p"))
-            .groupBy("lang", "p.size", "p.phrase").agg(F.sum("p.n").alias("n"))
-            .where((F.col("n") >= min_count) | (F.col("size") == 0)))
+        # A task has already added up its own counts, so they go to the shuffle as they are.
+        found = stored(rows.mapInPandas(_counter(sizes, table, block_words), COUNTED).repartition("fp")
+                       .groupBy("fp", F.shiftright("place", 32).alias("check"))
+                       .agg(F.min("place").alias("place"), F.sum("n").alias("n"), F.min("size").alias("size"))
+                       .where((F.col("n") >= min_count) | (F.col("size") == 0)).drop("check"))
+        frequent = found if frequent is None else frequent.union(found)
+        last = sizes[-1]
+        sizes = [last + 1] if last < max_words else []
+        table = _mark_table(found.where(F.col("size") == last).select("fp")) if sizes else None
+    pointer = F.shiftleft("place", 32)
+    looked_at = _mark_table(frequent.select(pointer.alias("doc")))
+
+    @F.pandas_udf("boolean")
+    def needed(keys: pd.Series) -> pd.Series:
+        return pd.Series(is_marked(looked_at, keys.to_numpy(np.int64).view(np.uint64)))
+
+    half = F.shiftrightunsigned("doc", 32)
+    texts = (rows.where(needed("doc")).groupBy("doc").agg(F.first("lang").alias("lang"), F.first("text").alias("text"))
+             .withColumn("half", half))
+    asked = (frequent.groupBy(F.shiftrightunsigned(pointer, 32).alias("half"))
+             .agg(F.collect_list(F.struct("fp", "place", "size", "n")).alias("asked")))
+    phrase = _phrases("lang", "text", "asked.fp", "asked.place", "asked.size")
+    return (texts.join(asked, "half").withColumn("phrase", phrase)
+            .select("lang", F.explode(F.arrays_zip("phrase", F.col("asked.size").alias("size"), F.col("asked.n").alias("n"))).alias("p"))
+            .where("p.phrase is not null").groupBy("lang", "p.size", "p.phrase").agg(F.max("p.n").alias("n")))
 
 
 def _part(phrase: Column, start: Column, size: Column) -> Column:
