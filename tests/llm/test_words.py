@@ -33,6 +33,15 @@ def test_window_hashes_name_windows():
     assert len(window_hashes(words.hashes(numbers), 6)) == 0
 
 
+def test_bitmaps_differ_no_more_than_their_sets():
+    rng = np.random.default_rng(4)
+    pool = np.unique(rng.integers(0, 2**64, 5000, np.uint64))
+    for n, m in ((10, 12), (300, 250), (250, 4000), (4000, 4600)):
+        x, y = np.sort(rng.choice(pool, n, False)), np.sort(rng.choice(pool, m, False))
+        found = set_similarity.differing_bits(set_similarity._bitmap(x), set_similarity._bitmap(y))
+        assert 0 < found <= len(np.setxor1d(x, y)) and not set_similarity.differing_bits(*[set_similarity._bitmap(x)] * 2)
+
+
 def plain_groups(docs, size, percent):
     sets = {}
     for i, text in docs:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from watchpost.llm.grams import WordNumbers, window_hashes
+from watchpost.llm.marks import is_marked, mark_table, marked
 from watchpost.llm.ranking import first_rows
 from watchpost.llm.storage import stored
 
@@ -30,8 +31,6 @@ SCALE = 1_000_000
 
 # Words counted together in a task, about 300 MB.
 BLOCK_WORDS = 3_000_000
-# Bits of the tables that tell which shorter sequences are frequent, and which documents are looked at again.
-TABLE_BITS = 26
 
 _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -84,8 +83,8 @@ class _Block:
         """
         places = self.places(size)
         if shorter is not None:
-            marked = is_marked(shorter, self.fingerprints(size - 1))
-            places = places[marked[places] & marked[places + 1]]
+            known = is_marked(shorter, self.fingerprints(size - 1))
+            places = places[known[places] & known[places + 1]]
         prints = self.fingerprints(size)[places]
         _, first, group, count = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
         same = self.langs[self.doc[places]] == self.langs[self.doc[places[first]]][group]
@@ -108,22 +107,6 @@ class _Block:
         return pd.DataFrame({"fp": prints.view(np.int64), "place": place.view(np.int64), "n": count, "size": size})
 
 
-def is_marked(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    """Whether the table's bit for each fingerprint is set."""
-    slots = prints >> np.uint64(64 - TABLE_BITS)
-    return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
-def _mark_table(prints: DataFrame) -> np.ndarray:
-    """Bit table of the fingerprints in the only column; its length doesn't depend on their number."""
-    slot = F.shiftrightunsigned(F.col(prints.columns[0]), 64 - TABLE_BITS)
-    words = (prints.select(F.shiftright(slot, 6).alias("word"), slot.bitwiseAND(63).cast("int").alias("bit"))
-             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas())
-    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return table.view(np.uint64)
-
-
 def _lang_hash(lang: str) -> int:
     return xxhash.xxh64_intdigest(lang)
 
@@ -194,16 +177,12 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
         frequent = found if frequent is None else frequent.union(found)
         last = sizes[-1]
         sizes = [last + 1] if last < max_words else []
-        table = _mark_table(found.where(F.col("size") == last).select("fp")) if sizes else None
+        table = mark_table(found.where(F.col("size") == last).select("fp")) if sizes else None
     pointer = F.shiftleft("place", 32)
-    looked_at = _mark_table(frequent.select(pointer.alias("doc")))
-
-    @F.pandas_udf("boolean")
-    def needed(keys: pd.Series) -> pd.Series:
-        return pd.Series(is_marked(looked_at, keys.to_numpy(np.int64).view(np.uint64)))
+    looked_at = mark_table(frequent.select(pointer.alias("doc")))
 
     half = F.shiftrightunsigned("doc", 32)
-    texts = (rows.where(needed("doc")).groupBy("doc").agg(F.first("lang").alias("lang"), F.first("text").alias("text"))
+    texts = (rows.where(marked(looked_at, F.col("doc"))).groupBy("doc").agg(F.first("lang").alias("lang"), F.first("text").alias("text"))
              .withColumn("half", half))
     asked = (frequent.groupBy(F.shiftrightunsigned(pointer, 32).alias("half"))
              .agg(F.collect_list(F.struct("fp", "place", "size", "n")).alias("asked")))

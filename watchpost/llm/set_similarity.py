@@ -16,9 +16,11 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from watchpost.llm.components import connected_components
 from watchpost.llm.grams import WordNumbers, window_hashes
+from watchpost.llm.marks import mark_table, marked
 from watchpost.llm.storage import NO_ID, stored
 
 SHINGLE_WORDS = 5
@@ -33,11 +35,11 @@ MAX_COMMON = 500_000
 BLOCK_KEYS = 500_000
 # Sets above this size are never entered by pairs.
 MAX_SMALL = 2_000
-# Longs of the bitmap that rules out most unlike pairs without their sets.
-BITMAP = 8
+# Bytes of a small set's bitmap; those of larger sets are longer.
+BITMAP_BYTES = 64
 
 _FIRST, _SECOND = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x9FB21C651E98DF25)
-PROFILE = ("id long, text_key long, n long, digest binary, bits array<long>, to_scan long, "
+PROFILE = ("id long, text_key long, n long, digest binary, bitmap binary, to_scan long, "
            "common array<long>, in_docs array<long>")
 
 
@@ -56,10 +58,21 @@ def _digest(elements: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(elements.tobytes())
 
 
-def _bitmap(elements: np.ndarray) -> np.ndarray:
-    """512 bits, each telling whether an odd number of elements falls on it."""
-    odd = np.bincount((elements % np.uint64(64 * BITMAP)).astype(np.int64), minlength=64 * BITMAP) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def _bitmap(elements: np.ndarray) -> bytes:
+    """At least two bits per element, each telling whether an odd number of elements falls on it."""
+    bits = 8 * BITMAP_BYTES
+    while bits < 2 * len(elements):
+        bits *= 2
+    odd = np.bincount((elements % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def differing_bits(x: bytes, y: bytes) -> int:
+    """Bits in which two bitmaps differ, the longer one folded: no more than the elements in one set only."""
+    x, y = (np.frombuffer(b, np.uint8) for b in (x, y))
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(b.reshape(-1, size)) for b in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
 
 
 def _sets(parts: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -85,7 +98,7 @@ def _profiler(size: int, percent: int):
         common = held >= COMMON_DOCS
         rows.append((None, None, None, None, None, None, shingles[common].view(np.int64), held[common]))
         return pd.DataFrame(rows, dtype=object,
-                            columns=["id", "text_key", "n", "digest", "bits", "to_scan", "common", "in_docs"])
+                            columns=["id", "text_key", "n", "digest", "bitmap", "to_scan", "common", "in_docs"])
 
     def profile(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         docs, held = [], 0
@@ -173,22 +186,29 @@ def _lister(size: int):
     return elements
 
 
-def _plausible(percent: int) -> Column:
-    """Whether the sizes and bitmaps of ``x`` and ``y`` allow their sets to be similar.
-
-    Sets differ in at least as many elements as their bitmaps do in bits.
-    """
-    differing = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(BITMAP)), F.lit(0))
-    differing = F.greatest(differing, F.abs(F.col("x.n") - F.col("y.n")))
+def _alike(percent: int, differing: Column) -> Column:
+    """Whether sets of ``x.n`` and ``y.n`` elements can be similar if ``differing`` are in one of them only."""
     return (100 + percent) * differing <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
 
 
+@F.pandas_udf(LongType())
+def _differing_bits(x: pd.Series, y: pd.Series) -> pd.Series:
+    return pd.Series([differing_bits(*pair) for pair in zip(x, y)], dtype="int64")
+
+
+def _plausible(pairs: DataFrame, info: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs ``a, b`` that sizes and bitmaps don't rule out."""
+    known = (pairs.distinct().join(info.toDF("a", "x"), "a").join(info.toDF("b", "y"), "b")
+             .where(_alike(percent, F.abs(F.col("x.n") - F.col("y.n")))))
+    return known.where(_alike(percent, _differing_bits("x.bitmap", "y.bitmap"))).select("a", "b")
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, profile: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` of digests whose sets are similar, by all their elements."""
-    pairs = stored(pairs.distinct())
+    pairs = stored(pairs)
     asked = profile.join(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "digest", "left_semi")
-    keys = asked.groupBy("digest").agg(F.min("text_key").alias("text_key")).select("text_key").distinct()
-    sets = stored(texts.join(keys, "text_key", "left_semi")
+    table = mark_table(asked.groupBy("digest").agg(F.min("text_key").alias("text_key")).select("text_key"))
+    sets = stored(texts.where(marked(table, F.col("text_key")))
                   .mapInPandas(_lister(size), "digest binary, elements array<long>").dropDuplicates(["digest"]))
     shared = F.size(F.array_intersect("x", "y"))
     return stored(pairs.join(sets.toDF("b", "y"), "b").join(sets.toDF("a", "x"), "a")
@@ -198,23 +218,23 @@ def _similar(pairs: DataFrame, texts: DataFrame, profile: DataFrame, size: int,
 def _links(lists: DataFrame, profile: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links that connect the same sets as all similar pairs would.
 
-    In every list, all sets are compared with one of them first. Those still in
-    different groups are then compared with each other, so a group of copies
-    never forms its pairs.
+    Every set is first compared with one that heads a list it is in. Only sets
+    of a list that are still in different groups are then compared with each
+    other, so a group of copies never forms its pairs.
     """
-    info = stored(profile.where("n > 0").groupBy("digest").agg(F.first(F.struct("n", "bits")).alias("info")))
+    info = stored(profile.where("n > 0").groupBy("digest").agg(F.first(F.struct("n", "bitmap")).alias("info")))
     listed = Window.partitionBy("sign")
-    heads = (lists.where("digest != head").select(F.col("head").alias("a"), F.col("digest").alias("b")).distinct()
-             .join(info.toDF("a", "x"), "a").join(info.toDF("b", "y"), "b").where(_plausible(percent)).select("a", "b"))
-    links = _similar(heads, texts, profile, size, percent)
+    headed = lists.where("digest != head").select(F.col("head").alias("a"), F.col("digest").alias("b"))
+    first = _plausible(headed, info, percent).groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = _similar(first, texts, profile, size, percent)
     groups = connected_components(links).toDF("digest", "group")
-    apart = (lists.where("members > 2 and digest != head").join(groups, "digest", "left")
-             .withColumn("group", F.coalesce("group", "digest"))
+    apart = (lists.join(groups, "digest", "left").withColumn("group", F.coalesce("group", "digest"))
              .withColumn("mixed", F.min("group").over(listed) != F.max("group").over(listed)).where("mixed"))
-    apart = stored(apart.join(info, "digest").select("sign", "digest", "group", "info"))
+    apart = stored(apart.join(info, "digest").select("sign", "digest", "group", F.struct("info.n").alias("info")))
     x, y = apart.toDF("sign", "a", "group_a", "x"), apart.toDF("sign", "b", "group_b", "y")
-    across = x.join(y, "sign").where((F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b")) & _plausible(percent))
-    return links.union(_similar(across.select("a", "b"), texts, profile, size, percent))
+    across = x.join(y, "sign").where((F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b"))
+                                     & _alike(percent, F.abs(F.col("x.n") - F.col("y.n"))))
+    return links.union(_similar(_plausible(across.select("a", "b"), info, percent), texts, profile, size, percent))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE_WORDS,
