@@ -26,13 +26,14 @@ from watchpost.llm.storage import NO_ID, stored
 SHINGLE_WORDS = 5
 PERCENT = 80
 
-# Shingles ranked together in a task, about 150 MB.
-BLOCK_SHINGLES = 2_000_000
+# Shingles ranked together in a task, about 80 MB, and words whose hashes it remembers, about 40 MB.
+BLOCK_SHINGLES = 1_000_000
+KNOWN_WORDS = 200_000
 # A shingle counts as common from this number of documents in a block; only the most common are ranked.
 COMMON_DOCS = 8
 MAX_COMMON = 500_000
 # Keys that leave a task together.
-BLOCK_KEYS = 500_000
+BLOCK_KEYS = 200_000
 # Sets above this size are never entered by pairs.
 MAX_SMALL = 2_000
 # Bytes of a small set's bitmap; those of larger sets are longer.
@@ -79,7 +80,7 @@ def _sets(parts: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[int, int,
     words = WordNumbers()
     for rows in parts:
         for doc, key, text in zip(rows["id"], rows["text_key"], rows["text"]):
-            if len(words) > BLOCK_SHINGLES:
+            if len(words) > KNOWN_WORDS:
                 words = WordNumbers()
             yield doc, key, shingle_set(text, size, words)
 
