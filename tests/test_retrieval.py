@@ -93,7 +93,8 @@ def test_hashed_embeddings_are_unit_vectors(spark):
 
 
 def test_top_n_skips_unusable_vectors_and_keeps_lengths_apart(spark):
-    from watchpost.operators.retrieval import approx_top_n, cosine_top_n
+    from watchpost.operators.retrieval import cosine_top_n
+    from watchpost.operators.vector_index import approx_top_n
     q = spark.createDataFrame(
         [(1, [1.0, 0.0, 0.0]), (2, None), (3, [1.0, 0.0]), (4, [])],
         "query_id bigint, embedding array<double>")
@@ -104,3 +105,42 @@ def test_top_n_skips_unusable_vectors_and_keeps_lengths_apart(spark):
     for search in (cosine_top_n, approx_top_n):
         got = sorted((r["query_id"], r["rank"], r["doc_id"]) for r in search(q, d, n=5).collect())
         assert got == [(1, 1, 10), (1, 2, 11), (3, 1, 13)]
+
+
+def test_searching_a_table_with_its_own_rows_skips_only_the_row_itself(spark):
+    rows = [(i, [1.0, 0.0]) for i in range(4)] + [(4, [0.0, 1.0]), (5, [float("nan"), 1.0])]
+    d = spark.createDataFrame(rows, "doc_id long, embedding array<float>")
+    q = d.withColumnRenamed("doc_id", "query_id")
+    got = {}
+    for r in RT.cosine_top_n(q, d, 3, docs_per_block=2, skip_self=True).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.doc_id)
+    assert got == {0: [1, 2, 3], 1: [0, 2, 3], 2: [0, 1, 3], 3: [0, 1, 2], 4: [0, 1, 2]}
+
+
+def test_index_finds_most_neighbours_in_few_lists(spark):
+    from watchpost.operators import vector_index as VI
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(40, 16))
+    vectors = centres[rng.integers(0, 40, 3000)] + 0.3 * rng.normal(size=(3000, 16))
+    vectors[:700] = vectors[0]  # a list with many equal vectors is split
+    d = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "doc_id long, embedding array<double>")
+    q = d.withColumnRenamed("doc_id", "query_id").filter("query_id % 10 = 0")
+    index = VI.build_index(d)
+    probes = VI.choose_probes(index, q, 10, skip_self=True)
+    assert probes <= len(index.centres) / 4
+    exact = {(r.query_id, r.doc_id): r.score for r in RT.cosine_top_n(q, d, skip_self=True).collect()}
+    for size in (20_000, 100):
+        found = VI.search_index(index, q, 10, probes, True, size, size).collect()
+        hits = [r for r in found if (r.query_id, r.doc_id) in exact]
+        assert len(hits) >= 0.9 * len(exact) and len(found) == len(exact)
+        assert all(abs(r.score - exact[r.query_id, r.doc_id]) < 1e-12 for r in hits)
+    every = VI.search_index(index, q, 10, len(index.centres), True).collect()
+    assert {(r.query_id, r.doc_id) for r in every} == set(exact)
+
+
+def test_queries_with_short_lists_are_searched_exactly(spark):
+    from watchpost.operators.vector_index import approx_top_n
+    rng = np.random.default_rng(9)
+    d = spark.createDataFrame([(i, rng.normal(size=4).tolist()) for i in range(30)], "doc_id long, embedding array<double>")
+    got = approx_top_n(d.withColumnRenamed("doc_id", "query_id"), d, recall=0.1, skip_self=True)
+    assert got.groupBy("query_id").count().filter("count = 10").count() == 30

@@ -29,6 +29,8 @@ CATEGORY_BONUS = 0.3
 MMR_LAMBDA = 0.5
 MMR_K = 3
 POOL_SIZE = 10
+# Queries scored against a block of documents at a time: 40 MB of scores for 20,000 documents.
+QUERY_SLICE = 256
 
 
 class NoValidDocumentsError(ValueError):
@@ -116,80 +118,96 @@ def embed_documents(docs: DataFrame, encoder=None, dim: int = 384) -> DataFrame:
     return out.drop("_text")
 
 
-def _top_n_kernel(n: int):
-    def kernel(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or d.empty:
-            return pd.DataFrame({"query_id": [], "doc_id": [], "score": []})
-        # Documents in id order, so a stable sort on score leaves ties by lower id.
-        d = d.iloc[np.argsort(d["doc_id"].to_numpy(), kind="stable")]
-        qm = np.vstack(q["qvec"].to_numpy()).astype(np.float64)
-        dm = np.vstack(d["dvec"].to_numpy()).astype(np.float64)
-        qn = np.linalg.norm(qm, axis=1) + NORM_EPS
-        dn = np.linalg.norm(dm, axis=1) + NORM_EPS
-        scores = (qm @ dm.T) / np.outer(qn, dn)
-        keep = min(n, dm.shape[0])
-        top = np.argsort(-scores, axis=1, kind="stable")[:, :keep]
-        return pd.DataFrame({"query_id": np.repeat(q["query_id"].to_numpy(), keep),
-                             "doc_id": d["doc_id"].to_numpy()[top].ravel(),
-                             "score": np.take_along_axis(scores, top, axis=1).ravel()})
-    return kernel
-
+def nearest_in_block(q: pd.DataFrame, d: pd.DataFrame, n: int, skip_self: bool) -> pd.DataFrame:
+    """The ``n`` most similar documents of a block for each of its queries.
 
-def _blocked_top_n(queries_by_block: DataFrame, docs_by_block: DataFrame, n: int) -> DataFrame:
+    Scores are formed for a slice of queries at a time. Those near the cut are
+    computed again one by one, so that equal vectors score exactly alike and
+    ties go to the lower document id.
+    """
+    d = d.iloc[np.argsort(d["doc_id"].to_numpy(), kind="stable")]
+    q_ids, d_ids = q["query_id"].to_numpy(), d["doc_id"].to_numpy()
+    qm = np.vstack(q["qvec"].to_numpy()).astype(np.float64)
+    dm = np.vstack(d["dvec"].to_numpy()).astype(np.float64)
+    qn, dn = (np.sqrt(np.einsum("ij,ij->i", m, m)) + NORM_EPS for m in (qm, dm))
+    found, cut = [], max(0, len(d) - n)
+    for at in range(0, len(q), QUERY_SLICE):
+        part = slice(at, at + QUERY_SLICE)
+        scores = qm[part] @ dm.T / np.outer(qn[part], dn)
+        if skip_self:
+            scores[q_ids[part, None] == d_ids] = -np.inf
+        least = np.partition(scores, cut, axis=1)[:, cut] - 1e-12
+        row, col = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        exact = np.einsum("ij,ij->i", qm[part][row], dm[col]) / (qn[part][row] * dn[col])
+        order = np.lexsort((col, -exact, row))
+        row, col, exact = row[order], col[order], exact[order]
+        first = np.arange(len(row)) - np.searchsorted(row, row) < n
+        found.append(pd.DataFrame({"query_id": q_ids[part][row[first]], "doc_id": d_ids[col[first]],
+                                   "score": exact[first]}))
+    return pd.concat(found, ignore_index=True)
+
+
+def blocked_top_n(queries_by_block: DataFrame, docs_by_block: DataFrame, n: int, skip_self: bool = False,
+                  block_cols: tuple[str, ...] = ("_blk", "_dim")) -> DataFrame:
     """Top ``n`` per query over the blocks each query is sent to.
 
-    Inputs carry ``_blk``; queries have (query_id, qvec), docs (doc_id, dvec).
+    Both inputs carry ``block_cols``; queries have (query_id, qvec), docs (doc_id, dvec).
     """
     qtype = queries_by_block.schema["query_id"].dataType.simpleString()
     dtype = docs_by_block.schema["doc_id"].dataType.simpleString()
-    partial = (queries_by_block.select("_blk", "_dim", "query_id", "qvec")
-               .groupBy("_blk", "_dim")
-               .cogroup(docs_by_block.select("_blk", "_dim", "doc_id", "dvec")
-                        .groupBy("_blk", "_dim"))
-               .applyInPandas(_top_n_kernel(n),
-                              f"query_id {qtype}, doc_id {dtype}, score double"))
+
+    def kernel(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or d.empty:
+            return pd.DataFrame({"query_id": [], "doc_id": [], "score": []})
+        return nearest_in_block(q, d, n, skip_self)
+
+    partial = (queries_by_block.select(*block_cols, "query_id", "qvec").groupBy(*block_cols)
+               .cogroup(docs_by_block.select(*block_cols, "doc_id", "dvec").groupBy(*block_cols))
+               .applyInPandas(kernel, f"query_id {qtype}, doc_id {dtype}, score double"))
     w = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("doc_id"))
     return (partial.withColumn("rank", F.row_number().over(w))
                    .filter(F.col("rank") <= n)
                    .select("query_id", F.col("rank").cast("int"), "doc_id", "score"))
 
 
-def _empty_result(queries: DataFrame, docs: DataFrame) -> DataFrame:
+def empty_result(queries: DataFrame, docs: DataFrame) -> DataFrame:
     qt = queries.schema["query_id"].dataType.simpleString()
     dt_ = docs.schema["doc_id"].dataType.simpleString()
     return queries.sparkSession.createDataFrame(
         [], f"query_id {qt}, rank int, doc_id {dt_}, score double")
 
 
-def _sized_blocks(count: int, per_block: int) -> int:
+def sized_blocks(count: int, per_block: int) -> int:
     return max(1, math.ceil(count / per_block))
 
 
 def usable_vectors(df: DataFrame, vec_col: str = "embedding") -> DataFrame:
-    """Rows whose vector can be scored (not null, not empty, no null element),
+    """Rows whose vector can be scored (not null, not empty, no null or NaN element),
     with its length in ``_dim``: only vectors of equal length are compared."""
     v = F.col(vec_col)
-    ok = v.isNotNull() & (F.size(v) > 0) & F.forall(v, lambda x: x.isNotNull())
+    ok = v.isNotNull() & (F.size(v) > 0) & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x))
     return df.filter(ok).withColumn("_dim", F.size(v))
 
 
 def cosine_top_n(queries: DataFrame, docs: DataFrame, n: int = POOL_SIZE,
-                 docs_per_block: int = 20_000, queries_per_block: int = 4_096) -> DataFrame:
+                 docs_per_block: int = 20_000, queries_per_block: int = 4_096,
+                 skip_self: bool = False) -> DataFrame:
     """Exact ``n`` most similar documents per query (cosine, ties by lower doc id).
 
     ``queries`` has (query_id, embedding), ``docs`` (doc_id, embedding). Blocks
     are sized from bounded counts so each cogroup holds at most about
     ``queries_per_block`` queries and ``docs_per_block`` documents. Vectors
     that cannot be scored are skipped, and a query only meets documents of
-    its own vector length.
+    its own vector length. With ``skip_self`` no query finds the document of its
+    own id, as when one table is searched with its own rows.
     """
     queries, docs = usable_vectors(queries), usable_vectors(docs)
     n_docs = docs.count()
     if n_docs == 0:
-        return _empty_result(queries, docs)
+        return empty_result(queries, docs)
     n_queries = queries.count()
-    d_blocks = _sized_blocks(n_docs, docs_per_block)
-    q_blocks = _sized_blocks(n_queries, queries_per_block)
+    d_blocks = sized_blocks(n_docs, docs_per_block)
+    q_blocks = sized_blocks(n_queries, queries_per_block)
     d = docs.select("doc_id", "_dim", F.col("embedding").alias("dvec"),
                     F.pmod(F.xxhash64("doc_id"), F.lit(d_blocks)).alias("_db"))
     q = queries.select("query_id", "_dim", F.col("embedding").alias("qvec"),
@@ -199,74 +217,7 @@ def cosine_top_n(queries: DataFrame, docs: DataFrame, n: int = POOL_SIZE,
     blk = F.col("_qb") * F.lit(d_blocks) + F.col("_db")
     # The pool (n rows per query) feeds boosting, sizing and re-ranking; it is
     # checkpointed once so the kernels never run twice.
-    return materialize(_blocked_top_n(q.withColumn("_blk", blk), d.withColumn("_blk", blk), n))
-
-
-def quantize(df: DataFrame, vec_col: str = "embedding", out_col: str = "codes") -> DataFrame:
-    """Unit-normalized vector as signed 8-bit codes (scale 127): a quarter of
-    the float32 index size."""
-    emb = F.col(vec_col).cast("array<double>")
-    norm = F.sqrt(F.aggregate(F.transform(emb, lambda y: y * y), F.lit(0.0), lambda a, b: a + b))
-    codes = F.transform(emb, lambda x: F.round(x / (norm + NORM_EPS) * 127).cast("tinyint"))
-    return df.withColumn(out_col, codes)
-
-
-def _candidate_kernel(m: int):
-    def kernel(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or d.empty:
-            return pd.DataFrame({"query_id": [], "doc_id": []})
-        qm = np.vstack(q["qvec"].to_numpy()).astype(np.float32)
-        qm /= np.linalg.norm(qm, axis=1, keepdims=True) + NORM_EPS
-        codes = np.vstack(d["dvec"].to_numpy()).astype(np.float32)
-        approx = qm @ codes.T
-        keep = min(m, codes.shape[0])
-        top = np.argpartition(-approx, keep - 1, axis=1)[:, :keep]
-        doc_ids = d["doc_id"].to_numpy()
-        return pd.DataFrame({"query_id": np.repeat(q["query_id"].to_numpy(), keep),
-                             "doc_id": doc_ids[top.ravel()]})
-    return kernel
-
-
-def approx_top_n(queries: DataFrame, docs: DataFrame, n: int = POOL_SIZE,
-                 oversample: int = 4, docs_per_block: int = 50_000,
-                 queries_per_block: int = 4_096) -> DataFrame:
-    """Approximate top ``n`` per query: a quantized scan, then an exact rerank.
-
-    Documents are scanned as 8-bit codes in blocks (as in :func:`cosine_top_n`),
-    keeping ``n * oversample`` candidates per query and block by approximate
-    score; only those candidates are then joined to their float vectors and
-    ranked by exact cosine. Every query gets ``n`` rows when the index has
-    that many documents; scores are exact. Unusable vectors are skipped and
-    lengths are kept apart, as in :func:`cosine_top_n`.
-    """
-    queries, docs = usable_vectors(queries), usable_vectors(docs)
-    n_docs = docs.count()
-    if n_docs == 0:
-        return _empty_result(queries, docs)
-    d_blocks = _sized_blocks(n_docs, docs_per_block)
-    q_blocks = _sized_blocks(queries.count(), queries_per_block)
-    d = (quantize(docs).select("doc_id", "_dim", F.col("codes").alias("dvec"),
-                               F.pmod(F.xxhash64("doc_id"), F.lit(d_blocks)).alias("_db"))
-                       .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))))
-    q = (queries.select("query_id", "_dim", F.col("embedding").alias("qvec"),
-                        F.pmod(F.xxhash64("query_id"), F.lit(q_blocks)).alias("_qb"))
-                .withColumn("_db", F.explode(F.sequence(F.lit(0), F.lit(d_blocks - 1)))))
-    blk = F.col("_qb") * F.lit(d_blocks) + F.col("_db")
-    qtype = queries.schema["query_id"].dataType.simpleString()
-    dtype = docs.schema["doc_id"].dataType.simpleString()
-    cands = (q.withColumn("_blk", blk).select("_blk", "_dim", "query_id", "qvec")
-              .groupBy("_blk", "_dim")
-              .cogroup(d.withColumn("_blk", blk).select("_blk", "_dim", "doc_id", "dvec")
-                       .groupBy("_blk", "_dim"))
-              .applyInPandas(_candidate_kernel(n * oversample), f"query_id {qtype}, doc_id {dtype}"))
-    scored = (cands.join(queries.select("query_id", F.col("embedding").cast("array<double>")
-                                        .alias("_q")), "query_id")
-                   .join(docs.select("doc_id", F.col("embedding").cast("array<double>")
-                                     .alias("_d")), "doc_id")
-                   .withColumn("score", _cos(F.col("_q"), F.col("_d"))))
-    w = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("doc_id"))
-    return (scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
-                  .select("query_id", F.col("rank").cast("int"), "doc_id", "score"))
+    return materialize(blocked_top_n(q.withColumn("_blk", blk), d.withColumn("_blk", blk), n, skip_self))
 
 
 def category_boost(pool: DataFrame, query_category: DataFrame, doc_category: DataFrame,
@@ -284,22 +235,6 @@ def category_boost(pool: DataFrame, query_category: DataFrame, doc_category: Dat
              .select("query_id", "pool_rank", "doc_id", "relevance", "score", "rank"))
 
 
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-
-
-def _unit(a: Column) -> Column:
-    norm = F.sqrt(F.aggregate(F.transform(a, lambda x: x * x), F.lit(0.0), lambda s, x: s + x))
-    return F.transform(a, lambda x: x / (norm + NORM_EPS))
-
-
-def _cos(a: Column, b: Column) -> Column:
-    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    na = F.sqrt(F.aggregate(F.transform(a, lambda x: x * x), F.lit(0.0), lambda s, x: s + x))
-    nb = F.sqrt(F.aggregate(F.transform(b, lambda x: x * x), F.lit(0.0), lambda s, x: s + x))
-    return dot / ((na + NORM_EPS) * (nb + NORM_EPS))
-
-
 def _mmr_kernel(k: int, lam: float):
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         out_q, out_r, out_d, out_s = [], [], [], []
@@ -335,7 +270,7 @@ def mmr_rerank(boosted: DataFrame, doc_vectors: DataFrame, k: int = MMR_K,
     """
     members = boosted.join(doc_vectors.select(
         "doc_id", F.col("embedding").cast("array<double>").alias("vec")), "doc_id")
-    n_groups = _sized_blocks(boosted.select("query_id").distinct().count(), queries_per_group)
+    n_groups = sized_blocks(boosted.select("query_id").distinct().count(), queries_per_group)
     qtype = boosted.schema["query_id"].dataType.simpleString()
     dtype = boosted.schema["doc_id"].dataType.simpleString()
     return (members.select("query_id", "rank", "doc_id", "relevance", "score", "vec",
