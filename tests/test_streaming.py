@@ -136,3 +136,44 @@ def test_replay_keeps_a_row_without_timestamp_once(spark, tmp_path):
     S.append_new_logs(batch, table)
     ids = sorted(r["log_id"] for r in S.read_canonical_logs(spark, table).collect())
     assert ids == ["L1", "L2"]
+
+
+def test_counts_and_repair_across_restarts(spark, tmp_path):
+    from collections import Counter
+
+    from watchpost.operators.normalize import canonical_event_rows
+    from watchpost.streaming import board, repair
+    from watchpost.streaming import detection as SD
+    camera, badge = str(tmp_path / "camera"), str(tmp_path / "badge")
+    job = SD.DetectionJob(str(tmp_path / "job"), spark.createDataFrame(ZONES, ZONE_DDL))
+    assert board.read_incident_counts(spark, job).count() == 0
+
+    def counted():
+        board.start_incident_counts(spark, job).awaitTermination()
+        got = {(r.site_id, r.risk_band): r.n_incidents for r in board.read_incident_counts(spark, job).collect()}
+        assert got == Counter((r.site_id, r.risk_band) for r in SD.read_incidents(spark, job).collect())
+
+    for cam_rows, badge_rows in zip(CAMERA_DELIVERIES, BADGE_DELIVERIES):
+        spark.createDataFrame(cam_rows, CAMERA_FEED).coalesce(1).write.mode("append").parquet(camera)
+        _land(spark, badge, badge_rows)
+        SD.start_detection(job, SD.feeds_stream(spark, camera, badge, 1)).awaitTermination()
+        counted()
+    SD.flush(spark, job)
+    counted()
+    counted()
+
+    cam_all = spark.createDataFrame([r for d in CAMERA_DELIVERIES for r in d], CAMERA_FEED)
+    badge_all = spark.createDataFrame([r for d in BADGE_DELIVERIES for r in d], BADGE_SWIPES)
+    true = repair.recount(canonical_event_rows(cam_all), canonical_log_rows(badge_all), job.zones)
+    before = SD.read_incidents(spark, job).count()
+    changes = Counter(r.change for r in repair.repair_incidents(job, true).collect())
+    # E4 came too late for its own incident, and L7 belongs to the burst of Z1.
+    assert changes == {"added": 2, "withdrawn": 1}
+    assert before - changes["withdrawn"] + changes["added"] == true.count()
+    assert _keys(SD.read_incidents(spark, job)) == _keys(true)
+    SD.flush(spark, job)
+    assert _keys(SD.read_incidents(spark, job)) == _keys(true)
+    assert repair.repair_incidents(job, true.filter("rule != 'repeated_denials'")).count() == 1
+    assert repair.repair_incidents(job, true).first().change == "added"
+    assert repair.repair_incidents(job, true).isEmpty() and _keys(SD.read_incidents(spark, job)) == _keys(true)
+

@@ -52,6 +52,8 @@ from watchpost.streaming.ingest import in_dates, read_feed_stream, read_if_prese
 DEFAULT_LATENESS_US = 2 * HOUR_US
 FEED_COLUMN = "_feed"
 DATE_COLUMN = "_d"
+# Incidents that repairs added, changed or withdrew.
+CORRECTIONS = "incident_corrections"
 OUTPUT_COLUMNS = ["incident_id", "rule", "incident_type", "site_id", "zone_id",
                   "incident_start", "incident_end", "linked_event_ids", "linked_log_ids",
                   "risk_score", "risk_band"]
@@ -334,6 +336,9 @@ def _emit_new(spark: SparkSession, job: DetectionJob, final: DataFrame,
             emitted = emitted.filter(F.col(DATE_COLUMN) >= F.to_date(oldest))
         fresh = fresh.join(emitted.select("incident_id"),
                            incident_key_id() == F.col("incident_id"), "left_anti")
+    corrected = read_corrections(spark, job)
+    if corrected is not None:
+        fresh = fresh.join(corrected.select("incident_id"), incident_key_id() == F.col("incident_id"), "left_anti")
     zones_done = read_if_present(spark, job.path("denial_zones"))
     if zones_done is not None:
         zones_done = zones_done.select("zone_id", F.lit(True).alias("_done")).distinct()
@@ -432,7 +437,13 @@ def flush(spark: SparkSession, job: DetectionJob) -> None:
     emit(spark, job, _low(clocks, job.lateness_us, job.cfg), None, end_of_input=True)
 
 
+def read_corrections(spark: SparkSession, job: DetectionJob) -> DataFrame | None:
+    """Corrected incidents by the number of their repair, or None before the first one."""
+    return read_if_present(spark, job.path(CORRECTIONS))
+
+
 def read_incidents(spark: SparkSession, job: DetectionJob) -> DataFrame:
+    """The incidents emitted so far, as the latest repairs left them."""
     table = read_if_present(spark, job.path("incidents"))
     if table is None:
         return spark.createDataFrame([], ", ".join(
@@ -440,7 +451,14 @@ def read_incidents(spark: SparkSession, job: DetectionJob) -> DataFrame:
              "zone_id string", "incident_start timestamp", "incident_end timestamp",
              "linked_event_ids array<string>", "linked_log_ids array<string>",
              "risk_score int", "risk_band string"]))
-    return table.select(*OUTPUT_COLUMNS)
+    table = table.select(*OUTPUT_COLUMNS)
+    corrected = read_corrections(spark, job)
+    if corrected is None:
+        return table
+    latest = (corrected.groupBy("incident_id").agg(F.max_by(F.struct(*OUTPUT_COLUMNS[1:], "withdrawn"), "repair").alias("_row"))
+                       .select("incident_id", "_row.*"))
+    return (table.join(latest, "incident_id", "left_anti")
+                 .union(latest.filter(~F.col("withdrawn")).select(*OUTPUT_COLUMNS)))
 
 
 def late_row_counts(spark: SparkSession, job: DetectionJob) -> DataFrame:
