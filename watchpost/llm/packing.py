@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchpost.llm.storage import stored
-from watchpost.llm.tokens import CACHE_CHARS, token_ids
+from watchpost.llm.tokens import token_ids
 
 CAPACITY = 2048
 # Documents placed together in one task, by their lengths alone.
@@ -54,7 +54,8 @@ def place_pieces(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 def _placer(capacity: int):
     """Place the first pieces of a partition's documents; later pieces get sequences of their own."""
     def place(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([*parts], ignore_index=True)
+        # In a fixed order, so that a task that runs again gives every document its old place.
+        rows = pd.concat([*parts]).sort_values("row_key", ignore_index=True)
         if rows.empty:
             return
         n = rows["n"].to_numpy(np.int64)
@@ -70,7 +71,7 @@ def _placer(capacity: int):
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0,
                    id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY,
                    payload: Column | None = None, group_documents: int = GROUP_DOCUMENTS,
-                   cache_chars: int = CACHE_CHARS) -> DataFrame:
+                   keep_words: bool = True) -> DataFrame:
     """Pieces of all documents with their places in sequences of ``capacity`` tokens.
 
     Returns ``doc_id, piece, start, length, payload, sequence_id, offset``. The
@@ -81,7 +82,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0,
     unfilled sequences in each.
     """
     tokens = stored(docs.select(F.col(id_col).alias("id"),
-                                token_ids(F.col(text_col), tokenizer_path, end_id, cache_chars=cache_chars).alias("ids"))
+                                token_ids(F.col(text_col), tokenizer_path, end_id, keep_words=keep_words).alias("ids"))
                     .withColumn("n", (F.length("ids") / 4).cast("long"))
                     .withColumn("row_key", F.monotonically_increasing_id()))
     groups = max(1, -(-tokens.count() // group_documents))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchpost.llm.components import connected_components
+from watchpost.llm.marks import mark_table, marked
 from watchpost.llm.storage import stored
 
 SHINGLE_WORDS = 4
@@ -134,7 +135,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE,
              .withColumn("own", own)
              .select("fp", "choice", "key", F.explode(others).alias("part")))
     columns = ["choice", "key", "part"]
-    return (dealt.repartition(*columns).sortWithinPartitions(*columns)
+    return (dealt.repartition(*columns).sortWithinPartitions(*columns, "fp")
             .mapInPandas(_linker(max_distance), "a long, b long").distinct())
 
 
@@ -169,13 +170,20 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """One document of each group of `near_duplicates`, with all its columns: the smallest id.
 
     Where rows repeat that id, or no row of a group has one, one of them stays.
+    Rows alone in their group are passed on as they are read; only the texts of
+    the others are sent between tasks.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    rows = with_fingerprint(docs.select(row.alias("row"), F.col(id_col).alias("id"),
-                                        F.col(text_col).alias("text")), "fp", "text", size).drop("text")
-    prints = stored(rows.select("id", "fp"))
-    first = _grouped(prints, max_distance).select("first.*").distinct()
-    key = F.coalesce(F.col("id").cast("string"), F.lit(""))
-    keys = ["fp", "id_key"]
-    return (rows.withColumn("id_key", key).join(first.withColumn("id_key", key).select(keys), keys, "left_semi")
-            .dropDuplicates(keys).select("row.*"))
+    rows = docs.select(row.alias("row"), F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("id_key"),
+                       F.xxhash64(text_col).alias("text_key"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
+    prints = stored(with_fingerprint(texts, "fp", "text", size).select("id", "text_key", "fp"))
+    placed = prints.join(_grouped(prints, max_distance).select("fp", F.col("first.fp").alias("group")), "fp")
+    first = F.min_by(F.struct("id", "text_key"), F.struct(F.col("id").isNull(), "id", "text_key"))
+    groups = stored(placed.groupBy("group").agg(F.count(F.lit(1)).alias("rows"), first.alias("first")))
+    shared = mark_table(placed.join(groups.where("rows > 1").select("group"), "group").select("text_key"))
+    is_shared = marked(shared, F.col("text_key"))
+    keys = ["id_key", "text_key"]
+    staying = groups.select(F.coalesce(F.col("first.id").cast("string"), F.lit("")).alias("id_key"), "first.text_key")
+    chosen = rows.where(is_shared).join(staying, keys, "left_semi").dropDuplicates(keys)
+    return rows.where(~is_shared).union(chosen.select(*rows.columns)).select("row.*")

@@ -33,7 +33,7 @@ COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58
 ID_NUMBER = r"(?=\d)(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?=\d)(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w])"
 ACCESS_KEY = r"AKIA(?<!\wAKIA)[0-9A-Z]{16}(?!\w)"
-SECRET = r"""(?<=[=:"']|[=:] )(?<=(?i:password|passwd|secret|token|api_key)["']? {0,2}[=:] {0,2}["']?)[A-Za-z0-9_/+-]{8,}"""
+SECRET = r"""(?<=[=:"']|[=:] )(?<=(?i:password|passwd|secret|token|api_key)["']? {0,2}[=:] {0,2}["']?)(?=[_/+-]*[A-Za-z0-9])[A-Za-z0-9_/+-]{8,}"""
 PERSON = rf"(?=[FHMSг])(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
 ENTITY = "|".join([EMAIL, IP, PHONE, ID_NUMBER, CARD, PLAIN_PHONE, ACCESS_KEY, SECRET, rf"(?<!\p{{L}}){PERSON}"])
 # No entity spans two lines, and every line with one matches this.
@@ -87,7 +87,9 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
 
     Letters and digits are replaced in place by ones drawn from a keyed digest
     of the canonical form. Country codes, the mark of access keys and a card's
-    first digit stay. E-mail addresses get a domain reserved for examples.
+    first digit stay. E-mail addresses get a domain reserved for examples. A
+    secret may have too few letters for another surrogate of its length, so it
+    grows by a letter with every attempt.
     """
     kind = kind_of(entity)
     canon = canonical_entity(entity, kind)
@@ -109,7 +111,7 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
             .when(kind == "ip", F.concat_ws(".", octet(1), octet(3), octet(5), octet(7)))
             .when(kind == "person", _person(canon, key, attempt))
             .when(entity.startswith("AKIA"), F.concat(F.lit("AKIA"), chars(F.substring(entity, 5, 16))))
-            .otherwise(chars(entity)))
+            .otherwise(F.concat(chars(entity), F.substring(letters, F.lit(1), attempt))))
 
 
 def _in_line(line: Column) -> Column:

@@ -91,12 +91,13 @@ def chunk_encoder(path: str, id_type: str, cache_chars: int) -> ChunkEncoder:
 
 
 def token_ids(text: Column, tokenizer_path: str, end_id: int, id_type: str = "<u4",
-              cache_chars: int = CACHE_CHARS) -> Column:
+              cache_chars: int = CACHE_CHARS, keep_words: bool = True) -> Column:
     """Ids of a text followed by ``end_id``, as binary of little-endian unsigned integers.
 
     Null counts as an empty text, which has only the end id. ``<u2`` halves the
     room of vocabularies below 65,536 ids; an id that doesn't fit is an error.
-    Workers keep up to ``cache_chars`` characters of words for later tasks.
+    Workers keep the tokenizer and up to ``cache_chars`` characters of words for
+    later tasks; without ``keep_words`` they give that memory back after each.
     """
     end = np.array([end_id], id_type).tobytes()
 
@@ -106,5 +107,8 @@ def token_ids(text: Column, tokenizer_path: str, end_id: int, id_type: str = "<u
         for texts in parts:
             for at in range(0, len(texts), RESULT_TEXTS):
                 yield pd.Series([encoder.encode(t) + end for t in texts[at:at + RESULT_TEXTS]], dtype=object)
+        if not keep_words:
+            encoder.clear()
+            chunk_encoder.cache_clear()
 
     return encode(text)
