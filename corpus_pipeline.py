@@ -33,14 +33,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return decontaminate.drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
-# Characters of words that workers remember while packing; they still hold the memory of the stages before.
-PACKING_CACHE_CHARS = 2_000_000
-
-
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut and pack what is left into training sequences; the payload is the token ids."""
-    return packing.pack_documents(docs, jobs.tokenizer_file("byte_bpe_50k.json"),
-                                  cache_chars=PACKING_CACHE_CHARS) \
+    return packing.pack_documents(docs, jobs.tokenizer_file("byte_bpe_50k.json"), keep_words=False) \
         .withColumnRenamed("payload", "ids")
 
 

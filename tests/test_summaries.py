@@ -100,5 +100,5 @@ def test_templates_and_merge(spark, frames):
 def test_responder_runs_once_per_prompt(spark, frames):
     incidents, retrieved = frames
     prompts = SU.render_prompts(incidents, retrieved)
-    out = SU.generate_responses(prompts, SU.grounded_responder)
+    out = SU.generate_responses(prompts, scripted())
     assert out.count() == 3 and out.select("incident_id").distinct().count() == 3

@@ -8,7 +8,6 @@ change a response that later steps already used.
 
 from __future__ import annotations
 
-import json
 from typing import Callable
 
 import pandas as pd
@@ -197,21 +196,3 @@ def merge_summaries(incidents: DataFrame, summaries: DataFrame) -> DataFrame:
 def status_counts(summaries: DataFrame) -> DataFrame:
     return summaries.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
 
-
-def grounded_responder(systems: list[str], users: list[str]) -> list[str]:
-    """Offline deterministic responder for dry runs: answers from the prompt
-    alone, citing the first document listed. It stands in for a hosted model."""
-    out = []
-    for user in users:
-        head = user.split("\n", 1)[0]
-        first = None
-        for token in user.replace("[", " [").split():
-            if token.startswith("[KB-") and token.endswith("]"):
-                first = token[1:-1]
-                break
-        cites = [first] if first else []
-        summary = head + (f" Relevant procedure: {first}." if first else "")
-        action = f"Follow {first} and review the linked evidence." if first else "Review manually."
-        out.append(json.dumps({"summary": summary, "recommended_action": action,
-                               "citations": cites}))
-    return out
