@@ -97,3 +97,26 @@ def test_two_uploaded_intrusions_without_ids_stay_two(spark):
                                   "zone_id string, site_id string, zone_name string, restricted boolean")
     inc = incidents_from_uploads(ev, None, zones, dt.datetime(2026, 7, 2))
     assert inc.filter(F.col("rule") == "intrusion_restricted").count() == 2
+
+
+def test_badge_upload_statuses_sql(spark, sf001):
+    assert_same(PV.badge_upload_statuses(spark, sf001), Q.BADGE_UPLOAD_STATUSES_SQL, sf001)
+
+
+def test_badge_upload_keeps_supplied_reasons_and_original_cells(spark, tmp_path):
+    # Made-up export records.
+    good = ("U1", 1, "2026-07-03 10:15:00", "S1", " z ", "fail", "valid", "H1")
+    rows = [good, good, ("U1", 2, "2026-07-03T10:15:00Z", "S1", "Z", "granted", " ok", None),
+            ("U1", 3, "07/03/2026 10:15", "S1", "Z", "granted", "ok", None), ("U1", 4, "NA", "", "Z", "x", "y", None),
+            ("U2", 5, "2026-07-03 10:15:00", "S1", "Z", "GRANTED", "Expired", None)]
+    ddl = "upload_id string, record_no long, ts string, site string, zone string, result string, reason string, holder string"
+    upload = spark.createDataFrame(rows, ddl)
+    report = {(r.upload_id, r.status): (r.n, r.samples) for r in PV.run_badge_upload(upload, str(tmp_path)).collect()}
+    assert report == {("U1", "kept"): (2, []), ("U1", "bad_value_reason"): (1, [" ok"]), ("U1", "missing_required"): (1, []),
+                      ("U1", "bad_timestamp"): (1, ["07/03/2026 10:15"]), ("U2", "bad_value_access_result"): (1, ["GRANTED"])}
+    logs = spark.read.parquet(str(tmp_path / "access_logs")).collect()
+    assert {(r.log_id, r.zone_id, r.access_result, r.reason, r.user_id) for r in logs} == {("VLG-U1-1", " z ", "denied", "ok", "H1")}
+    bad = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert {tuple(r[1:]) for r in bad.collect()} == set(rows[2:])
+    with pytest.raises(ValueError, match="reason"):
+        PV.run_badge_upload(upload.drop("reason"), str(tmp_path / "other"))

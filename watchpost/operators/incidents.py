@@ -21,14 +21,20 @@ POINTS_PER_CONFIDENCE, CONFIDENCE_POINTS_CAP = 10, 10
 SCORE_CAP = 100
 
 
-def detection_inputs(events: DataFrame, logs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The anomalies and unusual logs, written once for all rules.
+def relevant_rows(events: DataFrame, logs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The anomalies and unusual logs, which are all that the rules look at.
 
     Canonical rows may still hold re-delivered copies, which agree in all columns
     kept here; they are removed after the filter, so only few rows are shuffled.
     """
     anomalies = events.filter("anomaly").select(*D.EVENT_COLUMNS).dropDuplicates(["event_id"])
     unusual = logs.filter(D.is_unusual()).select(*D.LOG_COLUMNS).dropDuplicates(["log_id"])
+    return anomalies, unusual
+
+
+def detection_inputs(events: DataFrame, logs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`relevant_rows`, written once for all rules."""
+    anomalies, unusual = relevant_rows(events, logs)
     return materialize(anomalies), materialize(unusual)
 
 

@@ -33,6 +33,12 @@ VENDOR_ACCESS_VALUES = {"tailgated": "tailgate", "invalid_credential": "invalid"
 LEGAL_ACCESS_RESULTS = ("granted", "denied", "invalid", "tailgate")
 REQUIRED_ACCESS_COLUMNS = ("site_id", "zone_id", "log_timestamp", "access_result")
 
+# Badge exports whose vendor sends a reason code with every record.
+REASONED_ACCESS_COLUMNS = {"ts": "log_timestamp", "site": "site_id", "zone": "zone_id",
+                           "result": "access_result", "holder": "user_id"}
+VENDOR_REASONS = {"valid": "ok", "not_found": "unknown_badge", "forced": "forced_door"}
+LEGAL_REASONS = ("ok", "expired", "wrong_zone", "revoked", "unknown_badge", "forced_door")
+
 # Accepted timestamp text: date, space or T, time, optional fraction, optional Z or offset.
 TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 # Accepted confidence text after trimming: a plain decimal number.
@@ -153,6 +159,45 @@ ACCESS_OUTPUT = ["log_id", "site_id", "zone_id", "log_timestamp", "user_id", "ac
                  "reason"]
 
 
+def check_reasoned_access(df: DataFrame, column_map: dict[str, str] = REASONED_ACCESS_COLUMNS,
+                          value_map: dict[str, str] = VENDOR_ACCESS_VALUES,
+                          reason_map: dict[str, str] = VENDOR_REASONS) -> DataFrame:
+    """Every record of a badge export that brings its own reasons, with its verdict.
+
+    ``status`` is the first failing check or ``kept``, ``bad_value`` the cell that
+    failed it, ``log`` the mapped values and ``cells`` the record as delivered. The
+    supplied reason is mapped and validated, never derived from the result. Records
+    need no checkpoint, as upload and record number identify them.
+    """
+    mapped = map_columns(df.withColumn("_cells", F.struct(*df.columns)), column_map)
+    require_columns(mapped, (*REQUIRED_ACCESS_COLUMNS, "reason"), "vendor badge upload")
+    ts = parse_timestamp(F.col("log_timestamp"))
+    result, reason = map_value(F.col("access_result"), value_map), map_value(F.col("reason"), reason_map)
+    missing = F.lit(False)
+    for c in REQUIRED_ACCESS_COLUMNS:
+        missing = missing | is_blank(c)
+    checks = [("missing_required", missing, F.lit(None)), ("bad_timestamp", ts.isNull(), F.col("log_timestamp")),
+              ("bad_value_access_result", ~F.coalesce(result.isin(*LEGAL_ACCESS_RESULTS), F.lit(False)), F.col("access_result")),
+              ("bad_value_reason", ~F.coalesce(reason.isin(*LEGAL_REASONS), F.lit(False)), F.col("reason"))]
+    status = F.coalesce(_first_failure([(name, failed) for name, failed, _ in checks]), F.lit("kept"))
+    bad_value = F.coalesce(*[F.when(F.col("status") == name, cell) for name, _, cell in checks])
+    user = F.col("user_id") if "user_id" in mapped.columns else F.lit(None).cast("string")
+    log = F.struct("site_id", "zone_id", ts.alias("log_timestamp"), user.alias("user_id"),
+                   result.alias("access_result"), reason.alias("reason"))
+    return mapped.withColumn("status", status).select(
+        "upload_id", "record_no", "status", bad_value.alias("bad_value"), log.alias("log"), F.col("_cells").alias("cells"))
+
+
+def status_report(checked: DataFrame, n_samples: int = 5) -> DataFrame:
+    """Records per upload and status, with the first distinct bad values of each."""
+    keys = ["upload_id", "status"]
+    by_value = checked.groupBy(*keys, "bad_value").agg(F.count(F.lit(1)).alias("n"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_last("bad_value")))
+    sample = F.when(F.col("_place") <= n_samples, F.col("bad_value"))
+    return (by_value.withColumn("_place", place).groupBy(*keys)
+                    .agg(F.sum("n").alias("n"), F.sort_array(F.collect_list(sample)).alias("samples")))
+
+
 def reject_report(validated: DataFrame, group_col: str = "upload_id",
                   value_reason: str = "bad_value_event_type", n_samples: int = 5) -> DataFrame:
     """Per group, rows kept and rows rejected by first failing check, with the

@@ -48,24 +48,33 @@ def canonical_logs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs_of(spark, data_dir)
 
 
+def _rule_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The few rows that the rules look at; copies are removed after the filter, not over whole feeds."""
+    return I.relevant_rows(*feed_rows(spark, data_dir))
+
+
 def intrusion_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.public(D.detect_intrusion(events_of(spark, data_dir), zones_of(spark, data_dir)))
+    events, _ = _rule_inputs(spark, data_dir)
+    return D.public(D.detect_intrusion(events, zones_of(spark, data_dir)))
 
 
 def repeated_denial_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.public(D.detect_repeated_denials(logs_of(spark, data_dir)))
+    _, logs = _rule_inputs(spark, data_dir)
+    return D.public(D.detect_repeated_denials(logs))
 
 
 def repeated_denials_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.repeated_denials_by_day(logs_of(spark, data_dir))
+    _, logs = _rule_inputs(spark, data_dir)
+    return D.repeated_denials_by_day(logs)
 
 
 def cross_anomaly_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.public(D.detect_cross_anomaly(events_of(spark, data_dir), logs_of(spark, data_dir)))
+    return D.public(D.detect_cross_anomaly(*_rule_inputs(spark, data_dir)))
 
 
 def tailgate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.public(D.detect_tailgate_door(logs_of(spark, data_dir)))
+    _, logs = _rule_inputs(spark, data_dir)
+    return D.public(D.detect_tailgate_door(logs))
 
 
 def _deduped(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,26 @@ def vendor_kind_values(spark: SparkSession, data_dir: str, column: str = "kind")
                           column)
 
 
+def badge_upload_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the badge exports with its status, and its values where it is kept."""
+    checked = V.check_reasoned_access(read_table(spark, data_dir, "vendor_badge"))
+    kept = F.when(F.col("status") == "kept", F.col("log"))
+    return checked.select("upload_id", "record_no", "status", kept.alias("log")).select(
+        "upload_id", "record_no", "status", "log.*")
+
+
+def run_badge_upload(upload: DataFrame, out_dir: str) -> DataFrame:
+    """Write good records as access logs and bad ones, as delivered, to quarantine; return the report.
+
+    Copies of a record share a ``log_id``, so they count as one log later on.
+    """
+    checked = V.check_reasoned_access(upload)
+    log_id = F.concat_ws("-", F.lit("VLG"), "upload_id", F.col("record_no").cast("string"))
+    write_table(checked.filter("status = 'kept'").select(log_id.alias("log_id"), "log.*"), os.path.join(out_dir, "access_logs"))
+    write_table(checked.filter("status != 'kept'").select("status", "cells.*"), os.path.join(out_dir, "quarantine"))
+    return V.status_report(checked)
+
+
 def adapt_upload(df: DataFrame, validate, out_dir: str | None = None,
                  value_reason: str = "bad_value_event_type") -> tuple[DataFrame, DataFrame]:
     """Validate one upload: kept rows and counts by reason. An upload with no

@@ -23,6 +23,8 @@ BADGE_HOLDERS = struct(("user_id", S), ("badge_id", L), ("site_id", S), ("role",
                        ("authorized_zones", STR_ARRAY), ("valid_from", TS))
 VENDOR_CAMERA = struct(("upload_id", S), ("ts", S), ("site", S), ("zone", S), ("kind", S),
                        ("conf", S), ("device", S), ("cam_fw", S))
+VENDOR_BADGE = struct(("upload_id", S), ("record_no", L), ("ts", S), ("site", S), ("zone", S),
+                      ("result", S), ("reason", S), ("holder", S))
 ACTION_RULES = struct(("name", S), ("side_effect", B), ("allow", B), ("require_human", B),
                       ("constraints", S), ("require_fields", STR_ARRAY), ("block_reason", S))
 PROPOSED_ACTIONS = struct(("turn_id", S), ("step_index", I), ("action", S), ("reason", S),
@@ -53,6 +55,7 @@ RAW_TABLES = {
     "camera_feed": CAMERA_FEED, "badge_swipes": BADGE_SWIPES, "zones": ZONES,
     "holder_swipes": BADGE_SWIPES,
     "devices": DEVICES, "badge_holders": BADGE_HOLDERS, "vendor_camera": VENDOR_CAMERA,
+    "vendor_badge": VENDOR_BADGE,
     "action_rules": ACTION_RULES, "proposed_actions": PROPOSED_ACTIONS,
     "approvals": APPROVALS, "audit_lines": AUDIT_LINES, "kb_lines": KB_LINES,
     "turn_history": TURN_HISTORY, "embeddings": EMBEDDINGS,
