@@ -40,7 +40,7 @@ MAX_SMALL = 2_000
 BITMAP_BYTES = 64
 
 _FIRST, _SECOND = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x9FB21C651E98DF25)
-PROFILE = ("id long, text_key long, n long, digest binary, bitmap binary, to_scan long, "
+PROFILE = ("id long, text_key long, n long, digest binary, bitmap binary, folded array<long>, to_scan long, "
            "common array<long>, in_docs array<long>")
 
 
@@ -68,6 +68,11 @@ def _bitmap(elements: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def _folded(bitmap: bytes) -> np.ndarray:
+    """A bitmap in the length of a small set's, as integers."""
+    return np.bitwise_xor.reduce(np.frombuffer(bitmap, np.int64).reshape(-1, BITMAP_BYTES // 8))
+
+
 def differing_bits(x: bytes, y: bytes) -> int:
     """Bits in which two bitmaps differ, the longer one folded: no more than the elements in one set only."""
     x, y = (np.frombuffer(b, np.uint8) for b in (x, y))
@@ -95,11 +100,12 @@ def _profiler(size: int, percent: int):
             n = len(elements)
             rare = n - least_shared(n, percent) + 1
             scan = int(np.partition(counts, rare - 1)[:rare].sum()) if n else 0
-            rows.append((doc, key, n, _digest(elements) if n else None, _bitmap(elements), scan, None, None))
+            bitmap = _bitmap(elements)
+            rows.append((doc, key, n, _digest(elements) if n else None, bitmap, _folded(bitmap), scan, None, None))
         common = held >= COMMON_DOCS
-        rows.append((None, None, None, None, None, None, shingles[common].view(np.int64), held[common]))
+        rows.append((None, None, None, None, None, None, None, shingles[common].view(np.int64), held[common]))
         return pd.DataFrame(rows, dtype=object,
-                            columns=["id", "text_key", "n", "digest", "bitmap", "to_scan", "common", "in_docs"])
+                            columns=["id", "text_key", "n", "digest", "bitmap", "folded", "to_scan", "common", "in_docs"])
 
     def profile(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         docs, held = [], 0
@@ -223,7 +229,7 @@ def _links(lists: DataFrame, profile: DataFrame, texts: DataFrame, size: int, pe
     of a list that are still in different groups are then compared with each
     other, so a group of copies never forms its pairs.
     """
-    info = stored(profile.where("n > 0").groupBy("digest").agg(F.first(F.struct("n", "bitmap")).alias("info")))
+    info = stored(profile.where("n > 0").groupBy("digest").agg(F.first(F.struct("n", "bitmap", "folded")).alias("info")))
     listed = Window.partitionBy("sign")
     headed = lists.where("digest != head").select(F.col("head").alias("a"), F.col("digest").alias("b"))
     first = _plausible(headed, info, percent).groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
@@ -231,10 +237,13 @@ def _links(lists: DataFrame, profile: DataFrame, texts: DataFrame, size: int, pe
     groups = connected_components(links).toDF("digest", "group")
     apart = (lists.join(groups, "digest", "left").withColumn("group", F.coalesce("group", "digest"))
              .withColumn("mixed", F.min("group").over(listed) != F.max("group").over(listed)).where("mixed"))
-    apart = stored(apart.join(info, "digest").select("sign", "digest", "group", F.struct("info.n").alias("info")))
+    apart = stored(apart.join(info, "digest").select("sign", "digest", "group", F.struct("info.n", "info.folded").alias("info")))
     x, y = apart.toDF("sign", "a", "group_a", "x"), apart.toDF("sign", "b", "group_b", "y")
+    # The join itself passes on only pairs whose bitmaps are close.
+    differing = sum((F.bit_count(F.col("x.folded")[i].bitwiseXOR(F.col("y.folded")[i])) for i in range(BITMAP_BYTES // 8)),
+                    F.lit(0))
     across = x.join(y, "sign").where((F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b"))
-                                     & _alike(percent, F.abs(F.col("x.n") - F.col("y.n"))))
+                                     & _alike(percent, differing))
     return links.union(_similar(_plausible(across.select("a", "b"), info, percent), texts, profile, size, percent))
 
 
