@@ -38,6 +38,9 @@ BLOCK_KEYS = 200_000
 MAX_SMALL = 2_000
 # Bytes of a small set's bitmap; those of larger sets are longer.
 BITMAP_BYTES = 64
+# Turns in which sets are compared with neighbours only, before all sets of different groups are compared.
+TURNS = 2
+NEIGHBOURS = 12
 
 _FIRST, _SECOND = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x9FB21C651E98DF25)
 PROFILE = ("id long, text_key long, n long, digest binary, bitmap binary, folded array<long>, to_scan long, "
@@ -198,6 +201,12 @@ def _alike(percent: int, differing: Column) -> Column:
     return (100 + percent) * differing <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
 
 
+def _close(x: Column, y: Column, percent: int) -> Column:
+    """Whether the folded bitmaps of two sets, given as structs, allow them to be similar."""
+    differing = sum((F.bit_count(x["folded"][i].bitwiseXOR(y["folded"][i])) for i in range(BITMAP_BYTES // 8)), F.lit(0))
+    return (100 + percent) * differing <= (100 - percent) * (x["n"] + y["n"])
+
+
 @F.pandas_udf(LongType())
 def _differing_bits(x: pd.Series, y: pd.Series) -> pd.Series:
     return pd.Series([differing_bits(*pair) for pair in zip(x, y)], dtype="int64")
@@ -222,28 +231,43 @@ def _similar(pairs: DataFrame, texts: DataFrame, profile: DataFrame, size: int,
                   .where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b"))
 
 
+def _apart(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows of the lists whose sets are not all in one group yet, with the group of each set."""
+    groups = connected_components(links).toDF("digest", "group")
+    listed = Window.partitionBy("sign")
+    return stored(lists.join(groups, "digest", "left").withColumn("group", F.coalesce("group", "digest"))
+                  .withColumn("mixed", F.min("group").over(listed) != F.max("group").over(listed))
+                  .where("mixed").drop("mixed"))
+
+
 def _links(lists: DataFrame, profile: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links that connect the same sets as all similar pairs would.
 
-    Every set is first compared with one that heads a list it is in. Only sets
-    of a list that are still in different groups are then compared with each
-    other, so a group of copies never forms its pairs.
+    In each of a few turns, lists are ordered by another part of the bitmaps, which
+    brings close sets together, and every set is compared with some neighbours from
+    other groups. Only sets of a list that are still in different groups are then
+    compared with each other, so a group of copies never forms its pairs.
     """
     info = stored(profile.where("n > 0").groupBy("digest").agg(F.first(F.struct("n", "bitmap", "folded")).alias("info")))
-    listed = Window.partitionBy("sign")
-    headed = lists.where("digest != head").select(F.col("head").alias("a"), F.col("digest").alias("b"))
-    first = _plausible(headed, info, percent).groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = _similar(first, texts, profile, size, percent)
-    groups = connected_components(links).toDF("digest", "group")
-    apart = (lists.join(groups, "digest", "left").withColumn("group", F.coalesce("group", "digest"))
-             .withColumn("mixed", F.min("group").over(listed) != F.max("group").over(listed)).where("mixed"))
-    apart = stored(apart.join(info, "digest").select("sign", "digest", "group", F.struct("info.n", "info.folded").alias("info")))
+    small = info.select("digest", "info.n", "info.folded")
+    links, apart = None, lists.withColumn("group", F.col("digest"))
+    for turn in range(TURNS):
+        ordered = Window.partitionBy("sign").orderBy(F.col("folded")[turn], "digest").rowsBetween(-NEIGHBOURS, -1)
+        me = F.struct("digest", "group", "n", "folded")
+        beside = (apart.join(small, "digest").withColumn("me", me).withColumn("before", F.collect_list("me").over(ordered))
+                  .select("digest", F.explode(F.filter("before", lambda x: (x["group"] != F.col("me.group"))
+                                                       & _close(x, F.col("me"), percent))["digest"]).alias("other")))
+        near = _plausible(beside.toDF("a", "b"), info, percent)
+        found = _similar(near, texts, profile, size, percent)
+        links = found if links is None else links.union(found)
+        apart = _apart(lists, links)
+        if found.isEmpty():
+            break
+    apart = apart.join(small, "digest").select("sign", "digest", "group", F.struct("n", "folded").alias("info"))
     x, y = apart.toDF("sign", "a", "group_a", "x"), apart.toDF("sign", "b", "group_b", "y")
     # The join itself passes on only pairs whose bitmaps are close.
-    differing = sum((F.bit_count(F.col("x.folded")[i].bitwiseXOR(F.col("y.folded")[i])) for i in range(BITMAP_BYTES // 8)),
-                    F.lit(0))
     across = x.join(y, "sign").where((F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b"))
-                                     & _alike(percent, differing))
+                                     & _close(F.col("x"), F.col("y"), percent))
     return links.union(_similar(_plausible(across.select("a", "b"), info, percent), texts, profile, size, percent))
 
 
@@ -271,10 +295,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
              .agg(F.count("n").alias("sets"), F.sum("to_scan").alias("to_scan")).toPandas())
     signer = _signer(size, percent, pair_limit(sizes, percent), elements[order], held[order])
     listed = Window.partitionBy("sign")
+    # Close copies share many keys. Lists with the same sets become one, named by what they hold.
     lists = stored(texts.mapInPandas(signer, "sign long, digest binary").repartition("sign")
                    .dropDuplicates(["sign", "digest"])
                    .withColumn("members", F.count("digest").over(listed))
-                   .withColumn("head", F.min("digest").over(listed)).where("members > 1"))
+                   .withColumn("held", F.bit_xor(F.xxhash64("digest")).over(listed)).where("members > 1")
+                   .select(F.col("held").alias("sign"), "digest").distinct())
     groups = connected_components(_links(lists, profile, texts, size, percent)).toDF("digest", "group")
     placed = (profile.select("id", "n", "digest").join(groups, "digest", "left")
               .withColumn("group", F.coalesce("group", "digest")))
