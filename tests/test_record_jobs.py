@@ -58,10 +58,12 @@ def _verify_in_python(lines: pd.DataFrame):
     return out
 
 
-def test_chain_verification_matches_python(spark, sf001):
+@pytest.mark.parametrize("segment", [1, 3, AU.SEGMENT_RECORDS])
+def test_chain_verification_matches_python(spark, sf001, segment):
     lines = pd.read_parquet(f"{sf001}/audit_lines.parquet")
     want = _verify_in_python(lines)
-    got = {r["chain_id"]: tuple(r) for r in R.chain_verification(spark, sf001).collect()}
+    stored = spark.read.parquet(f"{sf001}/audit_lines.parquet")
+    got = {r["chain_id"]: tuple(r) for r in AU.verify_chains(stored, segment).collect()}
     assert got == want
     assert sum(not v[2] for v in got.values()) > 0
 
@@ -118,6 +120,19 @@ def test_sealing_new_chains_from_genesis(spark):
     assert v["valid"] and v["n_records"] == 2
 
 
+def test_long_chain_is_sealed_over_many_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    try:
+        template = F.array(F.lit('{"kind":"call","prev_hash":"'), F.lit('","seq":'), F.lit("}"))
+        recs = spark.range(1000).select(F.when(F.col("id") < 900, "long").otherwise("short").alias("chain_id"),
+                                        (-F.col("id")).alias("_order"), F.lit("call").alias("kind"), template.alias("_template"))
+        lines = AU.seal_records(recs, None).select("chain_id", "line")
+        got = {r["chain_id"]: (r["n_records"], r["valid"]) for r in AU.verify_chains(lines, 70).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == {"long": (900, True), "short": (100, True)}
+
+
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+\.[\w.-]+")
 PHONE = re.compile(r"\b\d{10}\b")
 SSN = re.compile(r"\b\d{3}-\d{2}-\d{4}\b")
@@ -173,6 +188,18 @@ def test_append_job_keeps_stored_rows(spark, tmp_path):
     assert sorted(r["seq"] for r in spark.read.parquet(path).collect()) == [0, 1]
 
 
+def test_numbers_go_on_after_stored_entries_expired(spark, tmp_path):
+    ts = dt.datetime(2026, 7, 1)
+    entries = spark.createDataFrame([("U", "T1", ts, "user", "a"), ("U", "T2", ts, "user", "b")],
+                                    "user_id string, turn_id string, ts timestamp, kind string, content string")
+    # A store from before last numbers were kept: they are taken from its entries once.
+    path = str(tmp_path / "history")
+    entries.limit(1).withColumn("seq", F.lit(6)).select(*H.HISTORY_COLUMNS).write.parquet(path)
+    assert sorted(r["seq"] for r in R.append_history(spark, path, entries).collect()) == [0, 7]
+    spark.createDataFrame([], spark.read.parquet(path).schema).write.mode("overwrite").parquet(path)
+    assert sorted(r["seq"] for r in R.append_history(spark, path, entries).collect()) == [1, 8]
+
+
 def test_retention_job_rewrites_tables(spark, sf001, tmp_path):
     counts = {r["table_name"]: r for r in R.run_retention(spark, sf001, str(tmp_path)).collect()}
     kept = spark.read.parquet(str(tmp_path / "badge_swipes.parquet")).count()

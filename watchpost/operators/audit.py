@@ -1,15 +1,18 @@
 """Hash-chained audit log: reading, verifying, sealing and browsing records.
 
-Each chain is one triage turn. Verification is parallel: every record is
-checked against the previous record's stored hash with ``lag`` over a window
-partitioned by chain. Sealing is serial within a chain, so new records of a
-chain are folded with ``aggregate`` over the chain's (small) array of records.
+Each chain is one triage turn. Verification cuts chains into segments by their
+sequence numbers, so that many tasks share a long one, and compares the hashes
+at segment boundaries afterwards. Sealing is serial within a chain: one ordered
+pass that remembers only the last hash.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from watchpost.functions.canonical_json import canonical_body, record_template
 
 # Seed text whose SHA-256 is the prev_hash of every chain's first record.
 GENESIS_SEED = "genesis-p6-audit"
+# Sequence numbers of a chain that one task checks together.
+SEGMENT_RECORDS = 100_000
 AUDIT_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 AUDIT_TS_TEXT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
@@ -43,28 +48,40 @@ def read_audit_lines(lines: DataFrame) -> DataFrame:
         field("this_hash", "string").alias("this_hash"), "line")
 
 
-def verify_chains(lines: DataFrame) -> DataFrame:
+def verify_chains(lines: DataFrame, segment_records: int = SEGMENT_RECORDS) -> DataFrame:
     """Per chain: record count, validity, first bad position and last hash.
 
     A record is bad when its seq is not its position, its prev_hash is not the
     previous record's this_hash (the genesis hash first), or its this_hash is
-    not SHA-256 of prev_hash followed by its canonical body.
+    not SHA-256 of prev_hash followed by its canonical body. Within a segment
+    positions count from its first record; what comes before it is known from
+    one row per segment. Records without a seq come last.
     """
     read = read_audit_lines(lines)
-    records = (read.filter("parsed")
+    segment = F.coalesce(F.expr(f"seq div {int(segment_records)}"), F.lit(2**63 - 1))
+    records = (read.filter("parsed").withColumn("_segment", segment)
                    .withColumn("_body", canonical_body(F.col("line"))))
-    w = Window.partitionBy("chain_id").orderBy(F.col("seq").asc_nulls_last(), "line")
-    pos = (F.row_number().over(w) - 1).cast("long")
-    expected_prev = F.coalesce(F.lag("this_hash").over(w), genesis_hash())
+    w = Window.partitionBy("chain_id", "_segment").orderBy(F.col("seq").asc_nulls_last(), "line")
     recomputed = F.sha2(F.concat(F.coalesce("prev_hash", F.lit("")), "_body"), 256)
-    checked = (records.withColumn("_pos", pos)
-                      .withColumn("_bad", ~F.coalesce(F.col("seq") == F.col("_pos"), F.lit(False))
-                                  | ~F.coalesce(F.col("prev_hash") == expected_prev, F.lit(False))
-                                  | ~F.coalesce(F.col("this_hash") == recomputed, F.lit(False))))
-    per_chain = checked.groupBy("chain_id").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.min(F.when(F.col("_bad"), F.col("_pos"))).alias("first_bad_seq"),
-        F.max_by("this_hash", "_pos").alias("last_hash"))
+    placed = records.select(
+        "chain_id", "_segment", "seq", "prev_hash", "this_hash", (F.col("this_hash") == recomputed).alias("_hashed"),
+        (F.row_number().over(w) - 1).cast("long").alias("_at"), F.first("seq").over(w).alias("_start"),
+        F.coalesce(F.lag("this_hash").over(w), genesis_hash()).alias("_expected"))
+    follows = (F.col("prev_hash") == F.col("_expected")) & (F.try_subtract("seq", "_at") == F.col("_start"))
+    good = F.coalesce(F.col("_hashed") & ((F.col("_at") == 0) | follows), F.lit(False))
+    segments = placed.groupBy("chain_id", "_segment").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.when(~good, F.col("_at"))).alias("_bad"),
+        F.min_by("seq", "_at").alias("_start"), F.min_by("prev_hash", "_at").alias("_prev"),
+        F.max_by("this_hash", "_at").alias("_last"))
+    chain = Window.partitionBy("chain_id").orderBy("_segment")
+    before = F.coalesce(F.sum("_n").over(chain.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    joined = segments.withColumn("_before", before).withColumn(
+        "_expected", F.coalesce(F.lag("_last").over(chain), genesis_hash()))
+    continues = F.coalesce((F.col("_start") == F.col("_before")) & (F.col("_prev") == F.col("_expected")), F.lit(False))
+    per_chain = joined.groupBy("chain_id").agg(
+        F.sum("_n").alias("n_records"),
+        F.min(F.col("_before") + F.when(continues, F.col("_bad")).otherwise(0)).alias("first_bad_seq"),
+        F.max_by("_last", "_segment").alias("last_hash"))
     unparsed = read.groupBy("chain_id").agg(F.count_if(~F.col("parsed")).alias("_n_bad_lines"))
     return (unparsed.join(per_chain, "chain_id", "left")
                     .select("chain_id", F.coalesce("n_records", F.lit(0)).alias("n_records"),
@@ -143,37 +160,37 @@ def new_records(events: DataFrame, verdicts: DataFrame, decisions: DataFrame,
                     "kind", record_template(base, args).alias("_template"))
 
 
+SEALED_RECORDS = "chain_id string, seq long, kind string, prev_hash string, this_hash string, line string"
+
+
+def _seal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Link records that arrive in chain order; only the last hash is carried on."""
+    chain, seq, prev = object(), 0, ""
+    for rows in batches:
+        sealed = []
+        for name, kind, (start, middle, end), first_seq, tail in zip(
+                rows["chain_id"], rows["kind"], rows["_template"], rows["_next_seq"], rows["_tail_hash"]):
+            if name != chain:
+                chain, seq, prev = name, int(first_seq), tail
+            body = f"{start}{prev}{middle}{seq}{end}"
+            this = hashlib.sha256((prev + body).encode()).hexdigest()
+            sealed.append((name, seq, kind, prev, this, f'{body[:-1]},"this_hash":"{this}"}}'))
+            seq, prev = seq + 1, this
+        yield pd.DataFrame(sealed, columns=["chain_id", "seq", "kind", "prev_hash", "this_hash", "line"])
+
+
 def seal_records(records: DataFrame, stored_lines: DataFrame | None) -> DataFrame:
     """Append new records to their chains, continuing from the stored tails.
 
     Each chain's new records (ordered by ``_order``) get seq numbers after the
-    stored tail and SHA-256 links; the hash fold runs per chain inside Spark.
+    stored tail and SHA-256 links. A chain may be of any length.
     Returns chain_id, seq, kind, prev_hash, this_hash and the JSON line to append.
     """
-    grouped = records.groupBy("chain_id").agg(
-        F.sort_array(F.collect_list(F.struct("_order", "kind", "_template"))).alias("_recs"))
     if stored_lines is not None:
-        grouped = grouped.join(chain_tails(stored_lines), "chain_id", "left")
+        records = records.join(chain_tails(stored_lines), "chain_id", "left")
     else:
-        grouped = grouped.withColumn("_next_seq", F.lit(None).cast("long")).withColumn(
-            "_tail_hash", F.lit(None).cast("string"))
-    start = F.coalesce(F.col("_next_seq"), F.lit(0)).cast("long")
-    tail = F.coalesce(F.col("_tail_hash"), genesis_hash())
-
-    def step(acc, r):
-        seq = start + F.size(acc)
-        prev = F.coalesce(F.try_element_at(acc, F.lit(-1))["this_hash"], tail)
-        text = r["_template"]
-        body = F.concat(text[0], prev, text[1], seq.cast("string"), text[2])
-        return F.array_append(acc, F.struct(
-            seq.cast("long").alias("seq"), r["kind"].alias("kind"), prev.alias("prev_hash"),
-            body.alias("_body"), F.sha2(F.concat(prev, body), 256).alias("this_hash")))
-
-    empty = F.array().cast("array<struct<seq:bigint,kind:string,prev_hash:string,"
-                           "_body:string,this_hash:string>>")
-    folded = grouped.select("chain_id", F.aggregate("_recs", empty, step).alias("_out"))
-    out = folded.select("chain_id", F.explode("_out").alias("r"))
-    line = F.concat(F.expr("substring(r._body, 1, length(r._body) - 1)"),
-                    F.lit(',"this_hash":"'), F.col("r.this_hash"), F.lit('"}'))
-    return out.select("chain_id", "r.seq", "r.kind", "r.prev_hash", "r.this_hash",
-                      line.alias("line"))
+        records = records.withColumns({"_next_seq": F.lit(None).cast("long"), "_tail_hash": F.lit(None).cast("string")})
+    return (records.select("chain_id", "_order", "kind", "_template", F.coalesce("_next_seq", F.lit(0)).alias("_next_seq"),
+                           F.coalesce("_tail_hash", genesis_hash()).alias("_tail_hash"))
+                   .repartition("chain_id").sortWithinPartitions("chain_id", "_order", "kind", "_template")
+                   .mapInPandas(_seal, SEALED_RECORDS))

@@ -29,8 +29,8 @@ def number_new_entries(store: DataFrame, entries: DataFrame) -> DataFrame:
     """Seq numbers for new entries: after the highest stored seq of their
     (user, turn), or from 0, in order of ts, kind, content.
 
-    Only the stored maxima (one row per turn) are joined to the new entries,
-    so stored rows are neither reread in full nor rewritten.
+    ``store`` needs ``user_id, turn_id, seq`` only, so a table of each turn's last
+    number serves as well as the entries themselves.
     """
     tails = store.groupBy("user_id", "turn_id").agg(F.max("seq").alias("_max"))
     w = Window.partitionBy("user_id", "turn_id").orderBy("ts", "kind", "content")

@@ -5,13 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from watchpost.operators import detect as D
 from watchpost.operators import incidents as I
 from watchpost.operators.normalize import (canonical_event_rows, canonical_events, canonical_log_rows,
-                                           canonical_logs)
+                                           canonical_logs, is_sentinel_log)
 from watchpost.schemas import CANDIDATE_COLUMNS
 from watchpost.sources.tables import read_table, table_path, write_csv_mirror, write_table
 
@@ -97,16 +97,30 @@ def incidents_table(spark: SparkSession, data_dir: str,
     return I.build_incidents(*feed_rows(spark, data_dir), zones_of(spark, data_dir), created_at)
 
 
+def write_canonical_logs(feed: DataFrame, path: str) -> dict[str, int]:
+    """Write the badge feed as canonical logs; ``rows_read`` and ``sentinels_dropped`` come from the same pass.
+
+    Both count rows as delivered, copies included.
+    """
+    seen = Observation("badge feed")
+    write_table(canonical_logs(feed.observe(seen, F.count(F.lit(1)).alias("rows_read"),
+                                            F.count_if(is_sentinel_log()).alias("sentinels_dropped"))), path)
+    return seen.get
+
+
 def run_feeds_to_incidents(spark: SparkSession, data_dir: str, out_dir: str,
                            created_at: dt.datetime | None = None) -> dict[str, str]:
     """Batch job: write canonical events and logs, overwrite the incidents table
     and its CSV mirror under ``out_dir``, building incidents from the written
-    canonical tables. Returns the paths written."""
+    canonical tables, and a one-row table of what was dropped from the badge
+    feed. Returns the paths written."""
     created_at = created_at or dt.datetime.now(dt.timezone.utc)
     paths = {name: os.path.join(out_dir, name) for name in
-             ("canonical_events", "canonical_logs", "incidents", "incidents_csv")}
+             ("canonical_events", "canonical_logs", "badge_feed_counts", "incidents", "incidents_csv")}
     write_table(events_of(spark, data_dir), paths["canonical_events"])
-    write_table(logs_of(spark, data_dir), paths["canonical_logs"])
+    counts = write_canonical_logs(read_table(spark, data_dir, "badge_swipes"), paths["canonical_logs"])
+    write_table(spark.range(1).select(*[F.lit(n).cast("long").alias(name) for name, n in counts.items()]),
+                paths["badge_feed_counts"])
     events = spark.read.parquet(paths["canonical_events"])
     logs = spark.read.parquet(paths["canonical_logs"])
     incidents = I.build_incidents(events, logs, zones_of(spark, data_dir), created_at)

@@ -108,12 +108,28 @@ def run_retention(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def append_history(spark: SparkSession, store_path: str, entries: DataFrame) -> DataFrame:
-    """Append entries to the history table at ``store_path`` without rewriting
-    stored rows; returns the rows appended."""
-    store = read_if_present(spark, store_path)
-    if store is None:
-        store = spark.createDataFrame([], "user_id string, turn_id string, seq int, "
-                                          "ts timestamp, kind string, content string")
-    new = H.number_new_entries(store, entries)
+    """Append entries to the history table at ``store_path``; returns the rows appended.
+
+    The last number of every turn is kept in a table beside the store, so an append
+    never reads stored entries, and numbers go on after old entries have expired.
+    Numbers are recorded before the entries: a job that breaks off in between leaves
+    a gap in a turn's numbers, never the same number twice.
+    """
+    numbers_path = store_path.rstrip("/") + "_last_numbers"
+
+    def record(rows: DataFrame) -> None:
+        last = rows.groupBy("user_id", "turn_id").agg(F.max("seq").alias("seq"))
+        last.write.mode("append").parquet(numbers_path)
+
+    numbers = read_if_present(spark, numbers_path)
+    if numbers is None:
+        stored = read_if_present(spark, store_path)
+        if stored is not None:
+            record(stored)
+            numbers = spark.read.parquet(numbers_path)
+        else:
+            numbers = spark.createDataFrame([], "user_id string, turn_id string, seq int")
+    new = materialize(H.number_new_entries(numbers, entries))
+    record(new)
     new.write.mode("append").parquet(store_path)
     return new
