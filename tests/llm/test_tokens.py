@@ -64,3 +64,11 @@ def test_token_file_round_trip(spark, tmp_path, id_type):
     assert [r.start for r in got] == np.cumsum([0, *(len(b) // 4 for _, b in want)])[:-1].tolist()
     huffman.write_token_file(encoded.limit(0), str(tmp_path / "empty"))
     assert huffman.read_token_file(spark, str(tmp_path / "empty")).count() == 0
+
+
+def test_large_ids_stay_exact_beside_a_missing_one(spark, tmp_path):
+    ids = [2**60 + 1, None, 2**62 + 3, -5]
+    tokens = spark.createDataFrame([(i, bytearray(b"\1\0\0\0")) for i in ids], "id long, ids binary").coalesce(1)
+    huffman.write_token_file(tokens, str(tmp_path / "file"))
+    got = huffman.read_token_file(spark, str(tmp_path / "file")).orderBy("start").collect()
+    assert [r.id for r in got] == [None, -5, 2**60 + 1, 2**62 + 3]

@@ -13,7 +13,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BITS = 20
@@ -108,6 +108,11 @@ def decode_blocks(payloads: list[bytes], bit_offsets: list[np.ndarray], n_ids: l
     return [rows.ravel()[:n] for rows, n in zip(np.split(out.T, cuts), n_ids)]
 
 
+def _whole_id(name: str) -> list[Column]:
+    """An id and whether it is known; pandas would turn a column with nulls into floats, which alter large ids."""
+    return [F.coalesce(name, F.lit(0)).alias(name), F.col(name).isNotNull().alias("known")]
+
+
 def _counter(id_type: str):
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1, np.int64)
@@ -139,9 +144,8 @@ def _encoder(code: Code, id_type: str):
                                          "bit_offsets", "payload"])
 
         for rows in parts:
-            known = rows["id"].notna()
-            for task, doc_id, some, ids in zip(rows["part"], rows["id"], known, rows["ids"]):
-                doc_ids.append(int(doc_id) if some else None)
+            for task, doc_id, known, ids in zip(rows["part"], rows["id"], rows["known"], rows["ids"]):
+                doc_ids.append(int(doc_id) if known else None)
                 texts.append(ids)
                 held += len(ids) // width
                 if held >= BLOCK_IDS:
@@ -168,7 +172,7 @@ def write_token_file(tokens: DataFrame, path: str, max_bits: int = MAX_BITS, id_
     table = pd.DataFrame({"symbol": symbols, "length": lengths})
     spark.createDataFrame(table, "symbol long, length long").coalesce(1).write.parquet(f"{path}/code")
     ordered = (tokens.select("id", "ids").repartitionByRange("id").sortWithinPartitions("id")
-               .withColumn("part", F.spark_partition_id()))
+               .select(*_whole_id("id"), "ids", F.spark_partition_id().alias("part")))
     ordered.mapInPandas(_encoder(Code(symbols, lengths), id_type), BLOCKS).write.parquet(f"{path}/blocks")
     sizes = spark.read.schema(BLOCKS).parquet(f"{path}/blocks").groupBy("part") \
         .agg(F.sum("n_ids")).orderBy("part").collect()  # a row for each task that wrote
@@ -185,10 +189,10 @@ def _decoder(code: Code):
                 some = rows.iloc[at:at + 16]
                 blocks = decode_blocks(list(some["payload"]), list(some["bit_offsets"]), list(some["n_ids"]),
                                        table, code.bits)
-                for ids, doc_ids, sizes, start in zip(blocks, some["doc_ids"], some["sizes"], some["start"]):
+                for ids, doc_ids, known, sizes, start in zip(blocks, some["doc_ids"], some["known"], some["sizes"], some["start"]):
                     ends = np.cumsum(sizes)
                     yield pd.DataFrame({
-                        "id": pd.array([None if pd.isna(d) else int(d) for d in doc_ids], "Int64"),
+                        "id": pd.arrays.IntegerArray(np.array(doc_ids, np.int64), ~np.array(known, bool)),
                         "start": start + ends - sizes, "n_ids": sizes,
                         "ids": [ids[a:b].tobytes() for a, b in zip(ends - sizes, ends)]})
 
@@ -202,5 +206,7 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     before = spark.read.schema("part int, before long").parquet(f"{path}/parts")
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks") \
         .join(F.broadcast(before), "part").withColumn("start", F.col("start") + F.col("before"))
-    return blocks.select("doc_ids", "sizes", "start", "n_ids", "bit_offsets", "payload") \
+    doc_ids = F.transform("doc_ids", lambda d: F.coalesce(d, F.lit(0))).alias("doc_ids")
+    known = F.transform("doc_ids", lambda d: d.isNotNull()).alias("known")
+    return blocks.select(doc_ids, known, "sizes", "start", "n_ids", "bit_offsets", "payload") \
         .mapInPandas(_decoder(code), "id long, start long, n_ids long, ids binary")

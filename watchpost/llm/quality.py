@@ -21,7 +21,13 @@ from watchpost.llm.storage import unused_name
 # Bounds of the labelled sample that a model is fitted on.
 MAX_TRAINING_DOCUMENTS = 4_000
 MAX_TRAINING_CHARS = 20_000_000
+MAX_TRAINING_LINES = 1_000_000
 THRESHOLD = 0.7
+# Bounds of what is worked on at a time: characters of texts, and entries of an array of lines.
+BATCH_CHARS = 4_000_000
+BATCH_ENTRIES = 1_000_000
+# Longer documents are fitted in stretches of this many lines.
+STRETCH_LINES = 1_000
 
 _UPPER = string.ascii_uppercase.encode()
 _DIGITS = string.digits.encode()
@@ -90,19 +96,28 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def line_chances(field: LineField, features: list[np.ndarray]) -> list[np.ndarray]:
-    """Chance of each line to be good, for a list of documents."""
-    order = sorted(range(len(features)), key=lambda i: -len(features[i]))
-    emission, inside = _padded([(features[i] - field.mean) / field.spread @ field.weights for i in order])
-    forward, back = _messages(emission, inside, field.pairs)
-    chances, place = _sigmoid(forward + back), np.argsort(order)
-    return [chances[:len(f), place[i]] for i, f in enumerate(features)]
+    """Chance of each line to be good, for a list of documents.
+
+    Documents of similar length share an array, which holds at most
+    `BATCH_ENTRIES` lines with padding, or one longer document.
+    """
+    order, chances, at = sorted(range(len(features)), key=lambda i: -len(features[i])), [None] * len(features), 0
+    while at < len(order):
+        some = order[at:at + max(1, BATCH_ENTRIES // len(features[order[at]]))]
+        emission, inside = _padded([(features[i] - field.mean) / field.spread @ field.weights for i in some])
+        forward, back = _messages(emission, inside, field.pairs)
+        for column, i in enumerate(some):
+            size = len(features[i])
+            chances[i] = _sigmoid(forward[:size, column] + back[:size, column])
+        at += len(some)
+    return chances
 
 
 def fit_field(features: list[np.ndarray], labels: np.ndarray, rounds: int = 150,
               rate: float = 0.05, decay: float = 1e-3) -> LineField:
     """Fit by gradient steps on the likelihood; a document's label holds for its lines."""
-    order = sorted(range(len(features)), key=lambda i: -len(features[i]))
-    features, labels = [features[i] for i in order], labels[order]
+    stretches = [(f[at:at + STRETCH_LINES], y) for f, y in zip(features, labels) for at in range(0, len(f), STRETCH_LINES)]
+    features, labels = zip(*sorted(stretches, key=lambda part: -len(part[0])))
     rows = np.concatenate(features)
     mean, spread = rows.mean(axis=0), rows.std(axis=0)
     constant = spread < 1e-9
@@ -111,6 +126,7 @@ def fit_field(features: list[np.ndarray], labels: np.ndarray, rounds: int = 150,
     sizes = np.array([len(f) for f in features])
     cuts = np.cumsum(sizes)[:-1]
     good = np.repeat(labels, sizes)
+    pair_labels, pair_weight = np.repeat(labels, sizes - 1), np.repeat(1 / np.sqrt(sizes), sizes - 1)
     weight = np.repeat(1 / np.sqrt(sizes), sizes)  # long documents count less than their lines
     theta = np.zeros(rows.shape[1] + 3)
     m, v = np.zeros_like(theta), np.zeros_like(theta)
@@ -123,7 +139,6 @@ def fit_field(features: list[np.ndarray], labels: np.ndarray, rounds: int = 150,
         r, s = forward[:-1].T[paired], (emission + back)[1:].T[paired]
         odds = np.stack([bad_good + s, good_bad + r, good_good + r + s, np.zeros_like(r)])
         chance = np.exp(odds - np.logaddexp.reduce(odds, axis=0))
-        pair_labels, pair_weight = np.repeat(labels, sizes - 1), np.repeat(1 / np.sqrt(sizes), sizes - 1)
         pairs = [((seen - c) * pair_weight).sum() for seen, c in zip((0, 0, pair_labels), chance)]
         grad = np.append(missed @ rows, pairs) / weight.sum() - decay * theta
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
@@ -134,28 +149,43 @@ def fit_field(features: list[np.ndarray], labels: np.ndarray, rounds: int = 150,
 def fit_on_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text", label_col: str = "quality",
                   max_documents: int = MAX_TRAINING_DOCUMENTS,
-                  max_chars: int = MAX_TRAINING_CHARS) -> LineField | None:
+                  max_chars: int = MAX_TRAINING_CHARS, max_lines: int = MAX_TRAINING_LINES) -> LineField | None:
     """Fit a field on labelled documents, chosen by a hash of their ids.
 
     At most ``max_documents`` are read, and of these as many as hold
-    ``max_chars`` characters. Rows without a label are left out. Without any
-    labelled document there is no model.
+    ``max_chars`` characters and ``max_lines`` lines. Rows without a label are
+    left out. Without any labelled document there is no model.
     """
     chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
               .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(max_documents))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
         .join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "id")
-    features, marks, chars = [], [], 0
+    features, marks, chars, lines = [], [], 0, 0
     for row in rows.toLocalIterator():
-        chars += len(row.text or "")
-        if features and chars > max_chars:
+        text = row.text or ""
+        chars, lines = chars + len(text), lines + text.count("\n") + 1
+        if features and (chars > max_chars or lines > max_lines):
             break
-        features.append(document_features(row.text)[0])
+        features.append(document_features(text)[0])
         marks.append(float(row.label))
     return fit_field(features, np.array(marks)) if features else None
 
 
+def _slices(texts: pd.Series) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of at most `BATCH_CHARS` characters or one longer text."""
+    some, chars = [], 0
+    for text in texts:
+        size = len(text or "") + 1
+        if some and chars + size > BATCH_CHARS:
+            yield some
+            some, chars = [], 0
+        some.append(text)
+        chars += size
+    if some:
+        yield some
+
+
 def quality_of(text: Column, field: LineField | None) -> Column:
     """Struct of ``score`` (0 to 1) and ``bad_lines`` (their places, from 0) for a text.
 
@@ -166,11 +196,11 @@ def quality_of(text: Column, field: LineField | None) -> Column:
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in parts:
             found = []
-            for at in range(0, len(texts), 512):
+            for some in _slices(texts):
                 if field is None:
-                    found += [(1.0, [])] * len(texts[at:at + 512])
+                    found += [(1.0, [])] * len(some)
                     continue
-                features, sizes = zip(*map(document_features, texts[at:at + 512]))
+                features, sizes = zip(*map(document_features, some))
                 found += [(float(np.average(p, weights=n)), np.flatnonzero(p < 0.5).tolist())
                           for p, n in zip(line_chances(field, features), sizes)]
             yield pd.DataFrame(found, columns=["score", "bad_lines"])
