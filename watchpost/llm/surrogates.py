@@ -1,7 +1,8 @@
 """Personal data replaced by keyed surrogates of the same type and format.
 
 E-mail addresses, phone, card and other numbers, IP addresses, keys, passwords
-and names with a title are found by pattern. The same entity gets the same
+and names with a title are found by pattern. A person named once with title and
+full name is also found where the document goes on without the title. The same entity gets the same
 surrogate in every document, however it is written, and different entities get
 different ones.
 """
@@ -15,10 +16,14 @@ from watchpost.session import materialize
 
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|г-жа|госпожа"
 MALE_TITLES = "Mr|Herr|Señor|Sr|Monsieur|г-н|господин"
-FEMALE_NAMES = ["Alice", "Berta", "Clara", "Diana", "Elena", "Frida", "Greta", "Helen"]
-MALE_NAMES = ["Aaron", "Bruno", "Carlo", "David", "Emil", "Felix", "Georg", "Henri"]
-FEMALE_NAMES_CYRILLIC = ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"]
-MALE_NAMES_CYRILLIC = ["Антон", "Борис", "Виктор", "Денис", "Иван", "Максим", "Олег", "Павел"]
+FEMALE_NAMES = ["Alice", "Berta", "Clara", "Diana", "Elena", "Frida", "Greta", "Helen",
+                "Irene", "Julia", "Karin", "Laura", "Marta", "Nadia", "Petra", "Rosa"]
+MALE_NAMES = ["Aaron", "Bruno", "Carlo", "David", "Emil", "Felix", "Georg", "Henri",
+              "Ivan", "Jonas", "Karl", "Lukas", "Martin", "Nils", "Oskar", "Paul"]
+FEMALE_NAMES_CYRILLIC = ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга",
+                         "Алла", "Галина", "Жанна", "Лариса", "Полина", "Раиса", "Софья", "Юлия"]
+MALE_NAMES_CYRILLIC = ["Антон", "Борис", "Виктор", "Денис", "Иван", "Максим", "Олег", "Павел",
+                       "Артём", "Глеб", "Егор", "Илья", "Кирилл", "Никита", "Роман", "Степан"]
 SYLLABLES = ["ba", "do", "fe", "gi", "ka", "lo", "me", "ni", "po", "ra", "se", "ti", "vo", "wa", "zu", "ru"]
 SYLLABLES_CYRILLIC = ["ба", "до", "фе", "ги", "ка", "ло", "ме", "ни", "по", "ра", "се", "ти", "во", "ву", "зу", "ру"]
 
@@ -60,6 +65,11 @@ def canonical_entity(entity: Column, kind: Column) -> Column:
             .when(kind == "person", F.regexp_replace(entity, r"^(\S+?)\.? ", "$1 ")).otherwise(entity))
 
 
+def _bound(value: Column, body) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _word(seed: Column, at: int, words: list[str]) -> Column:
     """One of 8 or 16 words, chosen by a hexadecimal digit of the seed."""
     place = F.conv(F.substring(seed, at, 1), 16, 10).cast("int")
@@ -70,16 +80,26 @@ def _person(entity: Column, key: str, attempt: Column) -> Column:
     """Title, a given name of its gender, and a made-up family name, all in the entity's script.
 
     Every word has its own seed, so that a family name stays the same with and without a given name.
+    A further ``attempt`` makes up another given name, and another family name only where it stands alone.
     """
     words = F.split(entity, " ")
-    cyrillic, female = entity.rlike(r"\p{IsCyrillic}"), entity.rlike(rf"^(?:{FEMALE_TITLES})[. ]")
-    seed = lambda word: F.sha2(F.concat_ws("|", F.lit(key), F.lit("name"), word, attempt), 256)
-    given = seed(F.element_at(words, 2))
-    family = seed(F.element_at(words, -1))
-    part = lambda at: F.when(cyrillic, _word(family, at, SYLLABLES_CYRILLIC)).otherwise(_word(family, at, SYLLABLES))
-    given = (F.when(cyrillic & female, _word(given, 1, FEMALE_NAMES_CYRILLIC)).when(cyrillic, _word(given, 1, MALE_NAMES_CYRILLIC))
-             .when(female, _word(given, 1, FEMALE_NAMES)).otherwise(_word(given, 1, MALE_NAMES)))
-    return F.concat_ws(" ", words[0], F.when(F.size(words) > 2, given), F.initcap(F.concat(*map(part, range(2, 8)))))
+    seed = lambda word, again: F.sha2(F.concat_ws("|", F.lit(key), F.lit("name"), word, again), 256)
+    full = F.size(words) > 2
+    parts = F.struct(
+        words[0].alias("title"), full.alias("full"), entity.rlike(r"\p{IsCyrillic}").alias("cyrillic"),
+        entity.rlike(rf"^(?:{FEMALE_TITLES})[. ]").alias("female"), attempt.alias("attempt"), seed(F.element_at(words, 2), attempt).alias("given"),
+        seed(F.element_at(words, -1), F.when(full, F.lit(0)).otherwise(attempt)).alias("family"))
+
+    def name(p: Column) -> Column:
+        part = lambda of, at: F.when(p["cyrillic"], _word(of, at, SYLLABLES_CYRILLIC)).otherwise(_word(of, at, SYLLABLES))
+        made_up = lambda of, n: F.initcap(F.concat(*[part(of, at) for at in range(2, 2 + n)]))
+        given = (F.when(p["attempt"] > 0, made_up(p["given"], 4))
+                 .when(p["cyrillic"] & p["female"], _word(p["given"], 1, FEMALE_NAMES_CYRILLIC))
+                 .when(p["cyrillic"], _word(p["given"], 1, MALE_NAMES_CYRILLIC))
+                 .when(p["female"], _word(p["given"], 1, FEMALE_NAMES)).otherwise(_word(p["given"], 1, MALE_NAMES)))
+        return F.concat_ws(" ", p["title"], F.when(p["full"], given), made_up(p["family"], 6))
+
+    return _bound(parts, name)
 
 
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
@@ -91,9 +111,15 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     secret may have too few letters for another surrogate of its length, so it
     grows by a letter with every attempt.
     """
-    kind = kind_of(entity)
-    canon = canonical_entity(entity, kind)
-    seed = F.sha2(F.concat_ws("|", F.lit(key), kind, canon, attempt), 256)
+    known = _bound(F.struct(entity.alias("entity"), kind_of(entity).alias("kind"), attempt.alias("attempt")), lambda e: F.struct(
+        e["entity"].alias("entity"), e["kind"].alias("kind"), e["attempt"].alias("attempt"),
+        canonical_entity(e["entity"], e["kind"]).alias("canon")))
+    seeded = _bound(known, lambda e: F.struct(
+        e.alias("of"), F.sha2(F.concat_ws("|", F.lit(key), e["kind"], e["canon"], e["attempt"]), 256).alias("seed")))
+    return _bound(seeded, lambda s: _surrogate(s["of"]["entity"], s["of"]["kind"], s["of"]["canon"], s["of"]["attempt"], s["seed"], key))
+
+
+def _surrogate(entity: Column, kind: Column, canon: Column, attempt: Column, seed: Column, key: str) -> Column:
     numbers = F.translate(seed, "abcdef", "072583")
     letters = F.translate(seed, "0123456789abcdef", "bcdfghjkmnprstvz")
     chars = lambda text: F.array_join(F.transform(F.split(text, ""), lambda c, i: (
@@ -109,7 +135,8 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     mail = F.concat(chars(F.substring_index(canon, "@", 1)), F.substring(letters, 50, 6), F.lit("@example.org"))
     return (F.when(kind == "email", mail).when(kind == "number", number)
             .when(kind == "ip", F.concat_ws(".", octet(1), octet(3), octet(5), octet(7)))
-            .when(kind == "person", _person(canon, key, attempt))
+            .when(kind == "person", F.regexp_replace(_person(canon, key, attempt), "^([^ ]+)",
+                                                     F.when(entity.rlike(r"^\S+\. "), "$1.").otherwise("$1")))
             .when(entity.startswith("AKIA"), F.concat(F.lit("AKIA"), chars(F.substring(entity, 5, 16))))
             .otherwise(F.concat(chars(entity), F.substring(letters, F.lit(1), attempt))))
 
@@ -152,11 +179,31 @@ def clashing_entities(entities: DataFrame, key: str) -> DataFrame | None:
         waiting, attempt = lost, attempt + 1
 
 
+def _untitled(text: Column, found: Column, new_name) -> Column:
+    """``text`` with the surrogates of persons where their full or family names stand without a title.
+
+    Only persons that the document names in full with a title are known; those
+    with a family name alone could be common words. Mentions after a title have
+    been replaced before.
+    """
+    persons = F.array_distinct(F.filter(found, lambda e: e.rlike(rf"^{PERSON}$") & (F.size(F.split(e, " ")) > 2)))
+    whole = lambda name: F.concat(F.lit(r"(?<!\p{L})"), name, F.lit(r"(?!\p{L})"))
+    words = lambda e, n: F.array_join(F.slice(F.split(e, " "), -n, n), " ")
+
+    def named(done: Column, pair: Column) -> Column:
+        old, new = pair["old"], pair["new"]
+        return F.regexp_replace(F.regexp_replace(done, whole(words(old, 2)), words(new, 2)), whole(words(old, 1)), words(new, 1))
+
+    pairs = F.transform(persons, lambda e: F.struct(e.alias("old"), new_name(e).alias("new")))
+    return F.aggregate(pairs, text, named)
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text",
                           count_col: str = "n_replaced") -> DataFrame:
     """The documents with surrogates in ``text`` and the number of replaced entities in ``count_col``.
 
     All other columns stay. Null texts stay null, with no entity replaced.
+    Mentions of a person without a title are replaced but not counted.
     ``key`` makes surrogates repeatable; without it they can't be traced back.
     """
     text = F.col(text_col)
@@ -181,6 +228,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         return F.array_join(F.flatten(parts), "")
 
     lines = F.transform(F.split("text", "\n"), lambda line: F.when(line.rlike(HINT), rewritten(line)).otherwise(line))
-    replaced = F.when(F.size("found") > 0, F.array_join(lines, "\n")).otherwise(F.col("text"))
+    titled = F.array_join(lines, "\n")
+    replaced = F.when(F.size("found") > 0, _untitled(titled, F.col("found"), lambda e: surrogate(e, key, attempt(e)))).otherwise(F.col("text"))
     out = [replaced.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns if c != count_col]
     return rows.select(*out, F.greatest(F.size("found"), F.lit(0)).alias(count_col))
