@@ -120,3 +120,30 @@ def test_badge_upload_keeps_supplied_reasons_and_original_cells(spark, tmp_path)
     assert {tuple(r[1:]) for r in bad.collect()} == set(rows[2:])
     with pytest.raises(ValueError, match="reason"):
         PV.run_badge_upload(upload.drop("reason"), str(tmp_path / "other"))
+
+
+def test_uploads_keep_supplied_texts_and_original_cells(spark, tmp_path):
+    # Made-up export records; the repeated one is two events.
+    good = ("2026-07-01 10:00:00", "S1", "S1::ZONE-D", "intrusion", "0.9", "CAM1", "Door forced")
+    bad = ("2026-07-01 10:00:00", "S1", "Z", "person", "high", "CAM1", None)
+    rows = [good, good, (*good[:6], " "), (*good[:5], None, None), bad]
+    columns = "ts string, site string, zone string, kind string, conf string, device string, description string"
+    spark.createDataFrame(rows, columns).coalesce(1).write.parquet(str(tmp_path / "camera"))
+    badge = [("2026-07-01 10:00:00", "S1", "Z", "fail", "U1", reason) for reason in ("not_found", "expired", None, "lost")]
+    spark.createDataFrame(badge, "ts string, site string, zone string, result string, user string, reason string") \
+        .coalesce(1).write.parquet(str(tmp_path / "badge"))
+    zones = spark.createDataFrame([("S1::ZONE-D", "S1", "Vault", True)], "zone_id string, site_id string, zone_name string, restricted boolean")
+    uploads = [spark.read.parquet(str(tmp_path / name)) for name in ("camera", "badge")]
+    events, logs = V.validate_vendor_events(uploads[0]), V.validate_vendor_access(uploads[1])
+    assert "ExistingRDD" not in events._jdf.queryExecution().toString()  # the upload is not copied
+    kept = V.kept_rows(events).collect()
+    assert sorted(r.description or "" for r in kept) == ["", "Camera CAM1 detected anomaly in S1::ZONE-D.", "Door forced", "Door forced"]
+    assert {r.event_id for r in kept} == {r.event_id for r in V.kept_rows(events).collect()} and len({r.event_id for r in kept}) == 4
+    assert sorted(r.reason for r in V.kept_rows(logs).collect()) == ["expired", "revoked", "unknown_badge"]
+    out = str(tmp_path / "out")
+    counts = {(r.upload, r.reason): r.n for r in PV.run_upload_to_incidents(*uploads, zones, out).collect()}
+    assert counts == {("camera", "kept"): 4, ("camera", "bad_confidence"): 1, ("badge", "kept"): 3, ("badge", "bad_value_reason"): 1}
+    rejected = spark.read.parquet(f"{out}/camera/rejected").collect()
+    assert [(r.reject_reason, tuple(r.cells)) for r in rejected] == [("bad_confidence", bad)]
+    incidents = spark.read.parquet(f"{out}/incidents")
+    assert incidents.filter("rule = 'intrusion_restricted'").count() == 4

@@ -7,6 +7,7 @@ per row, and kept and rejected rows are two filters of the same frame.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,21 +75,39 @@ def _first_failure(checks: list[tuple[str, Column]]) -> Column:
     return expr.otherwise(F.lit(None))
 
 
-def row_ids(prefix: str, cols: list[str]) -> Column:
-    """An id unique per row, repeats included: a hash of the row's values plus
-    its position in the checkpointed upload. Copies of one row, however many,
-    never meet in one task."""
-    key = F.sha2(F.to_json(F.struct(*cols)), 256)
-    return F.concat(F.lit(prefix), F.substring(key, 1, 16), F.lit("-"),
-                    F.monotonically_increasing_id().cast("string"))
+def located_rows(df: DataFrame) -> DataFrame:
+    """The upload with ``_cells``, its record as delivered, and ``_row``, which tells rows apart, repeats included.
+
+    Rows of Parquet files are known by file and position. Other sources have no
+    stable position, so their rows are checkpointed and numbered.
+    """
+    cells = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    try:
+        place = F.concat_ws("|", "_metadata.file_path", F.col("_metadata.row_index").cast("string"))
+        placed = df.select("*", cells.alias("_cells"), place.alias("_place"))
+    except AnalysisException:
+        placed = materialize(df).select("*", cells.alias("_cells"), F.monotonically_increasing_id().cast("string").alias("_place"))
+    return placed.withColumn("_row", F.sha2(F.concat_ws("|", "_place", F.to_json("_cells")), 256)).drop("_place")
+
+
+def row_id(prefix: str) -> Column:
+    return F.concat(F.lit(prefix), F.substring("_row", 1, 32))
+
+
+def supplied(df: DataFrame, column: str) -> Column:
+    """Text of a column that an upload may bring; null where it is absent or blank."""
+    return F.when(~is_blank(column), F.col(column).cast("string")) if column in df.columns else F.lit(None).cast("string")
 
 
 def validate_vendor_events(df: DataFrame, column_map: dict[str, str] = VENDOR_EVENT_COLUMNS,
                            value_map: dict[str, str] = VENDOR_EVENT_VALUES) -> DataFrame:
-    """Every input row with ``reject_reason`` (null when kept) and canonical columns."""
-    mapped = map_columns(df, column_map)
-    require_columns(mapped, REQUIRED_EVENT_COLUMNS, "vendor camera upload")
-    mapped = materialize(mapped)
+    """Every input row with ``reject_reason`` (null when kept) and canonical columns.
+
+    A description that the upload brings is kept; others are made from the row.
+    ``_cells`` holds the record as delivered.
+    """
+    require_columns(map_columns(df, column_map), REQUIRED_EVENT_COLUMNS, "vendor camera upload")
+    mapped = map_columns(located_rows(df), column_map)
     raw_type = F.col("event_type").cast("string")
     ts = parse_timestamp(F.col("event_timestamp").cast("string"))
     conf = parse_decimal(F.col("confidence_score").cast("string"))
@@ -102,15 +121,14 @@ def validate_vendor_events(df: DataFrame, column_map: dict[str, str] = VENDOR_EV
         ("bad_value_event_type", ~F.coalesce(etype.isin(*LEGAL_EVENT_TYPES), F.lit(False)))])
     device = F.col("device_id") if "device_id" in mapped.columns else F.lit(None).cast("string")
     extras = [c for c in mapped.columns if c not in
-              (*REQUIRED_EVENT_COLUMNS, "device_id", "event_id", "anomaly", "description")]
-    id_cols = mapped.columns
+              (*REQUIRED_EVENT_COLUMNS, "device_id", "event_id", "anomaly", "description", "_row")]
     out = mapped.select(
-        row_ids("VEV-", id_cols).alias("event_id"),
+        row_id("VEV-").alias("event_id"),
         F.col("site_id").cast("string").alias("site_id"),
         F.col("zone_id").cast("string").alias("zone_id"), device.alias("device_id"),
         ts.alias("event_timestamp"), etype.alias("event_type"), conf.alias("confidence_score"),
         (etype == "anomaly").alias("anomaly"),
-        event_description(device, etype, F.col("zone_id")).alias("description"),
+        F.coalesce(supplied(mapped, "description"), event_description(device, etype, F.col("zone_id"))).alias("description"),
         *extras, raw_type.alias("_raw_value"), reason.alias("reject_reason"))
     return out
 
@@ -120,38 +138,45 @@ EVENT_OUTPUT = ["event_id", "site_id", "zone_id", "device_id", "event_timestamp"
 
 
 def kept_rows(validated: DataFrame) -> DataFrame:
-    return validated.filter(F.col("reject_reason").isNull()).drop("reject_reason", "_raw_value")
+    return validated.filter(F.col("reject_reason").isNull()).drop("reject_reason", "_raw_value", "_cells")
 
 
 def rejected_rows(validated: DataFrame) -> DataFrame:
-    return validated.filter(F.col("reject_reason").isNotNull())
+    """Rejected records as delivered: ``reject_reason, cells``."""
+    return validated.filter(F.col("reject_reason").isNotNull()).select("reject_reason", F.col("_cells").alias("cells"))
 
 
 def validate_vendor_access(df: DataFrame, column_map: dict[str, str] = VENDOR_ACCESS_COLUMNS,
-                           value_map: dict[str, str] = VENDOR_ACCESS_VALUES) -> DataFrame:
-    """Every badge-export row with ``reject_reason`` (null when kept) and canonical columns."""
-    mapped = map_columns(df, column_map)
-    require_columns(mapped, REQUIRED_ACCESS_COLUMNS, "vendor badge upload")
-    mapped = materialize(mapped)
+                           value_map: dict[str, str] = VENDOR_ACCESS_VALUES,
+                           reason_map: dict[str, str] = VENDOR_REASONS) -> DataFrame:
+    """Every badge-export row with ``reject_reason`` (null when kept) and canonical columns.
+
+    A reason that the upload brings is mapped and validated; where there is
+    none, it follows from the result. ``_cells`` holds the record as delivered.
+    """
+    require_columns(map_columns(df, column_map), REQUIRED_ACCESS_COLUMNS, "vendor badge upload")
+    mapped = map_columns(located_rows(df), column_map)
     raw = F.col("access_result").cast("string")
     ts = parse_timestamp(F.col("log_timestamp").cast("string"))
     result = map_value(raw, value_map)
     missing = F.lit(False)
     for c in REQUIRED_ACCESS_COLUMNS:
         missing = missing | is_blank(c)
+    given = map_value(supplied(mapped, "reason"), reason_map)
     reason = _first_failure([
         ("missing_required", missing), ("bad_timestamp", ts.isNull()),
         ("bad_value_access_result",
-         ~F.coalesce(result.isin(*LEGAL_ACCESS_RESULTS), F.lit(False)))])
+         ~F.coalesce(result.isin(*LEGAL_ACCESS_RESULTS), F.lit(False))),
+        ("bad_value_reason", ~F.coalesce(given.isin(*LEGAL_REASONS), F.lit(True)))])
     user = F.col("user_id") if "user_id" in mapped.columns else F.lit(None).cast("string")
     extras = [c for c in mapped.columns if c not in
-              (*REQUIRED_ACCESS_COLUMNS, "user_id", "log_id", "reason")]
+              (*REQUIRED_ACCESS_COLUMNS, "user_id", "log_id", "reason", "_row")]
     return mapped.select(
-        row_ids("VLG-", mapped.columns).alias("log_id"),
+        row_id("VLG-").alias("log_id"),
         F.col("site_id").cast("string").alias("site_id"),
         F.col("zone_id").cast("string").alias("zone_id"), ts.alias("log_timestamp"),
         user.alias("user_id"), result.alias("access_result"),
-        lookup(REASON_OF_RESULT, result).alias("reason"), *extras,
+        F.coalesce(given, lookup(REASON_OF_RESULT, result)).alias("reason"), *extras,
         raw.alias("_raw_value"), reason.alias("reject_reason"))
 
 

@@ -58,14 +58,13 @@ def adapt_upload(df: DataFrame, validate, out_dir: str | None = None,
                  value_reason: str = "bad_value_event_type") -> tuple[DataFrame, DataFrame]:
     """Validate one upload: kept rows and counts by reason. An upload with no
     columns or no rows gives no rows and an ``empty`` reason; rejected rows are
-    written with their reason when ``out_dir`` is given."""
+    written as delivered, with their reason, when ``out_dir`` is given."""
     spark = df.sparkSession
     if not df.columns or df.limit(1).count() == 0:
         return None, V.empty_upload_counts(spark)
     validated = validate(df)
     if out_dir:
-        write_table(V.rejected_rows(validated).drop("_raw_value"),
-                    os.path.join(out_dir, "rejected"))
+        write_table(V.rejected_rows(validated), os.path.join(out_dir, "rejected"))
         write_table(V.reject_report(validated, value_reason=value_reason), os.path.join(out_dir, "reject_report"))
     return V.kept_rows(validated), V.reason_counts(validated)
 
