@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from watchpost.llm import exact_dedup, line_dedup, simhash
+from watchpost.llm import components, exact_dedup, line_dedup, simhash
 from watchpost.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, digest string, row string"
@@ -46,6 +46,14 @@ def test_close_fingerprints_are_linked_for_any_number_of_blocks(spark, monkeypat
         assert got == group
 
 
+def test_fingerprint_tables_are_not_collected_on_the_driver(spark):
+    prints = spark.createDataFrame([(1,), (3,), (1 << 40,)], "fp long")
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "e f g h")], "doc_id long, text string")
+    links = prints.select("fp", F.lit(1).alias("v")).toDF("u", "v")
+    for found in (simhash.link_fingerprints(prints), components._to_lowest(links, True), simhash.near_duplicates(docs)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_document_of_each_near_duplicate_group_stays(spark):
     text = " ".join(f"word{i}" for i in range(400))
     rows = [(2, text), (1, text + " more"), (3, "quite another text of a few words"), (4, None), (5, " "), (None, "x y")]
