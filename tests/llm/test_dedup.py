@@ -50,7 +50,8 @@ def test_fingerprint_tables_are_not_collected_on_the_driver(spark):
     prints = spark.createDataFrame([(1,), (3,), (1 << 40,)], "fp long")
     docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "e f g h")], "doc_id long, text string")
     links = prints.select("fp", F.lit(1).alias("v")).toDF("u", "v")
-    for found in (simhash.link_fingerprints(prints), components._to_lowest(links, True), simhash.near_duplicates(docs)):
+    for found in (simhash.link_fingerprints(prints), components._to_lowest(links, True), simhash.near_duplicates(docs),
+                  simhash.drop_near_duplicates(docs)):
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
