@@ -42,6 +42,21 @@ def test_bitmaps_differ_no_more_than_their_sets():
         assert 0 < found <= len(np.setxor1d(x, y)) and not set_similarity.differing_bits(*[set_similarity._bitmap(x)] * 2)
 
 
+def test_wide_bitmaps_tell_long_unlike_sets_apart(spark):
+    rng = np.random.default_rng(5)
+    pool = np.unique(rng.integers(0, 2**64, 7000, np.uint64))
+    pairs = [(pool[:4000], pool[2000:6000]), (pool[:4000], pool[100:4100])]  # a third and 95 percent of their union shared
+    rows = [[(len(s), set_similarity._folded(set_similarity._bitmap(s)).tolist(), set_similarity._wide(s).tolist())
+             for s in pair] for pair in pairs]
+    side = "struct<n: long, folded: array<long>, wide: array<long>>"
+    sets = spark.createDataFrame(rows, f"x {side}, y {side}")
+    x, y = sets["x"], sets["y"]
+    close = sets.select(set_similarity._close(x, y, 85),
+                        set_similarity._close(x, y, 85, "wide", set_similarity.WIDE_BYTES)).collect()
+    assert [tuple(r) for r in close] == [(True, False), (True, True)]
+    assert set_similarity._wide(pool[:256]) is None and set_similarity._wide(pool[:257]) is not None
+
+
 def plain_groups(docs, size, percent):
     sets = {}
     for i, text in docs:
