@@ -121,22 +121,26 @@ def embed_documents(docs: DataFrame, encoder=None, dim: int = 384) -> DataFrame:
 def nearest_in_block(q: pd.DataFrame, d: pd.DataFrame, n: int, skip_self: bool) -> pd.DataFrame:
     """The ``n`` most similar documents of a block for each of its queries.
 
-    Scores are formed for a slice of queries at a time. Those near the cut are
-    computed again one by one, so that equal vectors score exactly alike and
-    ties go to the lower document id.
+    Scores are formed for a slice of queries at a time, in single precision, which
+    takes about half the time. Those within its error of the cut are computed again one by
+    one in doubles, so that equal vectors score exactly alike and ties go to the
+    lower document id.
     """
     d = d.iloc[np.argsort(d["doc_id"].to_numpy(), kind="stable")]
     q_ids, d_ids = q["query_id"].to_numpy(), d["doc_id"].to_numpy()
     qm = np.vstack(q["qvec"].to_numpy()).astype(np.float64)
     dm = np.vstack(d["dvec"].to_numpy()).astype(np.float64)
     qn, dn = (np.sqrt(np.einsum("ij,ij->i", m, m)) + NORM_EPS for m in (qm, dm))
+    q_units, d_units = ((m / norms[:, None]).astype(np.float32) for m, norms in ((qm, qn), (dm, dn)))
+    # Twice the greatest error of a product of unit vectors, and some for their own rounding.
+    error = 2 * (qm.shape[1] + 4) * float(np.finfo(np.float32).eps)
     found, cut = [], max(0, len(d) - n)
     for at in range(0, len(q), QUERY_SLICE):
         part = slice(at, at + QUERY_SLICE)
-        scores = qm[part] @ dm.T / np.outer(qn[part], dn)
+        scores = q_units[part] @ d_units.T
         if skip_self:
             scores[q_ids[part, None] == d_ids] = -np.inf
-        least = np.partition(scores, cut, axis=1)[:, cut] - 1e-12
+        least = np.partition(scores, cut, axis=1)[:, cut] - error
         row, col = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
         exact = np.einsum("ij,ij->i", qm[part][row], dm[col]) / (qn[part][row] * dn[col])
         order = np.lexsort((col, -exact, row))
