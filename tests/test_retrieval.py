@@ -45,6 +45,16 @@ def test_mmr_matches_numpy_loop(spark):
     assert got == expected
 
 
+def test_pools_share_vectors_and_may_differ_in_length(spark):
+    pools = [(q, i + 1, d, 1.0 - i / 10, 0.5) for q in range(600) for i, d in enumerate(("a", "b", "c") if q % 2 else ("x", "y"))]
+    boosted = spark.createDataFrame(pools, "query_id long, rank int, doc_id string, relevance double, score double")
+    vectors = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [1.0, 0.0]), ("c", [0.0, 1.0]), ("x", [1.0]), ("y", [2.0])],
+                                    "doc_id string, embedding array<float>")
+    assert RT.pool_vectors(boosted.selectExpr("*", "0 AS _g"), vectors).count() == 5
+    got = {(r.query_id, r.rank): r.doc_id for r in RT.mmr_rerank(boosted, vectors, 3).collect()}
+    assert got == {(q, i + 1): d for q in range(600) for i, d in enumerate("acb" if q % 2 else "xy")}
+
+
 def test_top_n_ties_go_to_lower_doc_id(spark):
     q = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, embedding array<float>")
     d = spark.createDataFrame([(i, [1.0, 0.0]) for i in (9, 3, 5)] + [(7, [0.0, 1.0])],

@@ -122,9 +122,9 @@ def nearest_in_block(q: pd.DataFrame, d: pd.DataFrame, n: int, skip_self: bool)
     """The ``n`` most similar documents of a block for each of its queries.
 
     Scores are formed for a slice of queries at a time, in single precision, which
-    takes about half the time. Those within its error of the cut are computed again one by
-    one in doubles, so that equal vectors score exactly alike and ties go to the
-    lower document id.
+    takes about half the time. Those within its error of the cut are computed again
+    one by one in doubles, so that equal vectors score exactly alike and ties go to
+    the lower document id.
     """
     d = d.iloc[np.argsort(d["doc_id"].to_numpy(), kind="stable")]
     q_ids, d_ids = q["query_id"].to_numpy(), d["doc_id"].to_numpy()
@@ -239,29 +239,54 @@ def category_boost(pool: DataFrame, query_category: DataFrame, doc_category: Dat
              .select("query_id", "pool_rank", "doc_id", "relevance", "score", "rank"))
 
 
+def _unit_rows(vectors: pd.Series) -> np.ndarray:
+    """Vectors as rows of unit length; shorter ones end in zeros."""
+    rows = np.zeros((len(vectors), max(map(len, vectors))))
+    for row, vector in zip(rows, vectors):
+        row[:len(vector)] = vector
+    return rows / (np.linalg.norm(rows, axis=1, keepdims=True) + NORM_EPS)
+
+
 def _mmr_kernel(k: int, lam: float):
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        out_q, out_r, out_d, out_s = [], [], [], []
-        for qid, g in pdf.groupby("query_id", sort=False):
-            g = g.sort_values("rank")
-            vecs = np.vstack(g["vec"].to_numpy()).astype(np.float64)
-            vecs /= np.linalg.norm(vecs, axis=1, keepdims=True) + NORM_EPS
-            sims = vecs @ vecs.T
-            rel = g["relevance"].to_numpy()
-            picked: list[int] = []
-            for _ in range(min(k, len(g))):
-                penalty = sims[:, picked].max(axis=1) if picked else np.zeros(len(g))
-                value = lam * rel - (1 - lam) * penalty
-                value[picked] = -np.inf
-                picked.append(int(np.argmax(value)))  # first maximum: earliest pool position
-            out_q += [qid] * len(picked)
-            out_r += list(range(1, len(picked) + 1))
-            out_d += g["doc_id"].to_numpy()[picked].tolist()
-            out_s += g["score"].to_numpy()[picked].tolist()
-        return pd.DataFrame({"query_id": out_q, "rank": out_r, "doc_id": out_d, "score": out_s})
+    """Picks for all queries of a group, a slice of them at a time."""
+    def picks(pools: pd.DataFrame, query: np.ndarray, units: np.ndarray) -> pd.DataFrame:
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        shape = (query[-1] + 1, place.max() + 1)
+        row, relevance, free = np.zeros(shape, np.int64), np.zeros(shape), np.zeros(shape, bool)
+        row[query, place], relevance[query, place], free[query, place] = np.arange(len(query)), pools["relevance"], True
+        vectors = np.zeros((*shape, units.shape[1]))
+        vectors[query, place] = units[pools["at"]]
+        penalty, each, found = np.zeros(shape), np.arange(shape[0]), []
+        for rank in range(1, k + 1):
+            value = np.where(free, lam * relevance - (1 - lam) * penalty, -np.inf)
+            best = np.argmax(value, axis=1)  # first maximum: earliest pool position
+            picked = pools.iloc[row[each, best][free[each, best]]]
+            found.append(picked[["query_id", "doc_id", "score"]].assign(rank=rank))
+            free[each, best] = False
+            sims = np.einsum("qpd,qd->qp", vectors, vectors[each, best])
+            penalty = sims if rank == 1 else np.maximum(penalty, sims)
+        return pd.concat(found)
+
+    def kernel(members: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
+        places = pd.DataFrame({"doc_id": vectors["vec_id"], "at": np.arange(len(vectors))})
+        pools = members.dropna(subset=["query_id"]).merge(places, on="doc_id").sort_values(["query_id", "rank"])
+        if pools.empty:
+            return pd.DataFrame({"query_id": [], "rank": [], "doc_id": [], "score": []})
+        units = _unit_rows(vectors["vec"])
+        query = np.cumsum(~pools["query_id"].duplicated().to_numpy()) - 1
+        cuts = np.searchsorted(query, np.arange(0, query[-1] + 1 + QUERY_SLICE, QUERY_SLICE))
+        found = [picks(pools.iloc[a:b], query[a:b] - query[a], units) for a, b in zip(cuts, cuts[1:]) if b > a]
+        return pd.concat(found)[["query_id", "rank", "doc_id", "score"]]
+
     return kernel
 
 
+def pool_vectors(members: DataFrame, doc_vectors: DataFrame) -> DataFrame:
+    """The vectors that each group ``_g`` of pools needs, once however many pools hold the document."""
+    return (members.select("_g", "doc_id").distinct()
+                   .join(doc_vectors.select("doc_id", "embedding"), "doc_id").toDF("vec_id", "vec_group", "vec"))
+
+
 def mmr_rerank(boosted: DataFrame, doc_vectors: DataFrame, k: int = MMR_K,
                lam: float = MMR_LAMBDA, queries_per_group: int = 1_024) -> DataFrame:
     """Greedy maximal marginal relevance (Carbonell and Goldstein, 1998).
@@ -270,16 +295,15 @@ def mmr_rerank(boosted: DataFrame, doc_vectors: DataFrame, k: int = MMR_K,
     (1 - lam) * its greatest cosine to the picked ones (0 at the first step);
     ties go to the earlier pool position (cosine rank). Pools (at most the
     top-n rows per query) are grouped into buckets of about
-    ``queries_per_group`` queries, and each bucket runs one NumPy kernel.
+    ``queries_per_group`` queries, and each bucket runs one NumPy kernel, which
+    gets every vector once.
     """
-    members = boosted.join(doc_vectors.select(
-        "doc_id", F.col("embedding").cast("array<double>").alias("vec")), "doc_id")
     n_groups = sized_blocks(boosted.select("query_id").distinct().count(), queries_per_group)
     qtype = boosted.schema["query_id"].dataType.simpleString()
     dtype = boosted.schema["doc_id"].dataType.simpleString()
-    return (members.select("query_id", "rank", "doc_id", "relevance", "score", "vec",
-                           F.pmod(F.xxhash64("query_id"), F.lit(n_groups)).alias("_g"))
-                   .groupBy("_g")
+    members = boosted.select("query_id", "rank", "doc_id", "relevance", "score",
+                             F.pmod(F.xxhash64("query_id"), F.lit(n_groups)).alias("_g"))
+    return (members.groupBy("_g").cogroup(pool_vectors(members, doc_vectors).groupBy("vec_group"))
                    .applyInPandas(_mmr_kernel(k, lam),
                                   f"query_id {qtype}, rank int, doc_id {dtype}, score double"))
 
