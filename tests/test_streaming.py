@@ -177,3 +177,43 @@ def test_counts_and_repair_across_restarts(spark, tmp_path):
     assert repair.repair_incidents(job, true).first().change == "added"
     assert repair.repair_incidents(job, true).isEmpty() and _keys(SD.read_incidents(spark, job)) == _keys(true)
 
+
+
+def test_late_rows_by_received_order(spark):
+    import random
+
+    from watchpost.streaming import detection as SD
+    # Made-up swipes: some received at one time, some two hours late to the second, one without an event time.
+    pick = random.Random(3)
+    rows = []
+    for i in range(3_000):
+        received = T0 + dt.timedelta(seconds=pick.randrange(9_000) // 5 * 5)
+        delay = pick.choice([0, 1, 20, 7_200, 7_210, 7_230, pick.randrange(9_000)])
+        rows.append((f"L{i}", received - dt.timedelta(seconds=delay), "S1", "z1", "DEV-1", "USR-1", "denied", 7, received))
+    rows.append(("L-none", None, "S1", "z1", "DEV-1", "USR-1", "denied", 7, T0 + dt.timedelta(hours=1)))
+    rows.sort(key=lambda r: r[-1])
+    late = set()
+    for row in rows:
+        before = [r[1] for r in rows if r[-1] < row[-1] and r[1]]
+        if row[1] and before and row[1] < max(before) - dt.timedelta(hours=2):
+            late.add(row[0])
+    assert 100 < len(late) < 2_900
+    found, clock = set(), SD.Clock()
+    for part in (rows[:1_203], rows[1_203:]):
+        marked = SD.mark_late(spark.createDataFrame(part, BADGE_SWIPES), SD.BADGE, clock, SD.DEFAULT_LATENESS_US)
+        got = marked.select("log_id", "_late").collect()
+        assert sorted(r.log_id for r in got) == sorted(r[0] for r in part)
+        found |= {r.log_id for r in got if r._late}
+        clock, count = SD.advance_clock(marked, clock)
+        assert count == sum(r._late for r in got)
+    assert found == late
+
+
+def test_detection_writes_each_date_in_one_piece(spark, tmp_path):
+    from watchpost.streaming import detection as SD
+    job = SD.DetectionJob(str(tmp_path / "job"), spark.createDataFrame(ZONES, ZONE_DDL))
+    swipes = [_swipe(f"L{day}-{i}", i, "denied", day=day) for day in range(6) for i in range(40)]
+    logs = canonical_log_rows(spark.createDataFrame(swipes, BADGE_SWIPES).repartition(8))
+    SD._accept(job, SD.BADGE, logs)
+    files = [len([f for f in names if f.endswith(".parquet")]) for at, _, names in os.walk(job.path("accepted_badge")) if "_d=" in at]
+    assert files == [1] * 6

@@ -10,8 +10,8 @@ Spark's own watermark works per micro-batch and cannot express "received
 strictly earlier", so each feed keeps a small clock table instead: the
 greatest ``received_at`` seen (R), the greatest event time among rows received
 before R (M_lt) and among rows received at R (M_eq). Within a batch, the
-running maximum by ``received_at`` is a two-level prefix: a window per minute
-of ``received_at`` and one over the few minute buckets of the batch.
+running maximum by ``received_at`` is a two-level prefix: one over the few
+minutes of the batch, and a window within a minute for rows it can decide.
 
 Emission is final, never retracted: future on-time rows of a feed have event
 times of at least M_lt - lateness, the feed's bound. A candidate is emitted
@@ -118,28 +118,31 @@ def mark_late(raw: DataFrame, feed: Feed, clock: Clock, lateness_us: int) -> Dat
     """Add ``_late`` to a batch of raw feed rows, given the feed's clock before
     the batch. Rows arrive in received_at order, so rows received before the
     batch's rows are the earlier batches' (summed up by the clock) and the
-    batch's rows with a smaller received_at."""
-    t, r = _us(feed.ts_col), _us("received_at")
-    rows = raw.withColumn("_t", t).withColumn("_r", r)
-    per_r = rows.groupBy("_r").agg(F.max("_t").alias("_gm")).withColumn(
-        "_min", F.floor(F.col("_r") / F.lit(MINUTE_US)))
+    batch's rows with a smaller received_at.
+
+    The greatest event time before a row's minute decides for nearly all rows,
+    which stay where they are. Only rows that a newer event of their own minute
+    could make late, and such newer events, are put in order within the minute."""
+    rows = (raw.withColumn("_t", _us(feed.ts_col)).withColumn("_r", _us("received_at"))
+               .withColumn("_min", F.floor(F.col("_r") / F.lit(MINUTE_US))))
     earlier = Window.unboundedPreceding
-    in_minute = Window.partitionBy("_min").orderBy("_r").rowsBetween(earlier, -1)
-    per_r = per_r.withColumn("_pm", F.max("_gm").over(in_minute))
-    per_min = per_r.groupBy("_min").agg(F.max("_gm").alias("_mm"))
-    before_minute = Window.orderBy("_min").rowsBetween(earlier, -1)
-    per_min = per_min.withColumn("_bm", F.max("_mm").over(before_minute)).select("_min", "_bm")
-    prior_in_batch = (per_r.join(per_min, "_min")
-                           .select("_r", F.greatest("_pm", "_bm").alias("_pb")))
+    minutes = (rows.groupBy("_min").agg(F.max("_t").alias("_top"))
+                   .withColumn("_before", F.max("_top").over(Window.orderBy("_min").rowsBetween(earlier, -1))))
     from_clock = F.lit(None).cast("long")
     if clock.received is not None:
         older = F.lit(clock.before).cast("long")
         all_seen = F.lit(_max_or_none(clock.before, clock.at)).cast("long")
         from_clock = F.when(F.col("_r") > F.lit(clock.received), all_seen).otherwise(older)
-    prior = F.greatest(F.col("_pb"), from_clock)
-    marked = rows.join(prior_in_batch, "_r").withColumn(
-        "_late", F.coalesce(F.col("_t") < prior - F.lit(lateness_us), F.lit(False)))
-    return marked.drop("_pb")
+    t, before, lateness = F.col("_t"), F.col("_before"), F.lit(lateness_us)
+    # One small row per minute, 12 MB for a year, however many rows arrive.
+    rows = rows.join(F.broadcast(minutes), "_min").withColumn("_before", F.greatest("_before", from_clock))
+    within = F.coalesce(before.isNull() | (t > before) | ((t >= before - lateness) & (t < F.col("_top") - lateness)),
+                        F.lit(False))
+    in_minute = Window.partitionBy("_min").orderBy("_r").rangeBetween(earlier, -1)
+    ordered = rows.filter(within).withColumn("_before", F.greatest("_before", F.max("_t").over(in_minute)))
+    return (rows.filter(~within).unionByName(ordered)
+                .withColumn("_late", F.coalesce(t < before - lateness, F.lit(False)))
+                .drop("_before", "_top", "_min"))
 
 
 def advance_clock(marked: DataFrame, clock: Clock) -> tuple[Clock, int]:
@@ -204,25 +207,27 @@ def _write_clocks(spark: SparkSession, job: DetectionJob, batch_id: int,
               os.path.join(job.path("clock"), f"batch_id={batch_id}")))
 
 
+def _append_by_date(df: DataFrame, path: str) -> None:
+    """Append to a table in date partitions. Rows of a date are brought together
+    first; otherwise every task would write a small file for every date."""
+    df.hint("rebalance", DATE_COLUMN).write.mode("append").partitionBy(DATE_COLUMN).parquet(path)
+
+
 def _accept(job: DetectionJob, feed: Feed, rows: DataFrame) -> None:
     """Append canonical on-time rows whose id the accepted table lacks."""
     spark = rows.sparkSession
     path = job.path(f"accepted_{feed.name}")
-    new = (rows.dropDuplicates([feed.id_col])
-               .withColumn(DATE_COLUMN, F.to_date(feed.ts_col)).persist())
-    try:
-        table = read_if_present(spark, path)
-        if table is not None:
-            # The dates one batch touches: a short list that prunes the read.
-            dates = [r[0] for r in new.select(DATE_COLUMN).distinct().collect()]
-            stored = table.filter(in_dates(dates, DATE_COLUMN)).select(
-                F.col(DATE_COLUMN).alias("_sd"), F.col(feed.id_col).alias("_sid"))
-            new = new.join(stored, F.col(DATE_COLUMN).eqNullSafe(F.col("_sd"))
-                           & (F.col(feed.id_col) == F.col("_sid")), "left_anti")
-        (new.select(*feed.canonical_columns, DATE_COLUMN)
-            .write.mode("append").partitionBy(DATE_COLUMN).parquet(path))
-    finally:
-        new.unpersist()
+    rows = rows.withColumn(DATE_COLUMN, F.to_date(feed.ts_col))
+    new = rows.dropDuplicates([feed.id_col])
+    table = read_if_present(spark, path)
+    if table is not None:
+        # The dates one batch touches: a short list that prunes the read.
+        dates = [r[0] for r in rows.select(DATE_COLUMN).distinct().collect()]
+        stored = table.filter(in_dates(dates, DATE_COLUMN)).select(
+            F.col(DATE_COLUMN).alias("_sd"), F.col(feed.id_col).alias("_sid"))
+        new = new.join(stored, F.col(DATE_COLUMN).eqNullSafe(F.col("_sd"))
+                       & (F.col(feed.id_col) == F.col("_sid")), "left_anti")
+    _append_by_date(new.select(*feed.canonical_columns, DATE_COLUMN), path)
 
 
 def _record_first_denials(job: DetectionJob, logs: DataFrame, batch_id: int) -> None:
@@ -355,8 +360,7 @@ def _emit_new(spark: SparkSession, job: DetectionJob, final: DataFrame,
                       .drop("_first_site"))
     scored = I.score_candidates(fresh)
     out = scored.select(incident_key_id().alias("incident_id"), *OUTPUT_COLUMNS[1:])
-    (out.withColumn(DATE_COLUMN, F.to_date("incident_start"))
-        .write.mode("append").partitionBy(DATE_COLUMN).parquet(job.path("incidents")))
+    _append_by_date(out.withColumn(DATE_COLUMN, F.to_date("incident_start")), job.path("incidents"))
     # Zones whose first burst is out, written after the incidents: a replay
     # of a batch that stopped in between finds the burst emitted and records
     # its zone. At most one row per zone and batch, so later batches need not
@@ -396,7 +400,7 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
                          else canonical_log_rows(on_time))
             _accept(job, feed, canonical)
             if feed is BADGE:
-                _record_first_denials(job, canonical.dropDuplicates(["log_id"]), batch_id)
+                _record_first_denials(job, canonical, batch_id)
             after[feed.name], n_late = advance_clock(marked, before[feed.name])
             late.append((feed.name, batch_id, n_late))
             marked.unpersist()
