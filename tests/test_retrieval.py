@@ -154,3 +154,17 @@ def test_queries_with_short_lists_are_searched_exactly(spark):
     d = spark.createDataFrame([(i, rng.normal(size=4).tolist()) for i in range(30)], "doc_id long, embedding array<double>")
     got = approx_top_n(d.withColumnRenamed("doc_id", "query_id"), d, recall=0.1, skip_self=True)
     assert got.groupBy("query_id").count().filter("count = 10").count() == 30
+
+
+def test_few_documents_go_to_the_queries(spark):
+    rng = np.random.default_rng(4)
+    d = spark.createDataFrame([(i, rng.normal(size=8).tolist()) for i in range(50)], "doc_id long, embedding array<double>")
+    q = d.withColumnRenamed("doc_id", "query_id")
+    q = q.union(q.filter("query_id < 5"))  # a repeated id still gets one ranking
+    docs, queries = RT.usable_vectors(d), RT.usable_vectors(q)
+    few = RT.small_index_top_n(queries, docs, 4, skip_self=True)
+    plan = few._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInPandas" in plan and "CoGroups" not in plan
+    assert sorted(map(tuple, RT.cosine_top_n(q, d, 4, skip_self=True).collect())) == sorted(map(tuple, few.collect()))
+    blocked = RT.cosine_top_n(q, d, 4, docs_per_block=20, skip_self=True)
+    assert sorted(map(tuple, blocked.collect())) == sorted(map(tuple, few.collect()))

@@ -10,6 +10,7 @@ bounded window.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import Callable
 
 import numpy as np
@@ -29,6 +30,9 @@ CATEGORY_BONUS = 0.3
 MMR_LAMBDA = 0.5
 MMR_K = 3
 POOL_SIZE = 10
+# Documents, and numbers in their vectors, that are sent to every task at most: 8 MB.
+SMALL_INDEX_DOCS = 4_096
+SMALL_INDEX_VALUES = 2_000_000
 # Queries scored against a block of documents at a time: 40 MB of scores for 20,000 documents.
 QUERY_SLICE = 256
 
@@ -151,6 +155,14 @@ def nearest_in_block(q: pd.DataFrame, d: pd.DataFrame, n: int, skip_self: bool)
     return pd.concat(found, ignore_index=True)
 
 
+def best_per_query(found: DataFrame, n: int) -> DataFrame:
+    """The ``n`` highest scores of each query, ranked; ties go to the lower document id."""
+    w = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("doc_id"))
+    return (found.withColumn("rank", F.row_number().over(w))
+                 .filter(F.col("rank") <= n)
+                 .select("query_id", F.col("rank").cast("int"), "doc_id", "score"))
+
+
 def blocked_top_n(queries_by_block: DataFrame, docs_by_block: DataFrame, n: int, skip_self: bool = False,
                   block_cols: tuple[str, ...] = ("_blk", "_dim")) -> DataFrame:
     """Top ``n`` per query over the blocks each query is sent to.
@@ -168,10 +180,24 @@ def blocked_top_n(queries_by_block: DataFrame, docs_by_block: DataFrame, n: int,
     partial = (queries_by_block.select(*block_cols, "query_id", "qvec").groupBy(*block_cols)
                .cogroup(docs_by_block.select(*block_cols, "doc_id", "dvec").groupBy(*block_cols))
                .applyInPandas(kernel, f"query_id {qtype}, doc_id {dtype}, score double"))
-    w = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("doc_id"))
-    return (partial.withColumn("rank", F.row_number().over(w))
-                   .filter(F.col("rank") <= n)
-                   .select("query_id", F.col("rank").cast("int"), "doc_id", "score"))
+    return best_per_query(partial, n)
+
+
+def small_index_top_n(queries: DataFrame, docs: DataFrame, n: int, skip_self: bool = False) -> DataFrame:
+    """Top ``n`` per query over few documents, which go to every task, so no query vector is shuffled."""
+    qtype = queries.schema["query_id"].dataType.simpleString()
+    dtype = docs.schema["doc_id"].dataType.simpleString()
+    held = docs.select("_dim", "doc_id", F.col("embedding").alias("dvec")).toPandas()
+    by_length = dict(list(held.groupby("_dim")))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for length, asked in batch.groupby("_dim"):
+                if length in by_length:
+                    yield nearest_in_block(asked, by_length[length], n, skip_self)
+
+    return best_per_query(queries.select("_dim", "query_id", F.col("embedding").alias("qvec"))
+                          .mapInPandas(search, f"query_id {qtype}, doc_id {dtype}, score double"), n)
 
 
 def empty_result(queries: DataFrame, docs: DataFrame) -> DataFrame:
@@ -200,15 +226,18 @@ def cosine_top_n(queries: DataFrame, docs: DataFrame, n: int = POOL_SIZE,
 
     ``queries`` has (query_id, embedding), ``docs`` (doc_id, embedding). Blocks
     are sized from bounded counts so each cogroup holds at most about
-    ``queries_per_block`` queries and ``docs_per_block`` documents. Vectors
+    ``queries_per_block`` queries and ``docs_per_block`` documents; queries stay
+    where they are if there are few documents. Vectors
     that cannot be scored are skipped, and a query only meets documents of
     its own vector length. With ``skip_self`` no query finds the document of its
     own id, as when one table is searched with its own rows.
     """
     queries, docs = usable_vectors(queries), usable_vectors(docs)
-    n_docs = docs.count()
+    n_docs, n_values = docs.agg(F.count(F.lit(1)), F.sum("_dim")).first()
     if n_docs == 0:
         return empty_result(queries, docs)
+    if n_docs <= min(docs_per_block, SMALL_INDEX_DOCS) and n_values <= SMALL_INDEX_VALUES:
+        return materialize(small_index_top_n(queries, docs, n, skip_self))
     n_queries = queries.count()
     d_blocks = sized_blocks(n_docs, docs_per_block)
     q_blocks = sized_blocks(n_queries, queries_per_block)
