@@ -168,3 +168,14 @@ def test_few_documents_go_to_the_queries(spark):
     assert sorted(map(tuple, RT.cosine_top_n(q, d, 4, skip_self=True).collect())) == sorted(map(tuple, few.collect()))
     blocked = RT.cosine_top_n(q, d, 4, docs_per_block=20, skip_self=True)
     assert sorted(map(tuple, blocked.collect())) == sorted(map(tuple, few.collect()))
+
+
+def test_lists_are_bundled_without_losing_documents(spark):
+    from watchpost.operators import vector_index as VI
+    centres = np.eye(12)
+    sizes = np.array([5, 0, 30, 7, 7, 7, 1, 1, 1, 1, 10, 30])
+    start, bundles = VI._bundles(VI.VectorIndex(None, centres), sizes, 10)
+    assert len(bundles) == 10
+    for number, (first, size) in enumerate(zip(start, sizes)):
+        for place in range(first, first + size):
+            assert number in bundles[place // 10]

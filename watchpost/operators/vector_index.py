@@ -7,6 +7,7 @@ lists grows until the wanted share of their true neighbours is found.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +17,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchpost.operators.retrieval import (NORM_EPS, POOL_SIZE, blocked_top_n, cosine_top_n, empty_result,
-                                           usable_vectors)
+from watchpost.operators.retrieval import (NORM_EPS, POOL_SIZE, best_per_query, cosine_top_n, empty_result,
+                                           nearest_in_block, usable_vectors)
 from watchpost.session import materialize
 
 # Vectors that the centres are fitted on, at most; every vector is indexed.
@@ -26,7 +27,7 @@ MAX_LISTS = 2_048
 # Queries whose true neighbours are looked up to choose the number of lists.
 TUNING_QUERIES = 200
 RECALL = 0.95
-BLOCK_DOCS, BLOCK_QUERIES = 20_000, 4_096
+BLOCK_DOCS, BLOCK_QUERIES = 10_000, 16_384
 
 
 @dataclass(frozen=True)
@@ -70,29 +71,69 @@ def build_index(docs: DataFrame, n_lists: int | None = None, fit_rows: int = FIT
     return VectorIndex(materialize(listed), index.centres)
 
 
-def search_index(index: VectorIndex, queries: DataFrame, n: int, n_probes: int, skip_self: bool = False,
-                 block_docs: int = BLOCK_DOCS, block_queries: int = BLOCK_QUERIES) -> DataFrame:
-    """The best ``n`` documents of the ``n_probes`` lists nearest to each query, by exact cosine.
+def _bundles(index: VectorIndex, sizes: np.ndarray, block_docs: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Lists in bundles of about ``block_docs`` documents, neighbours together.
 
-    Lists with many documents or queries are split, and every part of one side
-    meets every part of the other.
+    Returns the place of every list's first document in that order, and the lists
+    of each bundle. A list with many documents is in several bundles.
     """
-    asked = queries.select("query_id", F.col("embedding").alias("qvec"),
-                           F.explode(index.nearest_lists(F.col("embedding"), n_probes)).alias("_list"))
-    held = index.docs.select("doc_id", F.col("embedding").alias("dvec"), "_list")
-
-    def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
-        return rows.groupBy("_list").agg(F.ceil(F.count("_list") / size).alias(name))
+    count = max(1, -(-int(sizes.sum()) // block_docs))
+    leader = np.argmax(index.centres @ index.centres[:count].T, axis=1)
+    order = np.argsort(leader, kind="stable")
+    start = np.empty(len(sizes), np.int64)
+    start[order] = np.cumsum(sizes[order]) - sizes[order]
+    first, last = start // block_docs, (start + sizes - 1) // block_docs
+    return start, [np.flatnonzero((first <= b) & (b <= last) & (sizes > 0)) for b in range(count)]
 
-    # At most one row per list.
-    sizes = F.broadcast(materialize(parts(held, block_docs, "_d_parts").join(parts(asked, block_queries, "_q_parts"), "_list")))
 
-    def dealt(rows: DataFrame, key: str, side: str, other: str) -> DataFrame:
-        return (rows.join(sizes, "_list").withColumn(side, F.pmod(F.xxhash64(key), f"{side}_parts"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_parts") - 1))))
+def search_index(index: VectorIndex, queries: DataFrame, n: int, n_probes: int, skip_self: bool = False,
+                 block_docs: int = BLOCK_DOCS, block_queries: int = BLOCK_QUERIES) -> DataFrame:
+    """The best ``n`` documents of the ``n_probes`` lists nearest to each query, by exact cosine.
 
-    return blocked_top_n(dealt(asked, "query_id", "_q", "_d"), dealt(held, "doc_id", "_d", "_q"), n, skip_self,
-                         ("_list", "_q", "_d"))
+    A query is sent once to each bundle of lists that holds some of its own, not
+    once to every list. Many queries of a bundle are split into parts.
+    """
+    qtype = queries.schema["query_id"].dataType.simpleString()
+    dtype = index.docs.schema["doc_id"].dataType.simpleString()
+    vtype = queries.schema["embedding"].dataType.simpleString()
+    centres, sizes = index.centres, np.zeros(len(index.centres), np.int64)
+    for number, size in index.docs.groupBy("_list").count().collect():  # at most one row per list
+        sizes[number] = size
+    start, bundles = _bundles(index, sizes, block_docs)
+    parts = max(1, -(-queries.count() // block_queries))
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            nearest = np.argsort(-(np.vstack(batch["qvec"].to_numpy()) @ centres.T), axis=1, kind="stable")[:, :n_probes]
+            probed = np.zeros((len(batch), len(centres)), bool)
+            np.put_along_axis(probed, nearest, True, axis=1)
+            for number, lists in enumerate(bundles):
+                wanted = probed[:, lists].any(axis=1)
+                marks = np.packbits(probed[wanted][:, lists], axis=1)
+                yield batch[wanted].assign(_bundle=number, probed=[m.tobytes() for m in marks])
+
+    def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"query_id": [], "doc_id": [], "score": []})]
+        if len(asked) and len(held):
+            lists = bundles[held["_bundle"].iloc[0]]
+            probed = np.unpackbits(np.vstack([np.frombuffer(p, np.uint8) for p in asked["probed"]]), axis=1).astype(bool)
+            for number, docs in held.groupby("_list"):
+                mine = asked[probed[:, np.searchsorted(lists, number)]]
+                if len(mine):
+                    found.append(nearest_in_block(mine, docs, n, skip_self))
+        best = pd.concat(found[1:] or found).sort_values(["query_id", "score", "doc_id"], ascending=[True, False, True])
+        return best[best.groupby("query_id", dropna=False).cumcount() < n]
+
+    sent = (queries.select("query_id", F.col("embedding").alias("qvec"),
+                           F.pmod(F.xxhash64("query_id"), F.lit(parts)).alias("_part"))
+            .mapInPandas(send, f"query_id {qtype}, qvec {vtype}, _part long, _bundle int, probed binary"))
+    starts, held_by = (F.array(*[F.lit(int(x)) for x in values])[F.col("_list")] for values in (start, np.maximum(sizes, 1)))
+    held = (index.docs.select("doc_id", F.col("embedding").alias("dvec"), "_list",
+                              F.floor((starts + F.pmod(F.xxhash64("doc_id"), held_by)) / block_docs).cast("int").alias("_bundle"))
+            .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))))
+    partial = (sent.groupBy("_bundle", "_part").cogroup(held.groupBy("_bundle", "_part"))
+               .applyInPandas(search, f"query_id {qtype}, doc_id {dtype}, score double"))
+    return best_per_query(partial, n)
 
 
 def choose_probes(index: VectorIndex, queries: DataFrame, n: int, recall: float = RECALL, skip_self: bool = False,
