@@ -134,8 +134,7 @@ def mark_late(raw: DataFrame, feed: Feed, clock: Clock, lateness_us: int) -> Dat
         all_seen = F.lit(_max_or_none(clock.before, clock.at)).cast("long")
         from_clock = F.when(F.col("_r") > F.lit(clock.received), all_seen).otherwise(older)
     t, before, lateness = F.col("_t"), F.col("_before"), F.lit(lateness_us)
-    # One small row per minute, 12 MB for a year, however many rows arrive.
-    rows = rows.join(F.broadcast(minutes), "_min").withColumn("_before", F.greatest("_before", from_clock))
+    rows = rows.join(minutes, "_min").withColumn("_before", F.greatest("_before", from_clock))
     within = F.coalesce(before.isNull() | (t > before) | ((t >= before - lateness) & (t < F.col("_top") - lateness)),
                         F.lit(False))
     in_minute = Window.partitionBy("_min").orderBy("_r").rangeBetween(earlier, -1)
