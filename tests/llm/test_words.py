@@ -57,6 +57,22 @@ def test_wide_bitmaps_tell_long_unlike_sets_apart(spark):
     assert set_similarity._wide(pool[:256]) is None and set_similarity._wide(pool[:257]) is not None
 
 
+def test_only_similar_sets_share_keys():
+    rng = np.random.default_rng(6)
+    pool = np.unique(rng.integers(0, 2**64, 3000, np.uint64))  # a set holds a tenth of them
+    sets = [np.sort(rng.choice(pool, 300, False)) for _ in range(60)]
+    keys = [set(set_similarity.signatures(s, 85).tolist()) for s in sets]
+    assert sum(not a.isdisjoint(b) for a, b in itertools.combinations(keys, 2)) < 20
+    for n in (6, 7, 13, 40, 255, 256, 300):
+        for _ in range(50):
+            union = rng.permutation(pool)[:100 * n // 85]
+            left_out = rng.integers(0, len(union) - n + 1)  # by the first set; the second lacks the others
+            x, y = np.sort(union[left_out:]), np.sort(union[:n + left_out])
+            assert 100 * len(np.intersect1d(x, y)) >= 85 * len(union)
+            first, second = (set(set_similarity.signatures(s, 85).tolist()) for s in (x, y))
+            assert np.array_equal(x, y) or not first.isdisjoint(second)
+
+
 def plain_groups(docs, size, percent):
     sets = {}
     for i, text in docs:
